@@ -51,7 +51,7 @@ _BYTES_PER_CELL = 96
 
 def finite(col: Column) -> Column:
     """True for a non-null, non-NaN, finite double (NaN sorts above +inf in Spark)."""
-    return F.abs(col) < F.lit(float("inf"))
+    return F.coalesce(F.abs(col) < F.lit(float("inf")), F.lit(False))
 
 
 def zone_rings(zones: DataFrame, id_col: str = "zone_id", geom_col: str = "geometry") -> DataFrame:
