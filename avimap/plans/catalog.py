@@ -354,3 +354,37 @@ def category_model_grouped_split(spark: SparkSession, tables_dir: str, seed: int
     from avimap.plans import category_jobs
 
     return category_jobs.category_model_grouped_split(spark, tables_dir, seed)
+
+
+# Sketches and nearest zones -------------------------------------------------
+
+
+def approx_heavy_hitter_species(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame:
+    """The most reported names in the raw export, from mergeable summaries."""
+    from avimap.operators.sketches import heavy_hitters
+
+    return heavy_hitters(_sightings(spark, tables_dir), "common_name", top).select(
+        F.col("item").alias("common_name"), F.col("est_rows").cast("bigint").alias("est_rows")
+    )
+
+
+def approx_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of the flock size per name."""
+    from avimap.operators.sketches import count_quantiles
+
+    rows = prepared(spark, tables_dir).select(
+        "common_name", normalise_count("observation_count").alias("n")
+    )
+    return count_quantiles(rows, "common_name", "n").select(
+        "common_name", "n_values", F.col("p50").cast("int"), F.col("p90").cast("int")
+    )
+
+
+def nearest_zone_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nearest zone and distance for distinct sighting points in no zone."""
+    from avimap.operators.nearest import nearest_zone
+    from avimap.operators.spatial_join import finite
+
+    unmatched = zones.unmatched_sightings(_sightings(spark, tables_dir), tagged_observations(spark, tables_dir))
+    points = unmatched.where(finite(F.col("x")) & finite(F.col("y"))).select("x", "y").distinct()
+    return nearest_zone(points, tables.zones(spark, tables_dir))
