@@ -388,3 +388,19 @@ def nearest_zone_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
     unmatched = zones.unmatched_sightings(_sightings(spark, tables_dir), tagged_observations(spark, tables_dir))
     points = unmatched.where(finite(F.col("x")) & finite(F.col("y"))).select("x", "y").distinct()
     return nearest_zone(points, tables.zones(spark, tables_dir))
+
+
+# Layers ----------------------------------------------------------------------
+
+
+def layer_export(
+    spark: SparkSession, tables_dir: str, species_name: str = zone_share.DEFAULT_SPECIES
+) -> DataFrame:
+    """The species-share layer written as a shapefile set and read back."""
+    from avimap.plans.layers import export_share_layer
+    from avimap.session import work_path
+
+    folder = work_path(spark, "share-layer", unique=True)
+    return export_share_layer(
+        prepared(spark, tables_dir), tables.zones(spark, tables_dir), folder, species_name
+    )

@@ -499,6 +499,7 @@ def oracle_queries() -> dict[str, str]:
         "zone_species_totals": ZONE_SPECIES_TOTALS,
         "zone_species_share": ZONE_SPECIES_SHARE,
         "zone_species_share_layer": ZONE_SPECIES_SHARE_LAYER,
+        "layer_export": ZONE_SPECIES_SHARE_LAYER,
         "all_species_zone_shares": ALL_SPECIES_ZONE_SHARES,
         "zone_monthly_share": ZONE_MONTHLY_SHARE,
         "category_totals_per_zone": CATEGORY_TOTALS_PER_ZONE,
