@@ -236,13 +236,15 @@ def tag_points(
     cell_size: float | None = None,
     edge_budget: int = DEFAULT_EDGE_BUDGET,
     broadcast_limit: int = DEFAULT_BROADCAST_BYTES,
+    spread: bool = True,
 ) -> DataFrame:
     """Inner join of points to the zones whose closed region contains them.
 
     Returns every column of ``points`` plus ``out_col`` (the zone key), one row
     per (point row, containing zone).  Points with null, NaN or infinite
     coordinates and zones with null geometry match nothing.  A point on a
-    border shared by k zones yields k rows.
+    border shared by k zones yields k rows.  ``spread`` repartitions inputs
+    that arrive in fewer splits than the cluster has cores (off for streams).
     """
     spark = points.sparkSession
     parallelism = spark.sparkContext.defaultParallelism
@@ -261,7 +263,7 @@ def tag_points(
 
     cols = points.columns
     located = points.where(finite(F.col(x)) & finite(F.col(y)))
-    if located.rdd.getNumPartitions() < parallelism:
+    if spread and not points.isStreaming and located.rdd.getNumPartitions() < parallelism:
         # Few large input splits (small files): spread the per-point tests.
         # Large inputs already have enough splits and are never reshuffled.
         located = located.repartition(parallelism)

@@ -1,0 +1,139 @@
+"""Keyed Parquet tables that take upserts batch by batch, atomically.
+
+Spark's Parquet sink can append or overwrite but not upsert by key.  This
+store keeps a table as hash buckets of its key and applies each batch
+copy-on-write to the buckets the batch touches only:
+
+* the touched buckets' current files and the batch are merged by a Spark
+  job into a new version folder, partitioned by bucket;
+* a small manifest (bucket -> folder, applied batch ids) is then written
+  under a temporary name and renamed into place; readers follow the newest
+  manifest, so they see a batch entirely or not at all;
+* a batch id already in the manifest is skipped, so replaying a batch after a
+  stop (as a streaming query does) applies it once.
+
+Manifests and data live under the store's root, which must be on storage all
+executors share (for instance under ``spark.checkpoint.dir``).
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKET = "_bucket"
+
+
+class KeyedStore:
+    """A Parquet table keyed by ``key`` columns, upserted batch by batch."""
+
+    def __init__(self, spark: SparkSession, root: str, key: list[str], buckets: int = 64):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = list(key)
+        self.buckets = buckets
+
+    # File system ------------------------------------------------------------
+
+    def _fs_path(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+
+    def _manifest_dir(self) -> str:
+        return f"{self.root}/_manifests"
+
+    def manifest(self) -> dict | None:
+        """The newest committed manifest, or None for an empty store."""
+        fs, p = self._fs_path(self._manifest_dir())
+        if not fs.exists(p):
+            return None
+        versions = [
+            int(s.getPath().getName()[:-5])
+            for s in fs.listStatus(p)
+            if s.getPath().getName().endswith(".json") and s.getPath().getName()[:-5].isdigit()
+        ]
+        if not versions:
+            return None
+        path = f"{self._manifest_dir()}/{max(versions):012d}.json"
+        return json.loads(self.spark.read.text(path, wholetext=True).first()[0])
+
+    def _write_manifest(self, m: dict) -> None:
+        final = f"{self._manifest_dir()}/{m['version']:012d}.json"
+        tmp = f"{self._manifest_dir()}/_tmp-{m['version']:012d}.json"
+        fs, tp = self._fs_path(tmp)
+        out = fs.create(tp, True)
+        try:
+            out.write(bytearray(json.dumps(m).encode("utf-8")))
+        finally:
+            out.close()
+        _, fp = self._fs_path(final)
+        if not fs.rename(tp, fp):
+            raise RuntimeError(f"could not commit manifest {final}")
+
+    # Reading ----------------------------------------------------------------
+
+    def applied(self, batch_id: str) -> bool:
+        m = self.manifest()
+        return bool(m) and str(batch_id) in m["batches"]
+
+    def read(self) -> DataFrame | None:
+        """The current table (without the bucket column), or None when empty."""
+        m = self.manifest()
+        if not m or not m["buckets"]:
+            return None
+        paths = list(m["buckets"].values())
+        return self.spark.read.schema(m["schema"]).parquet(*paths)
+
+    # Writing ----------------------------------------------------------------
+
+    def bucket_of(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)))
+
+    def apply(
+        self,
+        batch_id: str,
+        batch: DataFrame,
+        merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+    ) -> bool:
+        """Merge ``batch`` into the touched buckets; False when already applied.
+
+        ``merge(old_rows_or_None, batch_rows)`` returns the new rows of the
+        touched buckets (any rows it drops are deleted).  It must be
+        deterministic, since a replay recomputes it.
+        """
+        m = self.manifest() or {"version": 0, "batches": [], "buckets": {}, "schema": None}
+        if str(batch_id) in m["batches"]:
+            return False
+        incoming = self.bucket_of(batch)
+        touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
+        old = None
+        old_paths = [m["buckets"][str(b)] for b in touched if str(b) in m["buckets"]]
+        if old_paths:
+            old = self.spark.read.schema(m["schema"]).parquet(*old_paths)
+        merged = self.bucket_of(merge(old, incoming.drop(BUCKET)).drop(BUCKET))
+        version = m["version"] + 1
+        folder = f"{self.root}/v{version:012d}"
+        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(folder)
+        fs, fp = self._fs_path(folder)
+        present = {
+            int(st.getPath().getName().split("=", 1)[1])
+            for st in fs.listStatus(fp)
+            if st.isDirectory() and st.getPath().getName().startswith(f"{BUCKET}=")
+        }
+        buckets = dict(m["buckets"])
+        for b in touched:
+            if b in present:
+                buckets[str(b)] = f"{folder}/{BUCKET}={b}"
+            else:
+                buckets.pop(str(b), None)
+        schema = m["schema"] or ", ".join(
+            f"`{f.name}` {f.dataType.simpleString()}" for f in merged.drop(BUCKET).schema.fields
+        )
+        self._write_manifest(
+            {"version": version, "batches": m["batches"] + [str(batch_id)], "buckets": buckets, "schema": schema}
+        )
+        return True
