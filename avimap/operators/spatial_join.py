@@ -77,7 +77,6 @@ def zone_rings(zones: DataFrame, id_col: str = "zone_id", geom_col: str = "geome
             F.expr(f"array_max(transform({verts}, v -> v.x))").alias("xmax"),
             F.expr(f"array_max(transform({verts}, v -> v.y))").alias("ymax"),
         )
-        .where(F.expr("exists(rings, r -> r.shell)"))
     )
 
 
@@ -103,7 +102,7 @@ def plan_grid(rings: DataFrame, edge_budget: int = DEFAULT_EDGE_BUDGET) -> GridP
     """
     aggs = []
     for k in _CELL_EXPONENTS:
-        scale = float(2**k)
+        scale = f"{float(2**k)!r}D"
         copies = (
             f"aggregate(flatten(transform(rings, r -> r.edges)), CAST(0 AS BIGINT), (acc, e) -> acc + "
             f"(floor(greatest(e.y1, e.y2) * {scale}) - floor(least(e.y1, e.y2) * {scale}) + 1) * "
@@ -127,106 +126,207 @@ def plan_grid(rings: DataFrame, edge_budget: int = DEFAULT_EDGE_BUDGET) -> GridP
 
 
 def build_cell_index(rings: DataFrame, cell_size: float) -> DataFrame:
-    """Explode zone rings into ``(_cx, _cy, _zone, cell_rings)`` index rows."""
+    """Explode zone rings into ``(_cx, _cy, _zone, cell_rings)`` index rows.
+
+    Rows are generated per grid row, then per cell, each as an ``explode`` of
+    an already filtered array, so every edge list is computed once and rows
+    without a shell edge never materialise.
+    """
     if cell_size <= 0 or math.log2(cell_size) != int(math.log2(cell_size)):
         raise ValueError("cell_size must be a power of two, such as 1/64")
-    size = repr(float(cell_size))
-    row_rings = (
-        "filter(transform(rings, r -> named_struct('part', r.part, 'shell', r.shell, "
-        f"'edges', filter(r.edges, e -> greatest(e.y1, e.y2) >= _cy * {size} "
-        f"AND least(e.y1, e.y2) <= (_cy + 1) * {size}))), r -> size(r.edges) > 0)"
+    size = f"{float(cell_size)!r}D"
+    inv = f"{float(2 ** round(-math.log2(cell_size)))!r}D"
+    grid_rows = (
+        f"filter(transform(sequence(floor(ymin * {inv}), floor(ymax * {inv})), cy -> named_struct("
+        "'cy', cy, 'rings', filter(transform(rings, r -> named_struct('part', r.part, 'shell', r.shell, "
+        f"'edges', filter(r.edges, e -> greatest(e.y1, e.y2) >= cy * {size} "
+        f"AND least(e.y1, e.y2) <= (cy + 1) * {size}))), r -> size(r.edges) > 0))), "
+        "g -> exists(g.rings, r -> r.shell))"
     )
-    cell_rings = (
-        "filter(transform(row_rings, r -> named_struct('part', r.part, 'shell', r.shell, "
-        f"'edges', filter(r.edges, e -> greatest(e.x1, e.x2) >= _cx * {size}))), "
-        "r -> size(r.edges) > 0)"
+    cells = (
+        f"filter(transform(sequence(floor(xmin * {inv}), floor(xmax * {inv})), cx -> named_struct("
+        "'cx', cx, 'rings', filter(transform(_g.rings, r -> named_struct('part', r.part, 'shell', r.shell, "
+        f"'edges', filter(r.edges, e -> greatest(e.x1, e.x2) >= cx * {size}))), "
+        "r -> size(r.edges) > 0))), c -> exists(c.rings, r -> r.shell))"
     )
-    inv = float(2 ** round(-math.log2(cell_size)))
     return (
-        rings.select(
-            "_zone",
-            "rings",
-            "xmin",
-            "xmax",
-            F.explode(
-                F.sequence(F.floor(F.col("ymin") * inv), F.floor(F.col("ymax") * inv))
-            ).alias("_cy"),
-        )
-        .select("_zone", "xmin", "xmax", "_cy", F.expr(row_rings).alias("row_rings"))
-        .where(F.expr("exists(row_rings, r -> r.shell)"))
+        rings.select("_zone", "xmin", "xmax", F.explode(F.expr(grid_rows)).alias("_g"))
+        .select("_zone", "_g", F.explode(F.expr(cells)).alias("_c"))
         .select(
+            F.col("_c.cx").alias("_cx"),
+            F.col("_g.cy").alias("_cy"),
             "_zone",
-            "_cy",
-            "row_rings",
-            F.explode(
-                F.sequence(F.floor(F.col("xmin") * inv), F.floor(F.col("xmax") * inv))
-            ).alias("_cx"),
+            F.col("_c.rings").alias("cell_rings"),
         )
-        .select("_cx", "_cy", "_zone", F.expr(cell_rings).alias("cell_rings"))
-        .where(F.expr("exists(cell_rings, r -> r.shell)"))
     )
 
 
+_SPLIT = 134217729.0  # 2**27 + 1, Dekker's splitting constant for doubles
+
+
+def _diff_error_sql(a: str, b: str) -> str:
+    """Rounding error of the double difference a - b (Knuth's TwoSum); 0 when exact."""
+    s = f"({a} - {b})"
+    bb = f"({s} - {a})"
+    return f"(({a} - ({s} - {bb})) + ((-{b}) - {bb}))"
+
+
+def _product_error_sql(a: str, b: str) -> str:
+    """Rounding error of the double product a * b (Dekker's TwoProduct); 0 when exact."""
+
+    def split(v: str) -> tuple[str, str]:
+        c = f"({_SPLIT!r} * {v})"
+        hi = f"({c} - ({c} - {v}))"
+        return hi, f"({v} - {hi})"
+
+    ah, al = split(a)
+    bh, bl = split(b)
+    p = f"({a} * {b})"
+    return f"(((({ah} * {bh}) - {p}) + {ah} * {bl} + {al} * {bh}) + {al} * {bl})"
+
+
 def _edge_terms(bound: float) -> dict[str, str]:
-    d = "((e.x2 - e.x1) * (_py - e.y1) - (e.y2 - e.y1) * (_px - e.x1))"
-    mag = f"(abs((e.x2 - e.x1) * (_py - e.y1)) + abs((e.y2 - e.y1) * (_px - e.x1)))"
+    ex, ey = "(e.x2 - e.x1)", "(e.y2 - e.y1)"
+    qx, qy = "(_px - e.x1)", "(_py - e.y1)"
+    left, right = f"({ex} * {qy})", f"({ey} * {qx})"
+    d = f"({left} - {right})"
+    mag = f"(abs({left}) + abs({right}))"
     inbox = (
         "(_px BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2) "
         "AND _py BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2))"
     )
     straddle = "((e.y1 > _py) <> (e.y2 > _py))"
+    # The computed determinant is exact when every difference and product in
+    # it was exact; that certifies points placed exactly on edges.
+    exact = " AND ".join(
+        f"{err} = 0"
+        for err in (
+            _diff_error_sql("e.x2", "e.x1"),
+            _diff_error_sql("e.y2", "e.y1"),
+            _diff_error_sql("_px", "e.x1"),
+            _diff_error_sql("_py", "e.y1"),
+            _product_error_sql(ex, qy),
+            _product_error_sql(ey, qx),
+            _diff_error_sql(left, right),
+        )
+    )
     return {
         "on": f"({inbox} AND {d} = 0)",
         "cross": f"({straddle} AND (CASE WHEN e.y2 > e.y1 THEN {d} > 0 ELSE {d} < 0 END))",
-        "unsure": f"(({inbox} OR {straddle}) AND {mag} > 0 AND abs({d}) <= {bound!r} * {mag})",
+        "unsure": (
+            f"(CASE WHEN ({inbox} OR {straddle}) AND {mag} > 0 AND abs({d}) <= {bound!r} * {mag} "
+            f"THEN NOT ({exact}) ELSE false END)"
+        ),
     }
 
 
 def _fast_verdict_sql() -> str:
     """One SQL expression deciding containment from ``cell_rings``.
 
-    Rings arrive grouped by part, shell first.  An outer ``aggregate`` walks the
-    rings and, for each, an inner ``aggregate`` walks the edges to get (on the
-    ring, odd crossings, uncertain sign).  The inner finish function folds that
-    ring into the part state, so every ring is evaluated exactly once.  The
-    result is null when some sign could not be certified.
+    Each ring is summarised by three short-circuiting passes over its edges
+    (on the ring, odd crossings, uncertain sign) into one small struct; an
+    ``aggregate`` then folds the rings, which arrive grouped by part with the
+    shell first, into the part state.  The result is ``struct<fast,
+    pending>``: ``fast`` is the verdict, null when some sign could not be
+    certified, and only then ``pending`` carries the point and its rings for
+    the exact test.
     """
     t = _edge_terms(ORIENTATION_ERROR_BOUND)
-    ring_in = "(r.shell AND (st.on OR st.odd))"
-    hole_in = "(NOT r.shell AND st.odd AND NOT st.on)"
+    states = (
+        "transform(cell_rings, r -> named_struct('part', r.part, 'shell', r.shell, "
+        f"'on', exists(r.edges, e -> {t['on']}), "
+        f"'odd', size(filter(r.edges, e -> {t['cross']})) % 2 = 1, "
+        f"'unsure', exists(r.edges, e -> {t['unsure']})))"
+    )
+    ring_in = "(st.shell AND (st.on OR st.odd))"
+    hole_in = "(NOT st.shell AND st.odd AND NOT st.on)"
     return (
-        "aggregate(cell_rings, named_struct('inside', false, 'unsure', false, "
+        f"aggregate({states}, named_struct('inside', false, 'unsure', false, "
         "'part', -1, 'pin', false, 'phole', false), "
-        "(acc, r) -> aggregate(r.edges, named_struct('on', false, 'odd', false, 'unsure', false), "
-        f"(a, e) -> named_struct('on', a.on OR {t['on']}, 'odd', a.odd <> {t['cross']}, "
-        f"'unsure', a.unsure OR {t['unsure']}), "
-        "st -> named_struct("
-        "'inside', acc.inside OR (r.part <> acc.part AND acc.pin AND NOT acc.phole), "
+        "(acc, st) -> named_struct("
+        "'inside', acc.inside OR (st.part <> acc.part AND acc.pin AND NOT acc.phole), "
         "'unsure', acc.unsure OR st.unsure, "
-        "'part', r.part, "
-        f"'pin', IF(r.part <> acc.part, {ring_in}, acc.pin OR {ring_in}), "
-        f"'phole', IF(r.part <> acc.part, {hole_in}, acc.phole OR {hole_in}))), "
-        "acc -> IF(acc.unsure, CAST(NULL AS BOOLEAN), acc.inside OR (acc.pin AND NOT acc.phole)))"
+        "'part', st.part, "
+        f"'pin', IF(st.part <> acc.part, {ring_in}, acc.pin OR {ring_in}), "
+        f"'phole', IF(st.part <> acc.part, {hole_in}, acc.phole OR {hole_in})), "
+        "acc -> named_struct("
+        "'fast', IF(acc.unsure, CAST(NULL AS BOOLEAN), acc.inside OR (acc.pin AND NOT acc.phole)), "
+        "'pending', IF(acc.unsure, named_struct('px', _px, 'py', _py, 'rings', cell_rings), NULL)))"
     )
 
 
 @F.pandas_udf(T.BooleanType())
-def _exact_verdict(px: pd.Series, py: pd.Series, rings: pd.Series) -> pd.Series:
-    out = []
-    for x, y, rs in zip(px, py, rings):
-        if rs is None or (isinstance(rs, float) and math.isnan(rs)):
-            out.append(None)
-        else:
-            out.append(exact_contains(float(x), float(y), rs))
-    return pd.Series(out, dtype="object")
+def _exact_verdict(pending: pd.DataFrame) -> pd.Series:
+    """Exact verdicts for rows carrying (px, py, rings); null for the others."""
+    known = pending["px"].notna()
+    out = pd.Series([None] * len(pending), dtype="object")
+    if not known.any():
+        return out
+    for i in known[known].index:
+        out.iat[i] = exact_contains(
+            float(pending["px"].iat[i]), float(pending["py"].iat[i]), pending["rings"].iat[i]
+        )
+    return out
 
 
 _exact_verdict = _exact_verdict.asNondeterministic()
 
 
+@dataclass
+class ZoneIndex:
+    """A built zone index: its cell size and its (possibly broadcast) rows."""
+
+    cell_size: float
+    frame: DataFrame
+    broadcast: bool
+
+    def rows(self) -> DataFrame:
+        return F.broadcast(self.frame) if self.broadcast else self.frame
+
+
+_PLANS: dict[int, GridPlan] = {}
+
+
+def zone_index(
+    zones: DataFrame,
+    *,
+    zone_id: str = "zone_id",
+    geometry: str = "geometry",
+    cell_size: float | None = None,
+    edge_budget: int = DEFAULT_EDGE_BUDGET,
+    broadcast_limit: int = DEFAULT_BROADCAST_BYTES,
+    persist: bool = False,
+) -> ZoneIndex:
+    """Build the grid index of a zone table (see the module doc).
+
+    The cell-size plan is remembered per zone plan for the session, so
+    repeated joins against the same zones skip its measuring job.  With
+    ``persist`` the index rows are kept (memory, spilling to disk) for reuse
+    by many joins, such as every micro-batch of a stream.
+    """
+    spark = zones.sparkSession
+    parallelism = spark.sparkContext.defaultParallelism
+    # The zone table is small and often a single file: spread the index
+    # build over the cluster instead of one task.
+    rings = zone_rings(zones, zone_id, geometry).repartition(parallelism)
+    plan = None
+    if cell_size is None:
+        key = hash((zones.semanticHash(), zone_id, geometry, edge_budget))
+        plan = _PLANS.get(key)
+        if plan is None:
+            plan = _PLANS[key] = plan_grid(rings, edge_budget)
+    size = cell_size if cell_size is not None else plan.cell_size
+    frame = build_cell_index(rings, size)
+    if persist:
+        from pyspark import StorageLevel
+
+        frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
+    return ZoneIndex(size, frame, plan is None or plan.index_bytes <= broadcast_limit)
+
+
 def tag_points(
     points: DataFrame,
-    zones: DataFrame,
+    zones: DataFrame | None,
     *,
     x: str = "x",
     y: str = "y",
@@ -237,6 +337,7 @@ def tag_points(
     edge_budget: int = DEFAULT_EDGE_BUDGET,
     broadcast_limit: int = DEFAULT_BROADCAST_BYTES,
     spread: bool = True,
+    index: ZoneIndex | None = None,
 ) -> DataFrame:
     """Inner join of points to the zones whose closed region contains them.
 
@@ -245,22 +346,20 @@ def tag_points(
     coordinates and zones with null geometry match nothing.  A point on a
     border shared by k zones yields k rows.  ``spread`` repartitions inputs
     that arrive in fewer splits than the cluster has cores (off for streams).
+    A prebuilt ``index`` replaces ``zones``.
     """
     spark = points.sparkSession
     parallelism = spark.sparkContext.defaultParallelism
-    # The zone table is small and often a single file: spread the index
-    # build over the cluster instead of one task.
-    rings = zone_rings(zones, zone_id, geometry).repartition(parallelism)
-    if cell_size is None:
-        plan = plan_grid(rings, edge_budget)
-    else:
-        plan = None
-    size = cell_size if cell_size is not None else plan.cell_size
-    inv = float(2 ** round(-math.log2(size)))
-    index = build_cell_index(rings, size)
-    if plan is None or plan.index_bytes <= broadcast_limit:
-        index = F.broadcast(index)
-
+    if index is None:
+        index = zone_index(
+            zones,
+            zone_id=zone_id,
+            geometry=geometry,
+            cell_size=cell_size,
+            edge_budget=edge_budget,
+            broadcast_limit=broadcast_limit,
+        )
+    inv = float(2 ** round(-math.log2(index.cell_size)))
     cols = points.columns
     located = points.where(finite(F.col(x)) & finite(F.col(y)))
     if spread and not points.isStreaming and located.rdd.getNumPartitions() < parallelism:
@@ -273,18 +372,17 @@ def tag_points(
         .withColumn("_py", F.col(y).cast("double"))
         .withColumn("_cx", F.floor(F.col("_px") * inv))
         .withColumn("_cy", F.floor(F.col("_py") * inv))
-        .join(index, ["_cx", "_cy"], "inner")
+        .join(index.rows(), ["_cx", "_cy"], "inner")
     )
-    cand = cand.withColumn("_fast", F.expr(_fast_verdict_sql()))
-    # Only rows with an uncertified sign carry their rings into Python; the
-    # rest pass a null.  The UDF is marked nondeterministic so the optimizer
-    # neither pushes it into the join condition nor duplicates ``_fast``.
-    exact = _exact_verdict(
-        F.col("_px"),
-        F.col("_py"),
-        F.when(F.col("_fast").isNull(), F.col("cell_rings")),
+    # ``_v`` is used twice below, so Spark keeps it as its own projection and
+    # the rings are not carried past it.  Only rows with an uncertified sign
+    # send (point, rings) to Python; the others pass a null.  The UDF is
+    # marked nondeterministic so the filter holding it is never pushed into
+    # the join or below ``_v``.
+    cand = cand.withColumn("_v", F.expr(_fast_verdict_sql()))
+    cand = cand.withColumn(
+        "_inside", F.coalesce(F.col("_v.fast"), _exact_verdict(F.col("_v.pending")))
     )
-    cand = cand.withColumn("_inside", F.coalesce(F.col("_fast"), exact))
     return cand.where(F.col("_inside")).select(
         *[F.col(c) for c in cols], F.col("_zone").alias(out_col)
     )

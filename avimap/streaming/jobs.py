@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from avimap.functions.counts import normalise_count
 from avimap.plans.prepare import select_observations
-from avimap.operators.spatial_join import tag_points
+from avimap.operators.spatial_join import tag_points, zone_index
 from avimap.streaming.store import KeyedStore
 
 TAGGED_STREAM_COLUMNS = (
@@ -72,12 +72,13 @@ def stream_zone_tagging(
 ) -> StreamingQuery:
     """Tag arriving sightings with zones and append them to a Parquet table.
 
-    The zone index is built once from the static zone table and broadcast to
-    every micro-batch (a stream-static join).  Spark's file sink records each
+    The zone index is built once from the static zone table, kept for the
+    stream's life and broadcast to every micro-batch (a stream-static join).  Spark's file sink records each
     batch in its commit log, so a restart neither loses nor repeats one.
     """
     rows = select_observations(sighting_stream(spark, source, schema, files_per_batch), keep=("last_edited",))
-    tagged = tag_points(rows, zones.select("zone_id", "geometry"), spread=False).select(*TAGGED_STREAM_COLUMNS)
+    index = zone_index(zones.select("zone_id", "geometry"), persist=True)
+    tagged = tag_points(rows, None, index=index, spread=False).select(*TAGGED_STREAM_COLUMNS)
     writer = (
         tagged.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
@@ -105,7 +106,8 @@ def stream_daily_zone_totals(
     batch changed, and those replace the stored rows by key.
     """
     rows = select_observations(sighting_stream(spark, source, schema, files_per_batch))
-    tagged = tag_points(rows, zones.select("zone_id", "geometry"), spread=False)
+    index = zone_index(zones.select("zone_id", "geometry"), persist=True)
+    tagged = tag_points(rows, None, index=index, spread=False)
     totals = (
         tagged.where(F.col("observation_date").isNotNull())
         .groupBy("zone_id", "observation_date")
