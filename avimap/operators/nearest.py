@@ -35,72 +35,98 @@ def zone_edges(zones: DataFrame) -> DataFrame:
     ).select("zone_id", "e.x1", "e.y1", "e.x2", "e.y2")
 
 
-def _edge_cells(edges: DataFrame, size: float) -> DataFrame:
-    inv = 1.0 / size
-    return edges.select(
-        "zone_id",
-        F.struct("x1", "y1", "x2", "y2").alias("e"),
-        F.explode(
-            F.sequence(F.floor(F.least("x1", "x2") * inv), F.floor(F.greatest("x1", "x2") * inv))
-        ).alias("_cx"),
-        F.sequence(F.floor(F.least("y1", "y2") * inv), F.floor(F.greatest("y1", "y2") * inv)).alias("_ys"),
-    ).select("zone_id", "e", "_cx", F.explode("_ys").alias("_cy"))
+def _edge_cells(edges: DataFrame, levels: list[int], base: float) -> DataFrame:
+    """(level, _cx, _cy, zone_id, e): every edge in each cell it touches, per level."""
+    out = None
+    for level in levels:
+        inv = 1.0 / (base * 2**level)
+        cells = edges.select(
+            F.lit(level).alias("_level"),
+            "zone_id",
+            F.struct("x1", "y1", "x2", "y2").alias("e"),
+            F.explode(
+                F.sequence(F.floor(F.least("x1", "x2") * inv), F.floor(F.greatest("x1", "x2") * inv))
+            ).alias("_cx"),
+            F.sequence(F.floor(F.least("y1", "y2") * inv), F.floor(F.greatest("y1", "y2") * inv)).alias("_ys"),
+        ).select("_level", "zone_id", "e", "_cx", F.explode("_ys").alias("_cy"))
+        out = cells if out is None else out.unionByName(cells)
+    return out
 
 
 def nearest_zone(
     points: DataFrame,
     zones: DataFrame,
     *,
-    base_cell: float = 0.25,
-    levels: int = 8,
+    base_cell: float = 1.0 / 16,
+    max_rounds: int = 64,
 ) -> DataFrame:
     """x, y, zone_id, distance: the zone whose boundary is closest to each point.
 
     ``points`` holds distinct finite ``x, y``.  Distance is planar, in the
     coordinates' units, to the closest segment of any ring; ties go to the
-    smallest zone_id.  Each level's results and unsettled points are
-    checkpointed to the shared checkpoint folder, which cuts the lineage
-    between levels and survives the loss of executors.
+    smallest zone_id.
+
+    Every point starts at the level whose cell size first reaches its
+    distance to the bounding box of all zones (a lower bound of its answer),
+    so a point far outside the region needs no fine levels.  Each round
+    probes the pending points at their own levels; a point whose best
+    distance is within its cell size is settled exactly, the others move one
+    level up.  Rounds checkpoint to the shared folder to keep lineage short.
     """
     from pyspark import StorageLevel
 
     keep = StorageLevel.MEMORY_AND_DISK
-    edges = zone_edges(zones)
-    pending = points.select("x", "y")
+    edges = zone_edges(zones).persist(keep)
+    ext = edges.agg(
+        F.min(F.least("x1", "x2")).alias("x0"),
+        F.max(F.greatest("x1", "x2")).alias("x1"),
+        F.min(F.least("y1", "y2")).alias("y0"),
+        F.max(F.greatest("y1", "y2")).alias("y1"),
+    ).first()
+    if ext is None or ext["x0"] is None:
+        edges.unpersist()
+        return points.sparkSession.createDataFrame([], "x double, y double, zone_id string, distance double")
+    gap = F.sqrt(
+        F.pow(F.greatest(F.lit(ext["x0"]) - F.col("x"), F.lit(0.0), F.col("x") - F.lit(ext["x1"])), 2)
+        + F.pow(F.greatest(F.lit(ext["y0"]) - F.col("y"), F.lit(0.0), F.col("y") - F.lit(ext["y1"])), 2)
+    )
+    start = F.greatest(F.lit(0), F.ceil(F.log2(gap / F.lit(base_cell))).cast("int"))
+    pending = points.select("x", "y", F.coalesce(start, F.lit(0)).alias("_level")).persist(keep).checkpoint()
     settled = []
-    size = base_cell
-    for level in range(levels):
-        inv = 1.0 / size
-        cells = _edge_cells(edges, size)
+    for _ in range(max_rounds):
+        levels = sorted(r[0] for r in pending.select("_level").distinct().collect())
+        cells = _edge_cells(edges, levels, base_cell)
+        size = F.lit(base_cell) * F.pow(F.lit(2.0), F.col("_level"))
         probes = pending.select(
             "x",
             "y",
+            "_level",
             F.explode(
                 F.expr(
                     f"flatten(transform(sequence(-1, 1), dx -> transform(sequence(-1, 1), dy -> "
-                    f"named_struct('cx', floor(x * {inv!r}) + dx, 'cy', floor(y * {inv!r}) + dy))))"
+                    f"named_struct('cx', floor(x / ({base_cell!r}D * pow(2D, _level))) + dx, "
+                    f"'cy', floor(y / ({base_cell!r}D * pow(2D, _level))) + dy))))"
                 )
             ).alias("c"),
-        ).select("x", "y", F.col("c.cx").alias("_cx"), F.col("c.cy").alias("_cy"))
+        ).select("x", "y", "_level", F.col("c.cx").alias("_cx"), F.col("c.cy").alias("_cy"))
         best = (
-            probes.join(cells, ["_cx", "_cy"])
-            .select("x", "y", "zone_id", F.expr(_SEG_DIST.replace("px", "x").replace("py", "y")).alias("d"))
-            .groupBy("x", "y")
+            probes.join(cells, ["_level", "_cx", "_cy"])
+            .select("x", "y", "_level", "zone_id", F.expr(_SEG_DIST.replace("px", "x").replace("py", "y")).alias("d"))
+            .groupBy("x", "y", "_level")
             .agg(F.min(F.struct("d", "zone_id")).alias("b"))
-            .select("x", "y", F.col("b.zone_id").alias("zone_id"), F.col("b.d").alias("distance"))
+            .select("x", "y", "_level", F.col("b.zone_id").alias("zone_id"), F.col("b.d").alias("distance"))
         )
-        last = level == levels - 1
-        best = best.persist(keep).checkpoint()
-        done = best if last else best.where(F.col("distance") <= F.lit(size))
-        settled.append(done)
-        if last:
-            break
-        pending = (
-            pending.join(done.select("x", "y"), ["x", "y"], "left_anti").persist(keep).checkpoint()
+        judged = (
+            pending.join(best, ["x", "y", "_level"], "left")
+            .withColumn("_done", F.coalesce(F.col("distance") <= size, F.lit(False)))
+            .persist(keep)
+            .checkpoint()
         )
+        settled.append(judged.where("_done").select("x", "y", "zone_id", "distance"))
+        pending = judged.where(~F.col("_done")).select("x", "y", (F.col("_level") + 1).alias("_level"))
         if pending.isEmpty():
             break
-        size *= 2
+    edges.unpersist()
     out = settled[0]
     for part in settled[1:]:
         out = out.unionByName(part)
