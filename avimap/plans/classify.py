@@ -22,7 +22,14 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, Tokenizer, VectorAssembler
+from pyspark.ml.feature import (
+    HashingTF,
+    IndexToString,
+    SQLTransformer,
+    StringIndexer,
+    Tokenizer,
+    VectorAssembler,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,10 +48,25 @@ def training_rows(tagged: DataFrame) -> DataFrame:
 
 
 def feature_stages() -> list:
-    """The stateless feature stages: tokenise, hash and assemble both names."""
+    """The stateless feature stages: tokenise, hash and assemble both names.
+
+    A null name reads as no tokens (the tokenizer itself rejects null, and an
+    empty text would give one empty token), so the term counts always add up
+    to the token counts.
+    """
     return [
-        Tokenizer(inputCol="_common_text", outputCol="common_words"),
-        Tokenizer(inputCol="_scientific_text", outputCol="scientific_words"),
+        SQLTransformer(
+            statement="SELECT *, coalesce(common_name, '') AS _common_text, "
+            "coalesce(scientific_name, '') AS _scientific_text FROM __THIS__"
+        ),
+        Tokenizer(inputCol="_common_text", outputCol="_common_split"),
+        Tokenizer(inputCol="_scientific_text", outputCol="_scientific_split"),
+        SQLTransformer(
+            statement="SELECT *, "
+            "IF(common_name IS NULL, CAST(array() AS array<string>), _common_split) AS common_words, "
+            "IF(scientific_name IS NULL, CAST(array() AS array<string>), _scientific_split) AS scientific_words "
+            "FROM __THIS__"
+        ),
         HashingTF(inputCol="common_words", outputCol="_common_tf", numFeatures=NUM_HASH_FEATURES),
         HashingTF(
             inputCol="scientific_words", outputCol="_scientific_tf", numFeatures=NUM_HASH_FEATURES
@@ -53,24 +75,15 @@ def feature_stages() -> list:
     ]
 
 
-def with_name_text(df: DataFrame) -> DataFrame:
-    """Null names read as empty text, since the tokenizer rejects null."""
-    return df.withColumn("_common_text", F.coalesce("common_name", F.lit(""))).withColumn(
-        "_scientific_text", F.coalesce("scientific_name", F.lit(""))
-    )
-
-
 def name_tokens(rows: DataFrame) -> DataFrame:
     """obs_id, zone_id, common_words, scientific_words."""
-    tok = PipelineModel(stages=feature_stages()[:2])
-    return tok.transform(with_name_text(rows)).select(
-        "obs_id", "zone_id", "common_words", "scientific_words"
-    )
+    tok = PipelineModel(stages=feature_stages()[:4])
+    return tok.transform(rows).select("obs_id", "zone_id", "common_words", "scientific_words")
 
 
 def hashed_name_features(rows: DataFrame) -> DataFrame:
     """obs_id, zone_id, feature_indices, feature_values of the 2,048-slot vector."""
-    feats = PipelineModel(stages=feature_stages()).transform(with_name_text(rows))
+    feats = PipelineModel(stages=feature_stages()).transform(rows)
     dense = vector_to_array("features")
     nz = F.filter(
         F.transform(dense, lambda v, i: F.struct(i.alias("i"), v.alias("v"))),
@@ -203,7 +216,7 @@ def tune_category_model(
     """
     stages = feature_stages()
     labels = _label_model(train)
-    base = PipelineModel(stages=stages + list(labels.stages)).transform(with_name_text(train))
+    base = PipelineModel(stages=stages + list(labels.stages)).transform(train)
     feats = base.select(
         "obs_id", "features", "label", hash_split(F.col("obs_id"), seed, salt=1).alias("_val")
     ).persist(StorageLevel.MEMORY_AND_DISK)
@@ -229,7 +242,7 @@ def tune_category_model(
 
 def score_rows(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Rows with label (when the category is known) and prediction indexes."""
-    return model.transform(with_name_text(rows))
+    return model.transform(rows)
 
 
 def predicted_categories(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -240,7 +253,7 @@ def predicted_categories(model: PipelineModel, rows: DataFrame) -> DataFrame:
     stages = model.stages
     indexer = next(s for s in stages if hasattr(s, "labels"))
     feature_part = PipelineModel(stages=[s for s in stages if s is not indexer])
-    scored = feature_part.transform(with_name_text(rows))
+    scored = feature_part.transform(rows)
     back = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=list(indexer.labels))
     return back.transform(scored)
 
