@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from avimap.plans import classify
 from avimap.plans.prepare import _fingerprint, prepared
-from avimap.session import work_path
+from avimap.session import code_digest, path_exists, work_path
 from avimap.sources import tables
 
 
@@ -22,8 +22,15 @@ def _training(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _model_home(spark: SparkSession, tables_dir: str, seed: int, kind: str) -> str | None:
+    import sys
+
+    from avimap.plans import prepare
+
+    code = code_digest(sys.modules[__name__], classify, prepare)
     key = _fingerprint(
-        spark, [tables.table_path(tables_dir, "sightings"), tables.table_path(tables_dir, "zones")]
+        spark,
+        [tables.table_path(tables_dir, "sightings"), tables.table_path(tables_dir, "zones")],
+        code,
     )
     if key is None:
         return None
@@ -33,16 +40,6 @@ def _model_home(spark: SparkSession, tables_dir: str, seed: int, kind: str) -> s
         return None
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        jvm = spark.sparkContext._jvm
-        hp = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hp))
-    except Exception:
-        return False
-
-
 def trained_model(
     spark: SparkSession, tables_dir: str, seed: int = classify.DEFAULT_SEED
 ) -> tuple[PipelineModel, DataFrame]:
@@ -53,7 +50,7 @@ def trained_model(
     loading half a model.
     """
     home = _model_home(spark, tables_dir, seed, "holdout")
-    if home and _exists(spark, f"{home}/_done"):
+    if home and path_exists(spark, f"{home}/_done"):
         return PipelineModel.load(f"{home}/model"), spark.read.parquet(f"{home}/grid")
     rows = _training(spark, tables_dir)
     train = rows.where(~classify.hash_split(F.col("obs_id"), seed))

@@ -8,13 +8,14 @@ once per report.
 from __future__ import annotations
 
 import hashlib
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from avimap.functions.dates import parse_observation_date
 from avimap.operators.spatial_join import tag_points
-from avimap.session import work_path
+from avimap.session import code_digest, path_exists, work_path
 from avimap.sources import tables
 
 # Columns of the prepared (tagged) observation table, in order.
@@ -86,7 +87,7 @@ def prepare_observations(
     return spark.read.parquet(output_path)
 
 
-def _fingerprint(spark: SparkSession, paths: list[str]) -> str | None:
+def _fingerprint(spark: SparkSession, paths: list[str], salt: str = "") -> str | None:
     """Hash of the inputs' paths, sizes and modification times (None if unknown)."""
     try:
         jvm = spark.sparkContext._jvm
@@ -104,7 +105,7 @@ def _fingerprint(spark: SparkSession, paths: list[str]) -> str | None:
             )
     except Exception:
         return None
-    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
+    return hashlib.sha1("\n".join([salt, *parts]).encode()).hexdigest()[:16]
 
 
 def tagged_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,7 +117,11 @@ def tagged_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     s_path = tables.table_path(tables_dir, "sightings")
     z_path = tables.table_path(tables_dir, "zones")
-    key = _fingerprint(spark, [s_path, z_path])
+    from avimap.functions import counts, dates, geometry
+    from avimap.operators import spatial_join
+
+    code = code_digest(sys.modules[__name__], spatial_join, geometry, dates, counts)
+    key = _fingerprint(spark, [s_path, z_path], code)
     try:
         out = work_path(spark, f"tagged-{key}") if key else None
     except RuntimeError:
@@ -125,10 +130,9 @@ def tagged_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
         return tag_observations(
             spark.read.parquet(s_path), spark.read.parquet(z_path), keep=LINEAGE_COLUMNS
         )
-    try:
+    # Spark writes _SUCCESS last, so a table cut short by a stop is rebuilt.
+    if path_exists(spark, f"{out}/_SUCCESS"):
         return spark.read.parquet(out)
-    except Exception:
-        pass
     tag_observations(
         spark.read.parquet(s_path), spark.read.parquet(z_path), keep=LINEAGE_COLUMNS
     ).write.mode("overwrite").parquet(out)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import inspect
 import os
 import uuid
 
@@ -53,3 +55,29 @@ def work_path(spark: SparkSession, name: str, unique: bool = False) -> str:
     """A path under the shared checkpoint folder for ``name``."""
     leaf = f"{name}-{uuid.uuid4().hex[:12]}" if unique else name
     return os.path.join(checkpoint_root(spark), "avimap", leaf)
+
+
+def code_digest(*modules) -> str:
+    """Short hash of the source of ``modules``.
+
+    Stored intermediate tables are keyed by it as well as by their inputs, so
+    a change to the code that builds them never serves an outdated copy.
+    """
+    h = hashlib.sha1()
+    for m in modules:
+        try:
+            h.update(inspect.getsource(m).encode("utf-8"))
+        except (OSError, TypeError):
+            h.update(repr(m).encode("utf-8"))
+    return h.hexdigest()[:12]
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (Hadoop-compatible) file system."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hp = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hp))
+    except Exception:
+        return False
