@@ -205,7 +205,7 @@ def _accuracy(scored: DataFrame) -> float:
 def tune_category_model(
     train: DataFrame,
     seed: int = DEFAULT_SEED,
-    parallelism: int = 2,
+    parallelism: int = 4,
 ) -> TunedModel:
     """Grid-search regParam x maxIter on a keyed 80/20 split, then refit on all.
 

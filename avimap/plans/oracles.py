@@ -337,6 +337,28 @@ SELECT zone_id,
       AND CASE WHEN k = 1 THEN {_ring_area('p[k]')} < 0 ELSE {_ring_area('p[k]')} > 0 END)))) AS rings_valid
 FROM zones"""
 
+ZONE_SIGHTING_DENSITY = (
+    TAGGED_WITH
+    + f""", a AS (SELECT zone_id,
+              list_sum(list_transform(geometry, lambda p: list_sum(list_transform(range(1, len(p) + 1), lambda k:
+                  CASE WHEN k = 1 THEN 1.0 ELSE -1.0 END * abs({_ring_area('p[k]')}))))) AS area
+       FROM zones WHERE geometry IS NOT NULL),
+c AS (SELECT zone_id, COUNT(*) AS n_rows, CAST(SUM(n) AS BIGINT) AS total_observations FROM t GROUP BY zone_id)
+SELECT a.zone_id, a.area, COALESCE(c.n_rows, 0) AS n_rows, c.total_observations,
+       c.total_observations / a.area AS density
+FROM a LEFT JOIN c ON a.zone_id = c.zone_id"""
+)
+
+_NORM = "lower(regexp_replace(trim(nfc_normalize({c}), ' \t\n\r\f\v'), '\\s+', ' ', 'g'))"
+
+TAXONOMY_NAME_MISMATCHES = f"""
+WITH p AS (SELECT common_name, scientific_name, COUNT(*) AS n_rows FROM sightings GROUP BY ALL),
+u AS (SELECT p.* FROM p WHERE NOT EXISTS (SELECT 1 FROM taxonomy x
+      WHERE x.common_name = p.common_name AND x.scientific_name = p.scientific_name)),
+tn AS (SELECT common_name AS suggested_name, {_NORM.format(c="common_name")} AS k FROM taxonomy)
+SELECT u.common_name, u.scientific_name, u.n_rows, tn.suggested_name
+FROM u LEFT JOIN tn ON {_NORM.format(c="u.common_name")} = tn.k"""
+
 GRID_CELL_HEATMAP = f"""
 SELECT CAST(floor(x * 16) AS BIGINT) AS cell_x, CAST(floor(y * 16) AS BIGINT) AS cell_y,
        COUNT(*) AS n_rows, CAST(SUM({N}) AS BIGINT) AS total_observations,
@@ -525,6 +547,8 @@ def oracle_queries() -> dict[str, str]:
         "zones_without_sightings": ZONES_WITHOUT_SIGHTINGS,
         "grid_cell_heatmap": GRID_CELL_HEATMAP,
         "zone_geometry_profile": ZONE_GEOMETRY_PROFILE,
+        "zone_sighting_density": ZONE_SIGHTING_DENSITY,
+        "taxonomy_name_mismatches": TAXONOMY_NAME_MISMATCHES,
         "quarantine_bad_sightings": QUARANTINE_BAD_SIGHTINGS,
         "latest_sighting_revisions": LATEST_SIGHTING_REVISIONS,
         "exact_duplicate_sightings": EXACT_DUPLICATE_SIGHTINGS,

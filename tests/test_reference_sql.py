@@ -14,7 +14,7 @@ TAGGED_FREE = {
     "latest_sighting_revisions", "exact_duplicate_sightings", "late_edit_lag_profile",
     "quarantine_bad_checklists", "orphan_sightings", "observer_activity_summary",
     "species_cooccurrence_pairs", "hotspot_localities", "shared_checklist_dedup",
-    "name_variant_groups", "zone_geometry_profile",
+    "name_variant_groups", "zone_geometry_profile", "taxonomy_name_mismatches",
 }
 
 
