@@ -81,3 +81,12 @@ def exact_contains(px: float, py: float, rings) -> bool:
             ):
                 return True
     return False
+
+
+def point(x, y):
+    """A point column ``struct<x: double, y: double>`` from two coordinate columns."""
+    from pyspark.sql import functions as F
+
+    cx = F.col(x) if isinstance(x, str) else x
+    cy = F.col(y) if isinstance(y, str) else y
+    return F.struct(cx.cast("double").alias("x"), cy.cast("double").alias("y"))

@@ -297,3 +297,8 @@ def tuning_table(spark: SparkSession, tuned: TunedModel) -> DataFrame:
         ],
         "reg_param double, max_iter int, validation_accuracy double, chosen boolean",
     )
+
+
+def preview(rows: DataFrame, n: int, key: str = "obs_id") -> DataFrame:
+    """The first ``n`` rows by ``key``: a repeatable preview (top-n, not a sample)."""
+    return rows.orderBy(key).limit(n)
