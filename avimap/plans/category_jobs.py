@@ -7,13 +7,15 @@ instead of retraining.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from avimap.plans import classify
 from avimap.plans.prepare import _fingerprint, prepared
-from avimap.session import code_digest, path_exists, work_path
+from avimap.session import code_digest, path_exists, publish, work_path
 from avimap.sources import tables
 
 
@@ -45,9 +47,9 @@ def trained_model(
 ) -> tuple[PipelineModel, DataFrame]:
     """The stored tuned model and its grid table, training them when absent.
 
-    Training uses the training side of the keyed hold-out split.  The model is
-    saved before its marker, so a stop mid-save leads to a retrain, never to
-    loading half a model.
+    Training uses the training side of the keyed hold-out split.  Model, grid
+    and marker are saved in a staging folder that is renamed into place, so a
+    stop mid-save leads to a retrain, never to loading half a model.
     """
     home = _model_home(spark, tables_dir, seed, "holdout")
     if home and path_exists(spark, f"{home}/_done"):
@@ -57,9 +59,11 @@ def trained_model(
     tuned = classify.tune_category_model(train, seed)
     grid = classify.tuning_table(spark, tuned)
     if home:
-        tuned.model.write().overwrite().save(f"{home}/model")
-        grid.write.mode("overwrite").parquet(f"{home}/grid")
-        spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(f"{home}/_done")
+        staged = f"{home}-staging-{uuid.uuid4().hex[:12]}"
+        tuned.model.write().overwrite().save(f"{staged}/model")
+        grid.write.mode("overwrite").parquet(f"{staged}/grid")
+        spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(f"{staged}/_done")
+        publish(spark, staged, home)
         return PipelineModel.load(f"{home}/model"), spark.read.parquet(f"{home}/grid")
     return tuned.model, grid
 

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import hashlib
 import sys
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from avimap.functions.dates import parse_observation_date
 from avimap.operators.spatial_join import tag_points
-from avimap.session import code_digest, path_exists, work_path
+from avimap.session import code_digest, path_exists, publish, work_path
 from avimap.sources import tables
 
 # Columns of the prepared (tagged) observation table, in order.
@@ -130,12 +131,15 @@ def tagged_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
         return tag_observations(
             spark.read.parquet(s_path), spark.read.parquet(z_path), keep=LINEAGE_COLUMNS
         )
-    # Spark writes _SUCCESS last, so a table cut short by a stop is rebuilt.
+    # The table is written to its own staging folder and renamed into place,
+    # so a stop mid-write or a concurrent builder never exposes a partial one.
     if path_exists(spark, f"{out}/_SUCCESS"):
         return spark.read.parquet(out)
+    staged = f"{out}-staging-{uuid.uuid4().hex[:12]}"
     tag_observations(
         spark.read.parquet(s_path), spark.read.parquet(z_path), keep=LINEAGE_COLUMNS
-    ).write.mode("overwrite").parquet(out)
+    ).write.mode("overwrite").parquet(staged)
+    publish(spark, staged, out)
     return spark.read.parquet(out)
 
 

@@ -81,3 +81,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return bool(fs.exists(hp))
     except Exception:
         return False
+
+
+def publish(spark: SparkSession, staged: str, final: str) -> None:
+    """Move a fully written folder into place by one rename.
+
+    Concurrent builders of the same table each write their own staging
+    folder; the first rename wins and later ones leave the published copy
+    untouched, so readers only ever see complete folders.
+    """
+    jvm = spark.sparkContext._jvm
+    src = jvm.org.apache.hadoop.fs.Path(staged)
+    dst = jvm.org.apache.hadoop.fs.Path(final)
+    fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(dst):
+        fs.rename(src, dst)
