@@ -16,9 +16,11 @@ a nested-loop join.  Instead the join is an equi-join on square grid cells:
 3. The exact test runs as built-in higher-order functions on the joined row:
    a point is in a part when it is on or inside the shell (ray crossing
    parity) and not strictly inside a hole of that part.  Orientation signs are
-   computed in doubles with a proven error bound; the rare rows whose sign
-   the bound cannot certify (points within rounding distance of an edge) are
-   decided in exact rational arithmetic by an Arrow-batched pandas UDF.
+   computed in doubles with a proven error bound (Shewchuk); when the bound
+   cannot certify a sign, an exactness check of every rounding step
+   (TwoSum/TwoProduct errors all zero) settles points placed exactly on
+   edges, and the remaining near-degenerate cases take the exact sign of an
+   error-free expansion.  Everything stays in the JVM.
 
 Because each point has one cell, a (point, zone) pair is produced at most once
 and no ``distinct`` is needed.  The result does not depend on the cell size or
@@ -30,16 +32,10 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from avimap.functions.geometry import (
-    ORIENTATION_ERROR_BOUND,
-    exact_contains,
-    ring_edges_sql,
-)
+from avimap.functions.geometry import ORIENTATION_ERROR_BOUND, ring_edges_sql
 
 # Candidate cell sizes, 2**-k degrees: powers of two keep cell bounds exact.
 _CELL_EXPONENTS = tuple(range(1, 11))
@@ -185,6 +181,43 @@ def _product_error_sql(a: str, b: str) -> str:
     return f"(((({ah} * {bh}) - {p}) + {ah} * {bl} + {al} * {bh}) + {al} * {bl})"
 
 
+def _two_sum_low_sql(a: str, b: str) -> str:
+    """The exact rounding error of a + b (Knuth's TwoSum)."""
+    return f"(({a} - (({a} + {b}) - (({a} + {b}) - {a}))) + ({b} - (({a} + {b}) - {a})))"
+
+
+def _exact_sign_sql() -> str:
+    """Exact sign of the edge determinant, from error-free transformations.
+
+    The determinant expands into six products of input coordinates; each
+    product is split exactly into its double value and its rounding error
+    (Dekker), and the twelve terms are summed exactly into non-overlapping
+    partials (Shewchuk's grow-expansion, as in Python's ``math.fsum``).  The
+    largest partial carries the sign of the exact sum.
+    """
+    products = [
+        ("e.x2", "_py", 1),
+        ("e.x2", "e.y1", -1),
+        ("e.x1", "_py", -1),
+        ("e.y2", "_px", -1),
+        ("e.y2", "e.x1", 1),
+        ("e.y1", "_px", 1),
+    ]
+    terms = []
+    for a, b, sign in products:
+        neg = "" if sign > 0 else "-"
+        terms.append(f"{neg}({a} * {b})")
+        terms.append(f"{neg}{_product_error_sql(a, b)}")
+    low = _two_sum_low_sql("st.v", "pp")
+    partials = (
+        f"aggregate(array({', '.join(terms)}), CAST(array() AS array<double>), (ps, xx) -> "
+        "aggregate(ps, named_struct('v', xx, 'out', CAST(array() AS array<double>)), "
+        f"(st, pp) -> named_struct('v', st.v + pp, 'out', IF({low} <> 0, concat(st.out, array({low})), st.out)), "
+        "st -> concat(st.out, array(st.v))))"
+    )
+    return f"signum(aggregate({partials}, 0D, (best, w) -> IF(abs(w) > abs(best), w, best)))"
+
+
 def _edge_terms(bound: float) -> dict[str, str]:
     ex, ey = "(e.x2 - e.x1)", "(e.y2 - e.y1)"
     qx, qy = "(_px - e.x1)", "(_py - e.y1)"
@@ -210,66 +243,46 @@ def _edge_terms(bound: float) -> dict[str, str]:
             _diff_error_sql(left, right),
         )
     )
+    # Sign of the determinant: the double result when the error bound or the
+    # exactness check certifies it, else the exact expansion (rare rows).
+    sign = (
+        f"(CASE WHEN NOT ({mag} > 0 AND abs({d}) <= {bound!r} * {mag}) THEN signum({d}) "
+        f"WHEN {exact} THEN signum({d}) ELSE {_exact_sign_sql()} END)"
+    )
     return {
-        "on": f"({inbox} AND {d} = 0)",
-        "cross": f"({straddle} AND (CASE WHEN e.y2 > e.y1 THEN {d} > 0 ELSE {d} < 0 END))",
-        "unsure": (
-            f"(CASE WHEN ({inbox} OR {straddle}) AND {mag} > 0 AND abs({d}) <= {bound!r} * {mag} "
-            f"THEN NOT ({exact}) ELSE false END)"
-        ),
+        "on": f"({inbox} AND {sign} = 0)",
+        "cross": f"({straddle} AND (CASE WHEN e.y2 > e.y1 THEN {sign} > 0 ELSE {sign} < 0 END))",
     }
 
 
-def _fast_verdict_sql() -> str:
+def _verdict_sql() -> str:
     """One SQL expression deciding containment from ``cell_rings``.
 
-    Each ring is summarised by three short-circuiting passes over its edges
-    (on the ring, odd crossings, uncertain sign) into one small struct; an
-    ``aggregate`` then folds the rings, which arrive grouped by part with the
-    shell first, into the part state.  The result is ``struct<fast,
-    pending>``: ``fast`` is the verdict, null when some sign could not be
-    certified, and only then ``pending`` carries the point and its rings for
-    the exact test.
+    Each ring is summarised by two short-circuiting passes over its edges (on
+    the ring, odd crossings) into one small struct; an ``aggregate`` then
+    folds the rings, which arrive grouped by part with the shell first, into
+    the part state: inside a part means on or inside its shell and not
+    strictly inside one of its holes.
     """
     t = _edge_terms(ORIENTATION_ERROR_BOUND)
     states = (
         "transform(cell_rings, r -> named_struct('part', r.part, 'shell', r.shell, "
         f"'on', exists(r.edges, e -> {t['on']}), "
-        f"'odd', size(filter(r.edges, e -> {t['cross']})) % 2 = 1, "
-        f"'unsure', exists(r.edges, e -> {t['unsure']})))"
+        f"'odd', size(filter(r.edges, e -> {t['cross']})) % 2 = 1))"
     )
     ring_in = "(st.shell AND (st.on OR st.odd))"
     hole_in = "(NOT st.shell AND st.odd AND NOT st.on)"
     return (
-        f"aggregate({states}, named_struct('inside', false, 'unsure', false, "
-        "'part', -1, 'pin', false, 'phole', false), "
+        f"aggregate({states}, named_struct('inside', false, 'part', -1, 'pin', false, 'phole', false), "
         "(acc, st) -> named_struct("
         "'inside', acc.inside OR (st.part <> acc.part AND acc.pin AND NOT acc.phole), "
-        "'unsure', acc.unsure OR st.unsure, "
         "'part', st.part, "
         f"'pin', IF(st.part <> acc.part, {ring_in}, acc.pin OR {ring_in}), "
         f"'phole', IF(st.part <> acc.part, {hole_in}, acc.phole OR {hole_in})), "
-        "acc -> named_struct("
-        "'fast', IF(acc.unsure, CAST(NULL AS BOOLEAN), acc.inside OR (acc.pin AND NOT acc.phole)), "
-        "'pending', IF(acc.unsure, named_struct('px', _px, 'py', _py, 'rings', cell_rings), NULL)))"
+        "acc -> acc.inside OR (acc.pin AND NOT acc.phole))"
     )
 
 
-@F.pandas_udf(T.BooleanType())
-def _exact_verdict(pending: pd.DataFrame) -> pd.Series:
-    """Exact verdicts for rows carrying (px, py, rings); null for the others."""
-    known = pending["px"].notna()
-    out = pd.Series([None] * len(pending), dtype="object")
-    if not known.any():
-        return out
-    for i in known[known].index:
-        out.iat[i] = exact_contains(
-            float(pending["px"].iat[i]), float(pending["py"].iat[i]), pending["rings"].iat[i]
-        )
-    return out
-
-
-_exact_verdict = _exact_verdict.asNondeterministic()
 
 
 @dataclass
@@ -374,15 +387,6 @@ def tag_points(
         .withColumn("_cy", F.floor(F.col("_py") * inv))
         .join(index.rows(), ["_cx", "_cy"], "inner")
     )
-    # ``_v`` is used twice below, so Spark keeps it as its own projection and
-    # the rings are not carried past it.  Only rows with an uncertified sign
-    # send (point, rings) to Python; the others pass a null.  The UDF is
-    # marked nondeterministic so the filter holding it is never pushed into
-    # the join or below ``_v``.
-    cand = cand.withColumn("_v", F.expr(_fast_verdict_sql()))
-    cand = cand.withColumn(
-        "_inside", F.coalesce(F.col("_v.fast"), _exact_verdict(F.col("_v.pending")))
-    )
-    return cand.where(F.col("_inside")).select(
+    return cand.where(F.expr(_verdict_sql())).select(
         *[F.col(c) for c in cols], F.col("_zone").alias(out_col)
     )

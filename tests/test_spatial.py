@@ -106,3 +106,26 @@ def test_exact_fallback_decides_near_edge_points():
         {"x1": 1.0, "y1": 0.0, "x2": 0.0, "y2": 0.0}]}]
     on_line = Fraction(x) == Fraction(0.3)
     assert exact_contains(x, 0.3, ring) == (Fraction(x) >= Fraction(0.3) or on_line)
+
+
+def test_points_within_rounding_of_slanted_edges(spark):
+    # Made-up zones with slanted shared edges; points interpolated along the
+    # edges land within rounding distance of them, where only exact
+    # arithmetic decides the side.
+    rnd = random.Random(11)
+    zones = {
+        "L": [[[(-120.3, 33.1), (-119.7, 33.45), (-119.9, 34.05), (-120.6, 33.8), (-120.3, 33.1)]]],
+        "R": [[[(-119.7, 33.45), (-119.1, 33.2), (-119.2, 34.2), (-119.9, 34.05), (-119.7, 33.45)]]],
+    }
+    edges = [((-119.7, 33.45), (-119.9, 34.05)), ((-120.3, 33.1), (-119.7, 33.45)), ((-119.1, 33.2), (-119.2, 34.2))]
+    points = []
+    for i in range(600):
+        (x1, y1), (x2, y2) = edges[i % len(edges)]
+        t = rnd.random()
+        points.append((f"n{i}", x1 + t * (x2 - x1), y1 + t * (y2 - y1)))
+    pdf = spark.createDataFrame(points, "obs_id string, x double, y double")
+    zdf = spark.createDataFrame(
+        [(z, [[[{"x": float(x), "y": float(y)} for x, y in r] for r in p] for p in parts]) for z, parts in zones.items()],
+        "zone_id string, geometry array<array<array<struct<x:double,y:double>>>>",
+    )
+    assert _pairs(tag_points(pdf, zdf)) == _brute(points, zones)
