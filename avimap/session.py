@@ -51,10 +51,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     return str(value).rstrip("/")
 
 
+WORKSPACE_CONF = "avimap.workspace"
+
+
 def work_path(spark: SparkSession, name: str, unique: bool = False) -> str:
-    """A path under the shared checkpoint folder for ``name``."""
+    """A path under the shared checkpoint folder for ``name``.
+
+    Paths live in a workspace folder, ``avimap`` unless the session sets
+    ``avimap.workspace``; runs that must not share stored tables (such as a
+    timing run) use a workspace of their own.
+    """
     leaf = f"{name}-{uuid.uuid4().hex[:12]}" if unique else name
-    return os.path.join(checkpoint_root(spark), "avimap", leaf)
+    try:
+        space = spark.conf.get(WORKSPACE_CONF, "avimap") or "avimap"
+    except Exception:
+        space = "avimap"
+    return os.path.join(checkpoint_root(spark), space, leaf)
 
 
 def code_digest(*modules) -> str:
