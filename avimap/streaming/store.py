@@ -19,6 +19,7 @@ executors share (for instance under ``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,8 +117,10 @@ class KeyedStore:
             old = self.spark.read.schema(m["schema"]).parquet(*old_paths)
         merged = self.bucket_of(merge(old, incoming.drop(BUCKET)).drop(BUCKET))
         version = m["version"] + 1
-        folder = f"{self.root}/v{version:012d}"
-        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(folder)
+        # A new folder per attempt: a retry after a stop never touches files
+        # that an earlier attempt left behind.
+        folder = f"{self.root}/v{version:012d}-{uuid.uuid4().hex[:12]}"
+        merged.write.partitionBy(BUCKET).parquet(folder)
         fs, fp = self._fs_path(folder)
         present = {
             int(st.getPath().getName().split("=", 1)[1])
