@@ -92,32 +92,37 @@ class GridPlan:
 def plan_grid(rings: DataFrame, edge_budget: int = DEFAULT_EDGE_BUDGET) -> GridPlan:
     """Pick the finest power-of-two cell size whose index fits ``edge_budget``.
 
-    One aggregation over the zone rings (a fixed-size table) counts, for every
-    candidate size, the index cells and the edge copies exactly.  Finer cells
-    mean fewer edges to test per point but a larger index.
+    Two small aggregations over the zone table (fixed size) count, for every
+    candidate size, the index cells and the edge copies exactly; they run as
+    plain column arithmetic over exploded edges.  Finer cells mean fewer
+    edges to test per point but a larger index.
     """
-    aggs = []
+    edges = rings.select(
+        "xmin", F.explode(F.flatten(F.transform("rings", lambda r: r["edges"]))).alias("e")
+    ).select("xmin", "e.x1", "e.y1", "e.x2", "e.y2")
+    copy_aggs, cell_aggs = [], []
     for k in _CELL_EXPONENTS:
-        scale = f"{float(2**k)!r}D"
-        copies = (
-            f"aggregate(flatten(transform(rings, r -> r.edges)), CAST(0 AS BIGINT), (acc, e) -> acc + "
-            f"(floor(greatest(e.y1, e.y2) * {scale}) - floor(least(e.y1, e.y2) * {scale}) + 1) * "
-            f"(floor(greatest(e.x1, e.x2) * {scale}) - floor(xmin * {scale}) + 1))"
+        scale = float(2**k)
+        rows_spanned = (
+            F.floor(F.greatest("y1", "y2") * scale) - F.floor(F.least("y1", "y2") * scale) + 1
         )
-        cells = (
-            f"(floor(xmax * {scale}) - floor(xmin * {scale}) + 1) * "
-            f"(floor(ymax * {scale}) - floor(ymin * {scale}) + 1)"
+        cells_left = F.floor(F.greatest("x1", "x2") * scale) - F.floor(F.col("xmin") * scale) + 1
+        copy_aggs.append(F.sum(rows_spanned * cells_left).alias(f"copies_{k}"))
+        cell_aggs.append(
+            F.sum(
+                (F.floor(F.col("xmax") * scale) - F.floor(F.col("xmin") * scale) + 1)
+                * (F.floor(F.col("ymax") * scale) - F.floor(F.col("ymin") * scale) + 1)
+            ).alias(f"cells_{k}")
         )
-        aggs.append(F.sum(F.expr(copies)).alias(f"copies_{k}"))
-        aggs.append(F.sum(F.expr(cells)).alias(f"cells_{k}"))
-    row = rings.agg(*aggs).first()
-    if row is None or row[0] is None:
+    copies = edges.agg(*copy_aggs).first()
+    cells = rings.agg(*cell_aggs).first()
+    if copies is None or copies[0] is None:
         return GridPlan(cell_size=1.0, edge_copies=0, cells=0)
     chosen = None
     for k in _CELL_EXPONENTS:
-        copies, cells = int(row[f"copies_{k}"]), int(row[f"cells_{k}"])
-        if chosen is None or (copies <= edge_budget and cells <= edge_budget):
-            chosen = GridPlan(cell_size=2.0**-k, edge_copies=copies, cells=cells)
+        n_copies, n_cells = int(copies[f"copies_{k}"]), int(cells[f"cells_{k}"])
+        if chosen is None or (n_copies <= edge_budget and n_cells <= edge_budget):
+            chosen = GridPlan(cell_size=2.0**-k, edge_copies=n_copies, cells=n_cells)
     return chosen
 
 

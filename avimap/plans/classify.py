@@ -16,6 +16,7 @@ feature table and refits the winner on all training rows.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -40,6 +41,7 @@ REG_PARAMS = (0.01, 0.001)
 MAX_ITERS = (10, 20)
 DEFAULT_SEED = 42
 TEST_SHARE = 0.2
+ROWS_PER_FIT_PARTITION = 100_000
 
 
 def training_rows(tagged: DataFrame) -> DataFrame:
@@ -216,6 +218,15 @@ def tune_category_model(
     """
     stages = feature_stages()
     labels = _label_model(train)
+    # Each optimiser iteration is a distributed aggregation; below about
+    # ROWS_PER_FIT_PARTITION rows per partition, task overhead dominates, so
+    # small training sets are packed into fewer partitions (large ones keep
+    # theirs).
+    n_rows = train.count()
+    parts = train.rdd.getNumPartitions()
+    wanted = max(1, math.ceil(n_rows / ROWS_PER_FIT_PARTITION))
+    if wanted < parts:
+        train = train.coalesce(wanted)
     base = PipelineModel(stages=stages + list(labels.stages)).transform(train)
     feats = base.select(
         "obs_id", "features", "label", hash_split(F.col("obs_id"), seed, salt=1).alias("_val")
