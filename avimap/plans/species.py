@@ -227,3 +227,20 @@ def species_totals_by_family(tagged: DataFrame, taxonomy: DataFrame) -> DataFram
         F.sum(_n()).cast("bigint").alias("total_observations"),
         F.countDistinct("_tax_name").alias("n_taxa"),
     )
+
+
+def species_totals_report(
+    tagged: DataFrame,
+    output_path: str,
+    start: str | _dt.date = DEFAULT_START,
+    end: str | _dt.date = DEFAULT_END,
+) -> DataFrame:
+    """Job: validate the bounds, total the period and write the one-file CSV report.
+
+    Bad bounds raise before any Spark work.  Returns the written report.
+    """
+    result = species_totals_in_period(tagged, start, end)
+    write_species_totals_report(result, output_path)
+    return tagged.sparkSession.read.option("header", True).schema(
+        "common_name string, num_observations bigint"
+    ).csv(output_path)
