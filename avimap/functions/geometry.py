@@ -66,6 +66,9 @@ def exact_ring_state(px: float, py: float, edges) -> tuple[bool, bool]:
 def exact_contains(px: float, py: float, rings) -> bool:
     """Closed-shell, open-hole containment of a point, decided exactly.
 
+    A plain-Python statement of the rule in rational arithmetic, used to
+    verify the distributed join on small inputs.
+
     ``rings`` holds the rings of one zone near the point, each a mapping with
     ``part``, ``shell`` and ``edges``.  A point is inside when it is inside or
     on the shell of some part and not strictly inside one of that part's holes.

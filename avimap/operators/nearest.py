@@ -1,10 +1,10 @@
 """Nearest zone of points that lie in no zone, by a multi-level grid search.
 
-Zone edges are indexed in square cells at a few power-of-two sizes.  A point
-is looked up in the 3 x 3 block of cells around it at the finest level: every
+Zone edges are indexed in square cells at power-of-two sizes.  A point is
+looked up in the 3 x 3 block of cells around it at its current level: every
 edge closer than one cell size lies in that block, so when the best distance
-found is at most the cell size it is exact.  Points not settled go to the
-next, twice coarser level.  Each level is an equi-join on the cell key, so no
+found is at most the cell size it is exact.  Points not settled move to the
+next, twice coarser level.  Each round is an equi-join on (level, cell), so no
 point is ever compared with every zone.
 """
 

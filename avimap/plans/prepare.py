@@ -113,8 +113,8 @@ def tagged_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tagged table (plus lineage columns) of a folder's sightings and zones.
 
     It is written once per input under the shared checkpoint folder and read
-    back by later reports, the way the reference pipeline prepares once and
-    analyses many times.  Without a shared folder it is computed in place.
+    back by later reports: the pipeline prepares once and analyses many
+    times.  Without a shared folder it is computed in place.
     """
     s_path = tables.table_path(tables_dir, "sightings")
     z_path = tables.table_path(tables_dir, "zones")
