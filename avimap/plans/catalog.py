@@ -404,3 +404,15 @@ def layer_export(
     return export_share_layer(
         prepared(spark, tables_dir), tables.zones(spark, tables_dir), folder, species_name
     )
+
+
+def zone_species_frequency_layer(
+    spark: SparkSession, tables_dir: str, species_name: str = zone_share.DEFAULT_SPECIES
+) -> DataFrame:
+    """Share of complete checklists reporting one species per zone, with geometry."""
+    return ck.zone_species_frequency_layer(
+        _sightings(spark, tables_dir),
+        tables.checklists(spark, tables_dir),
+        tables.zones(spark, tables_dir),
+        species_name,
+    )

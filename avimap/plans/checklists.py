@@ -199,3 +199,35 @@ def observer_life_lists(latest: DataFrame, tagged: DataFrame) -> DataFrame:
             F.array_sort(F.coalesce("_zones", F.array().cast("array<string>"))).alias("first_zones"),
         )
     )
+
+
+def zone_species_frequency_layer(
+    sightings: DataFrame, checklists: DataFrame, zones: DataFrame, species: str
+) -> DataFrame:
+    """zone_id, geometry, n_checklists, n_reporting, frequency for one species.
+
+    The atlas-style alternative to the count share: per zone, the share of
+    complete checklists whose sightings report the exact name.  Zones with
+    complete checklists but no report get 0.0; the zone table (fixed size)
+    supplies the geometry.
+    """
+    complete = checklists.where(F.col("all_species_reported") == F.lit(True))
+    in_zone = checklist_zone_tagging(complete, zones).select("checklist_id", "zone_id")
+    reporting = (
+        sightings.where(F.col("common_name") == F.lit(species)).select("checklist_id").distinct()
+    )
+    per_zone = (
+        in_zone.join(reporting.withColumn("_hit", F.lit(1)), "checklist_id", "left")
+        .groupBy("zone_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_checklists"),
+            F.count("_hit").alias("n_reporting"),
+        )
+    )
+    return zones.select("zone_id", "geometry").join(per_zone, "zone_id").select(
+        "zone_id",
+        "geometry",
+        "n_checklists",
+        "n_reporting",
+        (F.col("n_reporting") / F.col("n_checklists")).alias("frequency"),
+    )

@@ -455,6 +455,21 @@ SELECT cz.zone_id, COUNT(*) AS n_checklists, SUM(cz.duration_minutes) / 60.0 AS
 FROM cz LEFT JOIN b ON cz.checklist_id = b.checklist_id GROUP BY cz.zone_id"""
 )
 
+ZONE_SPECIES_FREQUENCY_LAYER = (
+    "WITH "
+    + CHECKLIST_POINTS
+    + ","
+    + containment_ctes("cp", "ck")
+    + f""",
+cz AS (SELECT cp.checklist_id, h.zone_id FROM cp JOIN ck_hits h ON cp.rid = h.rid WHERE cp.all_species_reported),
+hit AS (SELECT DISTINCT checklist_id FROM sightings WHERE common_name = {SPECIES}),
+z AS (SELECT cz.zone_id, COUNT(*) AS n_checklists, COUNT(hit.checklist_id) AS n_reporting
+      FROM cz LEFT JOIN hit ON cz.checklist_id = hit.checklist_id GROUP BY cz.zone_id)
+SELECT z.zone_id, zones.geometry, z.n_checklists, z.n_reporting,
+       CAST(z.n_reporting AS DOUBLE) / z.n_checklists AS frequency
+FROM z JOIN zones ON z.zone_id = zones.zone_id"""
+)
+
 OBSERVER_ACTIVITY_SUMMARY = """
 WITH base AS (SELECT observer_id, COUNT(*) AS n_checklists, COUNT(*) FILTER (WHERE all_species_reported) AS n_complete,
                      min(observation_date) AS first_date, max(observation_date) AS last_date,
@@ -558,6 +573,7 @@ def oracle_queries() -> dict[str, str]:
         "checklist_zone_tagging": CHECKLIST_ZONE_TAGGING,
         "checklist_reporting_rate": CHECKLIST_REPORTING_RATE,
         "effort_normalised_rates": EFFORT_NORMALISED_RATES,
+        "zone_species_frequency_layer": ZONE_SPECIES_FREQUENCY_LAYER,
         "observer_activity_summary": OBSERVER_ACTIVITY_SUMMARY,
         "species_cooccurrence_pairs": SPECIES_COOCCURRENCE_PAIRS,
         "hotspot_localities": HOTSPOT_LOCALITIES,
