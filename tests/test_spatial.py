@@ -88,7 +88,7 @@ def test_plan_has_no_nested_loop(spark):
     pts = sightings_df(spark).select("obs_id", "x", "y")
     plan = tag_points(pts, zones_df(spark))._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
-    assert "BatchEvalPython" not in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
 def test_zone_rings_drop_null_geometry(spark):
