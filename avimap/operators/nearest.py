@@ -59,6 +59,7 @@ def nearest_zone(
     *,
     base_cell: float = 1.0 / 16,
     max_rounds: int = 64,
+    max_broadcast_probes: int = 2_000_000,
 ) -> DataFrame:
     """x, y, zone_id, distance: the zone whose boundary is closest to each point.
 
@@ -94,7 +95,9 @@ def nearest_zone(
     pending = points.select("x", "y", F.coalesce(start, F.lit(0)).alias("_level")).persist(keep).checkpoint()
     settled = []
     for _ in range(max_rounds):
-        levels = sorted(r[0] for r in pending.select("_level").distinct().collect())
+        level_counts = pending.groupBy("_level").count().collect()
+        levels = sorted(r[0] for r in level_counts)
+        n_pending = sum(r[1] for r in level_counts)
         cells = _edge_cells(edges, levels, base_cell)
         size = F.lit(base_cell) * F.pow(F.lit(2.0), F.col("_level"))
         probes = pending.select(
@@ -109,6 +112,10 @@ def nearest_zone(
                 )
             ).alias("c"),
         ).select("x", "y", "_level", F.col("c.cx").alias("_cx"), F.col("c.cy").alias("_cy"))
+        # Few pending points: broadcast their probes (counted above, nine per
+        # point) and stream the edge cells past them without a shuffle.
+        if 9 * n_pending <= max_broadcast_probes:
+            probes = F.broadcast(probes)
         best = (
             probes.join(cells, ["_level", "_cx", "_cy"])
             .select("x", "y", "_level", "zone_id", F.expr(_SEG_DIST.replace("px", "x").replace("py", "y")).alias("d"))
