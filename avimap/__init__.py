@@ -24,7 +24,7 @@ def _pickle_by_value() -> None:
     """
     try:
         from pyspark import cloudpickle
-    except ImportError:  # pragma: no cover - pyspark is a hard dependency
+    except ImportError:
         return
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
