@@ -416,3 +416,8 @@ def zone_species_frequency_layer(
         tables.zones(spark, tables_dir),
         species_name,
     )
+
+
+def species_frequency_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each species' yearly share of complete checklists reporting it."""
+    return ck.species_frequency_trend(_sightings(spark, tables_dir), tables.checklists(spark, tables_dir))

@@ -231,3 +231,30 @@ def zone_species_frequency_layer(
         "n_reporting",
         (F.col("n_reporting") / F.col("n_checklists")).alias("frequency"),
     )
+
+
+def species_frequency_trend(sightings: DataFrame, checklists: DataFrame) -> DataFrame:
+    """common_name, year, n_checklists, n_reporting, frequency, region-wide.
+
+    Per calendar year of the checklist date: complete checklists, those
+    reporting the exact name, and their share, the usual trend measure that
+    corrects for changing effort.  Names are reduced to distinct (checklist,
+    name) pairs before the join, so a busy checklist counts once per name.
+    """
+    complete = checklists.where(F.col("all_species_reported") == F.lit(True)).select(
+        "checklist_id", F.year("observation_date").cast("int").alias("year")
+    )
+    per_year = complete.groupBy("year").agg(F.count(F.lit(1)).alias("n_checklists"))
+    reporting = (
+        _checklist_names(sightings)
+        .join(complete, "checklist_id")
+        .groupBy("common_name", "year")
+        .agg(F.count(F.lit(1)).alias("n_reporting"))
+    )
+    return reporting.join(per_year, "year").select(
+        "common_name",
+        "year",
+        "n_checklists",
+        "n_reporting",
+        (F.col("n_reporting") / F.col("n_checklists")).alias("frequency"),
+    )

@@ -470,6 +470,17 @@ SELECT z.zone_id, zones.geometry, z.n_checklists, z.n_reporting,
 FROM z JOIN zones ON z.zone_id = zones.zone_id"""
 )
 
+SPECIES_FREQUENCY_TREND = """
+WITH c AS (SELECT checklist_id, CAST(year(observation_date) AS INTEGER) AS year FROM checklists
+           WHERE all_species_reported),
+y AS (SELECT year, COUNT(*) AS n_checklists FROM c GROUP BY year),
+cn AS (SELECT DISTINCT checklist_id, common_name FROM sightings WHERE common_name IS NOT NULL),
+r AS (SELECT cn.common_name, c.year, COUNT(*) AS n_reporting FROM cn JOIN c ON cn.checklist_id = c.checklist_id
+      GROUP BY 1, 2)
+SELECT r.common_name, r.year, y.n_checklists, r.n_reporting,
+       CAST(r.n_reporting AS DOUBLE) / y.n_checklists AS frequency
+FROM r JOIN y ON r.year = y.year"""
+
 OBSERVER_ACTIVITY_SUMMARY = """
 WITH base AS (SELECT observer_id, COUNT(*) AS n_checklists, COUNT(*) FILTER (WHERE all_species_reported) AS n_complete,
                      min(observation_date) AS first_date, max(observation_date) AS last_date,
@@ -574,6 +585,7 @@ def oracle_queries() -> dict[str, str]:
         "checklist_reporting_rate": CHECKLIST_REPORTING_RATE,
         "effort_normalised_rates": EFFORT_NORMALISED_RATES,
         "zone_species_frequency_layer": ZONE_SPECIES_FREQUENCY_LAYER,
+        "species_frequency_trend": SPECIES_FREQUENCY_TREND,
         "observer_activity_summary": OBSERVER_ACTIVITY_SUMMARY,
         "species_cooccurrence_pairs": SPECIES_COOCCURRENCE_PAIRS,
         "hotspot_localities": HOTSPOT_LOCALITIES,
