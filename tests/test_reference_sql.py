@@ -15,6 +15,7 @@ TAGGED_FREE = {
     "quarantine_bad_checklists", "orphan_sightings", "observer_activity_summary",
     "species_cooccurrence_pairs", "hotspot_localities", "shared_checklist_dedup",
     "name_variant_groups", "zone_geometry_profile", "taxonomy_name_mismatches",
+    "species_frequency_trend",
 }
 
 
