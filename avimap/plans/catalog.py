@@ -184,8 +184,22 @@ def range_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def space_time_range_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rows of the default range (the report job also writes them as CSV)."""
-    return range_report.range_rows(prepared(spark, tables_dir))
+    """Run the range report job (profile, counts, one-file CSV) and return its rows.
+
+    The CSV goes to a new folder under the shared checkpoint folder when the
+    session names one.
+    """
+    tagged = prepared(spark, tables_dir)
+    query = range_report.RangeQuery.parse()
+    try:
+        from avimap.session import work_path
+
+        out = work_path(spark, "range-report", unique=True)
+    except RuntimeError:
+        out = None
+    if out is not None:
+        range_report.space_time_range_report(tagged, out, query)
+    return range_report.range_rows(tagged, query)
 
 
 def range_zone_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
