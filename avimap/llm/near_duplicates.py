@@ -10,7 +10,9 @@ each pair of shingles of one class is a signature.  A class of c shingles then
 survives c - 1 differences, so a prefix is extended until its rare shingles and
 classes together survive more differences than linked documents can have.
 
-Documents with equal sets count as one throughout.  All other candidates are
+Documents with equal sets count as one throughout.  Other candidates are first
+compared by bitmaps of their shingles: two sets differ in at least as many
+shingles as their bitmaps do in bits.  Pairs that this does not rule out are
 verified on their whole texts.
 """
 
@@ -34,8 +36,13 @@ COUNTERS = 1 << 22
 COUNTER_BLOCK = 1 << 16
 # A signature shared by more sets is linked through one of them first.
 DIRECT_GROUP = 16
+# Counts up to so many above chance are still rare.
+RARE_SETS = 3
+ID_BITS = 1 << 24
 SIGNATURES_PER_TASK = 2_000_000
 SETS_PER_CHECK = 64
+BITMAP_BITS = 1024
+GROUP_BLOCK = 256
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -45,6 +52,24 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mix(total).view(np.int64)[0])
 
 
+def bitmap(shingles: np.ndarray) -> bytes:
+    """One bit for each shingle, by its hash; some may share one."""
+    bits = np.zeros(BITMAP_BITS, bool)
+    bits[(shingles >> np.uint64(40)).astype(np.int64) % BITMAP_BITS] = True
+    return np.packbits(bits).tobytes()
+
+
+def may_link(bits_a: np.ndarray, n_a: np.ndarray, bits_b: np.ndarray, n_b: np.ndarray) -> np.ndarray:
+    """False only where two sets differ in too many shingles to link."""
+    differing = np.bitwise_count(bits_a ^ bits_b).sum(axis=-1, dtype=np.int64)
+    return (100 + SIMILARITY_PERCENT) * differing <= (100 - SIMILARITY_PERCENT) * (n_a + n_b)
+
+
+def _bitmaps(column: pa.Array) -> np.ndarray:
+    joined = b"".join(column.to_pylist())
+    return np.frombuffer(joined, np.uint64).reshape(-1, BITMAP_BITS // 64)
+
+
 def _sets(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
     """The documents of a batch that have words, in slices of moderate size."""
     for start in range(0, len(batch), 512):
@@ -54,17 +79,21 @@ def _sets(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def identify(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, set_id) of every row; set_id is null for texts without words."""
+    """(doc_id, n_shingles, set_id, bits) of every row; no words give a null set_id."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(s), set_id(s) if len(s) else None) for _, s in _sets(batch)]
-            sizes, ids = zip(*found, strict=True) if found else ((), ())
+            sizes, ids, bits = [], [], []
+            for _, shingles in _sets(batch):
+                sizes.append(len(shingles))
+                ids.append(set_id(shingles) if len(shingles) else None)
+                bits.append(bitmap(shingles))
             columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64())]
-            yield pa.record_batch(columns, ["doc_id", "n_shingles", "set_id"])
+            columns.append(pa.array(bits, pa.binary()))
+            yield pa.record_batch(columns, ["doc_id", "n_shingles", "set_id", "bits"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(run, "doc_id long, n_shingles long, set_id long")
+    return rows.mapInArrow(run, "doc_id long, n_shingles long, set_id long, bits binary")
 
 
 def frequency_levels(docs: DataFrame) -> np.ndarray:
@@ -104,7 +133,7 @@ def frequency_levels(docs: DataFrame) -> np.ndarray:
     for row in parts.mapInArrow(add, schema).toLocalIterator():
         totals[row.block] = np.frombuffer(row.counts, np.uint64)
     mean = totals.mean()
-    return np.packbits(totals.ravel() > mean + 6 * np.sqrt(mean) + DIRECT_GROUP)
+    return np.packbits(totals.ravel() > mean + 2.5 * np.sqrt(mean) + RARE_SETS)
 
 
 def signatures(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
@@ -148,7 +177,7 @@ def candidates(docs: DataFrame, n_signatures: int) -> DataFrame:
 
     Rows are (a, b, group).  Where ``group`` is null, a and b are a pair of
     set ids.  Signatures of more than DIRECT_GROUP sets give pairs of each set
-    with one of them, and a row (a = size, b = set id) per member as well.
+    with one of them (a), and a row (null, set id, group) per member as well.
     """
     spark = docs.sparkSession
     tasks = task_count(spark, n_signatures, SIGNATURES_PER_TASK)
@@ -211,8 +240,13 @@ def candidates(docs: DataFrame, n_signatures: int) -> DataFrame:
         length = np.diff(np.append(first, len(keys)))
         group = np.repeat(np.arange(len(first)), length)
         large = length[group] > DIRECT_GROUP
-        hub = first[group]
-        pairs = [(hub[large], np.flatnonzero(large))]
+        # The set in most large groups is likely the one that the others derive from.
+        _, which, often = np.unique(ids[large], return_inverse=True, return_counts=True)
+        members = np.flatnonzero(large)
+        members = members[np.lexsort((ids[large], -often[which], group[large]))]
+        hub = np.zeros(len(first), np.int64)
+        hub[group[members[::-1]]] = members[::-1]
+        pairs = [(hub[group[members]], members)]
         small = np.flatnonzero(~large)
         for step in range(1, DIRECT_GROUP):
             left, right = small[:-step], small[step:]
@@ -231,7 +265,7 @@ def candidates(docs: DataFrame, n_signatures: int) -> DataFrame:
             if key not in seen:
                 seen.add(key)
                 yield pa.record_batch(
-                    [pa.array(sizes[own], pa.int64()), pa.array(ids[own]), pa.array(np.full(length[g], key))],
+                    [pa.nulls(length[g], pa.int64()), pa.array(ids[own]), pa.array(np.full(length[g], key))],
                     ["a", "b", "group"],
                 )
 
@@ -239,19 +273,94 @@ def candidates(docs: DataFrame, n_signatures: int) -> DataFrame:
     return packed.repartition(tasks, "part").mapInArrow(match, "a long, b long, group long")
 
 
+def plausible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) that the bitmaps of their sets do not rule out."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n_a, n_b = (batch.column(k).to_numpy() for k in ("n_a", "n_b"))
+            keep = may_link(_bitmaps(batch.column("bits_a")), n_a, _bitmaps(batch.column("bits_b")), n_b)
+            yield batch.filter(pa.array(keep)).select(["a", "b"])
+
+    for end in ("a", "b"):
+        own = sets.select(
+            F.col("set_id").alias(end), F.col("n").alias(f"n_{end}"), F.col("bits").alias(f"bits_{end}")
+        )
+        pairs = pairs.join(own, end)
+    return pairs.mapInArrow(compare, "a long, b long")
+
+
+def pairs_within(members: DataFrame) -> DataFrame:
+    """Plausible pairs of sets in one group but not yet in one component.
+
+    ``members`` has (group, node, component, n, bits).  A group is dealt into
+    blocks of about GROUP_BLOCK sets, and each two blocks meet in a task of
+    their own, so no task holds a whole large group.
+    """
+    blocks = members.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / GROUP_BLOCK).alias("blocks"))
+    spread = members.join(blocks, "group").withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
+    spread = spread.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    spread = spread.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+
+    def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        batch = table.combine_chunks()
+        own, node, component, n = (batch.column(k).to_numpy() for k in ("own", "node", "component", "n"))
+        bits = _bitmaps(batch.column("bits"))
+        later = own == key[2].as_py()
+        found: list[tuple[int, int]] = []
+        for i in np.flatnonzero(own == key[1].as_py()):
+            other = np.flatnonzero(later & (component != component[i]) & (node != node[i]))
+            other = other[may_link(bits[i], n[i], bits[other], n[other])]
+            found += [(min(node[i], x), max(node[i], x)) for x in node[other]]
+        a, b = zip(*set(found), strict=True) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    columns = ["group", "low", "high", "own", "node", "component", "n", "bits"]
+    return spread.select(*columns).groupBy("group", "low", "high").applyInArrow(compare, "a long, b long").distinct()
+
+
+def having_ids(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(_id, text) of the rows whose doc_id may be one of ``wanted``.
+
+    The wanted ids set bits in a bitmap of fixed size, so most other texts are
+    left out before a join has to move them; a join must still follow.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS))
+    # Spark numbers positions and parts from 1.
+    place = wanted.select((slot + 1).alias("slot"))
+    bits = place.groupBy(F.bitmap_bucket_number("slot").alias("part"))
+    rows = bits.agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect()
+    flat = np.zeros(ID_BITS // 8, np.uint8)
+    for r in rows:
+        start = (r.part - 1) * len(r.bits)
+        flat[start : start + len(r.bits)] = np.frombuffer(r.bits, np.uint8)
+    known = docs.sparkSession.sparkContext.broadcast(flat)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column("slot").to_numpy()
+            hit = known.value[at >> 3] >> (at & 7).astype(np.uint8) & 1
+            yield batch.filter(pa.array(hit == 1)).select(["_id", "text"])
+
+    texts = docs.where("text <> ''").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = texts.select(F.col("doc_id").alias("_id"), "text", slot.alias("slot"))
+    return texts.mapInArrow(keep, "_id long, text string")
+
+
 def verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of the distinct ``pairs`` (a, b) of sets that link, by their whole texts.
 
     Each check gets the text of one set and those of up to about SETS_PER_CHECK
     others to compare with it.
     """
+    pairs = stored(pairs, "plausible-pairs")
     many = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / SETS_PER_CHECK).alias("checks"))
     pairs = pairs.join(many, "a").withColumn("check", F.pmod(F.xxhash64("b"), "checks")).drop("checks")
     ends = pairs.select("a", "check", F.col("b").alias("set_id")).union(
         pairs.select("a", "check", F.col("a").alias("set_id")).distinct()
     )
-    wanted = ends.join(sets, "set_id").select("a", "check", "set_id", "doc_id")
-    texts = docs.select(F.col("doc_id").cast("long").alias("_id"), "text").where("text <> ''")
+    wanted = stored(ends.join(sets, "set_id").select("a", "check", "set_id", "doc_id"), "sets-to-check")
+    texts = having_ids(docs, wanted)
     wanted = wanted.join(texts, F.col("doc_id").eqNullSafe(F.col("_id"))).select("a", "check", "set_id", "text")
 
     def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
@@ -281,30 +390,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     null ids count as larger than all others.  Further columns are ignored.
     """
     rows = stored(identify(docs), "shingle-sets")
+    sets = rows.where("set_id IS NOT NULL").groupBy("set_id")
     sets = stored(
-        rows.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "distinct-sets"
+        sets.agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"), F.max("bits").alias("bits")),
+        "distinct-sets",
     )
+    rows = rows.drop("bits")
     n = rows.agg(F.sum("n_shingles")).first()[0] or 0
     found = stored(candidates(docs, n * (101 - SIMILARITY_PERCENT) // 100), "candidates")
     pairs = found.where("group IS NULL").select("a", "b").distinct()
-    links = stored(verified(docs, sets, pairs), "verified-links")
+    links = stored(verified(docs, sets, plausible(pairs, sets)), "verified-links")
     labels = connected_components(links)
 
     # What is left of the large groups: members that are not connected yet.
-    members = found.where("group IS NOT NULL").select("group", F.col("a").alias("n"), F.col("b").alias("node"))
+    members = found.where("group IS NOT NULL").select("group", F.col("b").alias("node"))
     members = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     apart = members.groupBy("group").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-    members = stored(members.join(apart.where("x <> y").select("group"), "group"), "open-groups")
-    others = members.select("group", *(F.col(c).alias(f"{c}_2") for c in ("n", "node", "component")))
-    size = f"100 * least(n, n_2) >= {SIMILARITY_PERCENT} * greatest(n, n_2)"
-    rest = (
-        members.join(others, "group")
-        .where(f"component <> component_2 AND node < node_2 AND {size}")
-        .select(F.col("node").alias("a"), F.col("node_2").alias("b"))
-        .distinct()
-        .join(pairs, ["a", "b"], "left_anti")
-    )
-    more = stored(verified(docs, sets, rest), "verified-links")
+    members = members.join(apart.where("x <> y").select("group"), "group")
+    members = stored(members.join(sets.withColumnRenamed("set_id", "node"), "node"), "open-groups")
+    more = stored(verified(docs, sets, pairs_within(members)), "verified-links")
     if not more.isEmpty():
         labels = connected_components(links.union(more))
 
