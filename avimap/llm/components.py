@@ -31,6 +31,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         "links",
     )
     mark = None
+    if edges.isEmpty():
+        return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     while True:
         both = edges.select(F.col("a").alias("node"), F.col("b").alias("near")).union(
             edges.select(F.col("b").alias("node"), F.col("a").alias("near"))

@@ -79,7 +79,7 @@ def _sets(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def identify(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, set_id, bits) of every row; no words give a null set_id."""
+    """(doc_id, text_hash, n_shingles, set_id, bits) of every row; no words give a null set_id."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,12 +88,12 @@ def identify(docs: DataFrame) -> DataFrame:
                 sizes.append(len(shingles))
                 ids.append(set_id(shingles) if len(shingles) else None)
                 bits.append(bitmap(shingles))
-            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64())]
-            columns.append(pa.array(bits, pa.binary()))
-            yield pa.record_batch(columns, ["doc_id", "n_shingles", "set_id", "bits"])
+            columns = [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64())]
+            columns += [pa.array(ids, pa.int64()), pa.array(bits, pa.binary())]
+            yield pa.record_batch(columns, ["doc_id", "text_hash", "n_shingles", "set_id", "bits"])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(run, "doc_id long, n_shingles long, set_id long, bits binary")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
+    return rows.mapInArrow(run, "doc_id long, text_hash long, n_shingles long, set_id long, bits binary")
 
 
 def frequency_levels(docs: DataFrame) -> np.ndarray:
@@ -383,11 +383,12 @@ def verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Group documents by near-duplicate links: (doc_id, n_shingles, component_id).
+    """Group documents by near-duplicate links: (doc_id, n_shingles, component_id, text_hash).
 
     component_id is the smallest doc_id reachable by links.  Texts that are
     null or have no words link with nothing.  Repeated ids keep a row each;
-    null ids count as larger than all others.  Further columns are ignored.
+    null ids count as larger than all others.  text_hash is Spark's xxhash64 of
+    the text, to tell rows with the same id apart.  Further columns are ignored.
     """
     rows = stored(identify(docs), "shingle-sets")
     sets = rows.where("set_id IS NOT NULL").groupBy("set_id")
@@ -417,7 +418,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     lowest = sets.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = stored(sets.join(lowest, "component").select("set_id", "component_id"), "named-sets")
     return rows.join(named, "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_hash"
     )
 
 
