@@ -1,16 +1,22 @@
 """Nearest zone of points that lie in no zone, by a multi-level grid search.
 
-Zone edges are indexed in square cells at power-of-two sizes.  A point is
-looked up in the 3 x 3 block of cells around it at its current level: every
-edge closer than one cell size lies in that block, so when the best distance
-found is at most the cell size it is exact.  Points not settled move to the
-next, twice coarser level.  Each round is an equi-join on (level, cell), so no
-point is ever compared with every zone.
+The bounding boxes of the zones' parts are indexed in square cells at
+power-of-two sizes.  A point is looked up in the 3 x 3 block of cells around it
+at its current level: every part closer than one cell size touches that block,
+so when the best distance found is at most the cell size it is exact.  Points
+not settled move to the next, twice coarser level, until none is left.
+
+Of the parts found, only those whose box may be the closest are compared edge
+by edge: a part is at least as far as its box, and at most as far as the
+farthest corner of it.  So a point far outside the region meets many boxes, but
+few edges.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from avimap.functions.geometry import ring_edges_sql
@@ -35,22 +41,32 @@ def zone_edges(zones: DataFrame) -> DataFrame:
     ).select("zone_id", "e.x1", "e.y1", "e.x2", "e.y2")
 
 
-def _edge_cells(edges: DataFrame, levels: list[int], base: float) -> DataFrame:
-    """(level, _cx, _cy, zone_id, e): every edge in each cell it touches, per level."""
-    out = None
-    for level in levels:
-        inv = 1.0 / (base * 2**level)
-        cells = edges.select(
-            F.lit(level).alias("_level"),
-            "zone_id",
-            F.struct("x1", "y1", "x2", "y2").alias("e"),
-            F.explode(
-                F.sequence(F.floor(F.least("x1", "x2") * inv), F.floor(F.greatest("x1", "x2") * inv))
-            ).alias("_cx"),
-            F.sequence(F.floor(F.least("y1", "y2") * inv), F.floor(F.greatest("y1", "y2") * inv)).alias("_ys"),
-        ).select("_level", "zone_id", "e", "_cx", F.explode("_ys").alias("_cy"))
-        out = cells if out is None else out.unionByName(cells)
-    return out
+def _parts(zones: DataFrame) -> DataFrame:
+    """zone_id, part, its edges and its bounding box, for every part with edges."""
+    parts = zones.where(F.col("geometry").isNotNull()).select(
+        "zone_id", F.posexplode("geometry").alias("part", "rings")
+    )
+    edges = F.expr(f"flatten(transform(filter(rings, r -> size(r) > 0), r -> {ring_edges_sql('r')}))")
+    parts = parts.select("zone_id", "part", edges.alias("edges")).where(F.size("edges") > 0)
+    sides = {
+        "bx0": "array_min(transform(edges, e -> e.x1))",
+        "bx1": "array_max(transform(edges, e -> e.x1))",
+        "by0": "array_min(transform(edges, e -> e.y1))",
+        "by1": "array_max(transform(edges, e -> e.y1))",
+    }
+    return parts.select("*", *(F.expr(rule).alias(side) for side, rule in sides.items()))
+
+
+def _box_cells(parts: DataFrame, levels: list[int], base: float) -> DataFrame:
+    """(_level, _cx, _cy, zone_id, part, box): every part in each cell its box touches."""
+    size = F.lit(base) * F.pow(F.lit(2.0), F.col("_level"))
+
+    def span(low: str, high: str) -> Column:
+        return F.explode(F.sequence(F.floor(F.col(low) / size), F.floor(F.col(high) / size)))
+
+    box = ["zone_id", "part", "bx0", "bx1", "by0", "by1"]
+    every = parts.select(*box, F.explode(F.array(*map(F.lit, levels))).alias("_level"))
+    return every.select("*", span("bx0", "bx1").alias("_cx")).select("*", span("by0", "by1").alias("_cy"))
 
 
 def nearest_zone(
@@ -58,7 +74,6 @@ def nearest_zone(
     zones: DataFrame,
     *,
     base_cell: float = 1.0 / 16,
-    max_rounds: int = 64,
     max_broadcast_probes: int = 2_000_000,
 ) -> DataFrame:
     """x, y, zone_id, distance: the zone whose boundary is closest to each point.
@@ -69,72 +84,80 @@ def nearest_zone(
 
     Every point starts at the level whose cell size first reaches its
     distance to the bounding box of all zones (a lower bound of its answer),
-    so a point far outside the region needs no fine levels.  Each round
-    probes the pending points at their own levels; a point whose best
-    distance is within its cell size is settled exactly, the others move one
-    level up.  Rounds checkpoint to the shared folder to keep lineage short.
+    so a point far outside the region needs no fine levels.  Rounds checkpoint
+    to the shared folder to keep lineage short.
     """
     from pyspark import StorageLevel
 
     keep = StorageLevel.MEMORY_AND_DISK
-    edges = zone_edges(zones).persist(keep)
-    ext = edges.agg(
-        F.min(F.least("x1", "x2")).alias("x0"),
-        F.max(F.greatest("x1", "x2")).alias("x1"),
-        F.min(F.least("y1", "y2")).alias("y0"),
-        F.max(F.greatest("y1", "y2")).alias("y1"),
-    ).first()
-    if ext is None or ext["x0"] is None:
-        edges.unpersist()
+    parts = _parts(zones).persist(keep)
+    ext = parts.agg(F.min("bx0"), F.max("bx1"), F.min("by0"), F.max("by1")).first()
+    if ext is None or ext[0] is None:
+        parts.unpersist()
         return points.sparkSession.createDataFrame([], "x double, y double, zone_id string, distance double")
-    gap = F.sqrt(
-        F.pow(F.greatest(F.lit(ext["x0"]) - F.col("x"), F.lit(0.0), F.col("x") - F.lit(ext["x1"])), 2)
-        + F.pow(F.greatest(F.lit(ext["y0"]) - F.col("y"), F.lit(0.0), F.col("y") - F.lit(ext["y1"])), 2)
+    x0, x1, y0, y1 = ext
+    gap = F.hypot(
+        F.greatest(F.lit(x0) - F.col("x"), F.lit(0.0), F.col("x") - F.lit(x1)),
+        F.greatest(F.lit(y0) - F.col("y"), F.lit(0.0), F.col("y") - F.lit(y1)),
     )
     start = F.greatest(F.lit(0), F.ceil(F.log2(gap / F.lit(base_cell))).cast("int"))
-    pending = points.select("x", "y", F.coalesce(start, F.lit(0)).alias("_level")).persist(keep).checkpoint()
-    settled = []
-    for _ in range(max_rounds):
-        level_counts = pending.groupBy("_level").count().collect()
-        levels = sorted(r[0] for r in level_counts)
+    # A block of cells of this size around a point holds every zone.
+    reach = gap + F.lit(math.hypot(x1 - x0, y1 - y0))
+    pending = points.select("x", "y", reach.alias("_reach"), F.coalesce(start, F.lit(0)).alias("_level"))
+    pending = pending.checkpoint()
+    size = F.lit(base_cell) * F.pow(F.lit(2.0), F.col("_level"))
+    nearest_corner = F.hypot(
+        F.greatest(F.col("bx0") - F.col("x"), F.lit(0.0), F.col("x") - F.col("bx1")),
+        F.greatest(F.col("by0") - F.col("y"), F.lit(0.0), F.col("y") - F.col("by1")),
+    )
+    farthest_corner = F.hypot(
+        F.greatest(F.abs(F.col("x") - F.col("bx0")), F.abs(F.col("x") - F.col("bx1"))),
+        F.greatest(F.abs(F.col("y") - F.col("by0")), F.abs(F.col("y") - F.col("by1"))),
+    )
+    distance = F.expr(f"array_min(transform(edges, e -> {_SEG_DIST.replace('px', 'x').replace('py', 'y')}))")
+    settled = None
+    while level_counts := pending.groupBy("_level").count().collect():
         n_pending = sum(r[1] for r in level_counts)
-        cells = _edge_cells(edges, levels, base_cell)
-        size = F.lit(base_cell) * F.pow(F.lit(2.0), F.col("_level"))
-        probes = pending.select(
-            "x",
-            "y",
-            "_level",
-            F.explode(
-                F.expr(
-                    f"flatten(transform(sequence(-1, 1), dx -> transform(sequence(-1, 1), dy -> "
-                    f"named_struct('cx', floor(x / ({base_cell!r}D * pow(2D, _level))) + dx, "
-                    f"'cy', floor(y / ({base_cell!r}D * pow(2D, _level))) + dy))))"
-                )
-            ).alias("c"),
-        ).select("x", "y", "_level", F.col("c.cx").alias("_cx"), F.col("c.cy").alias("_cy"))
+        cells = _box_cells(parts, sorted(r[0] for r in level_counts), base_cell)
+        around = F.sequence(F.lit(-1), F.lit(1))
+        probes = (
+            pending.select("x", "y", "_level", F.explode(around).alias("dx"))
+            .select("*", F.explode(around).alias("dy"))
+            .select(
+                "x",
+                "y",
+                "_level",
+                (F.floor(F.col("x") / size) + F.col("dx")).alias("_cx"),
+                (F.floor(F.col("y") / size) + F.col("dy")).alias("_cy"),
+            )
+        )
         # Few pending points: broadcast their probes (counted above, nine per
-        # point) and stream the edge cells past them without a shuffle.
+        # point) and stream the boxes past them without a shuffle.
         if 9 * n_pending <= max_broadcast_probes:
             probes = F.broadcast(probes)
-        best = (
+        found = (
             probes.join(cells, ["_level", "_cx", "_cy"])
-            .select("x", "y", "_level", "zone_id", F.expr(_SEG_DIST.replace("px", "x").replace("py", "y")).alias("d"))
-            .groupBy("x", "y", "_level")
-            .agg(F.min(F.struct("d", "zone_id")).alias("b"))
-            .select("x", "y", "_level", F.col("b.zone_id").alias("zone_id"), F.col("b.d").alias("distance"))
+            .select("x", "y", farthest_corner.alias("most"), F.struct(nearest_corner.alias("least"), "zone_id", "part").alias("p"))
+            .groupBy("x", "y")
+            .agg(F.min("most").alias("most"), F.collect_set("p").alias("near"))
         )
-        judged = (
-            pending.join(best, ["x", "y", "_level"], "left")
-            .withColumn("_done", F.coalesce(F.col("distance") <= size, F.lit(False)))
-            .persist(keep)
-            .checkpoint()
+        # The margin covers rounding in the two bounds.
+        may_win = F.filter("near", lambda p: p["least"] <= F.col("most") * (1 + 1e-9))
+        best = (
+            found.select("x", "y", F.explode(may_win).alias("p"))
+            .select("x", "y", "p.zone_id", "p.part")
+            .join(parts.select("zone_id", "part", "edges"), ["zone_id", "part"])
+            .groupBy("x", "y")
+            .agg(F.min(F.struct(distance.alias("d"), "zone_id")).alias("b"))
+            .select("x", "y", F.col("b.zone_id").alias("zone_id"), F.col("b.d").alias("distance"))
         )
-        settled.append(judged.where("_done").select("x", "y", "zone_id", "distance"))
-        pending = judged.where(~F.col("_done")).select("x", "y", (F.col("_level") + 1).alias("_level"))
-        if pending.isEmpty():
-            break
-    edges.unpersist()
-    out = settled[0]
-    for part in settled[1:]:
-        out = out.unionByName(part)
-    return out
+        done = (F.col("distance") <= size) | (size >= F.col("_reach"))
+        judged = pending.join(best, ["x", "y"], "left").withColumn("_done", F.coalesce(done, F.lit(False)))
+        judged = judged.checkpoint()
+        part = judged.where("_done").select("x", "y", "zone_id", "distance")
+        settled = part if settled is None else settled.unionByName(part)
+        pending = judged.where(~F.col("_done")).select("x", "y", "_reach", (F.col("_level") + 1).alias("_level"))
+    parts.unpersist()
+    if settled is None:
+        return points.sparkSession.createDataFrame([], "x double, y double, zone_id string, distance double")
+    return settled

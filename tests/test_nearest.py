@@ -35,3 +35,16 @@ def test_zone_edges_skip_null_geometry(spark, small_dir):
     nulls = zones.where(F.col("geometry").isNull()).select("zone_id").collect()
     ids = {r.zone_id for r in zone_edges(zones).select("zone_id").distinct().collect()}
     assert not ({r.zone_id for r in nulls} & ids)
+
+
+def test_many_far_points_match_brute_force(spark, small_dir):
+    zones = spark.read.parquet(f"{small_dir}/zones.parquet")
+    # Made-up points on a wide ring around the region, and one at an extreme distance.
+    pts = [(-118.5 + r * math.cos(k), 34.5 + r * math.sin(k)) for k in range(12) for r in (20.0, 3000.0)]
+    pts.append((1e200, -1e200))
+    found = nearest_zone(spark.createDataFrame(pts, "x double, y double"), zones).collect()
+    assert len(found) == len(pts)
+    got = {(r.x, r.y): r.distance for r in found}
+    edges = zone_edges(zones).select("x1", "y1", "x2", "y2").collect()
+    for px, py in pts[:-1]:
+        assert math.isclose(got[(px, py)], min(_seg(px, py, *e) for e in edges), rel_tol=1e-9)
