@@ -50,6 +50,8 @@ def _parser() -> argparse.ArgumentParser:
     a = sub.add_parser("boundaries")
     a.add_argument("archives")
     a.add_argument("out")
+    a.add_argument("--id-field", default="zone_id", help="attribute that identifies a zone")
+    a.add_argument("--attributes", action="store_true", help="keep all other attributes")
     return p
 
 
@@ -91,7 +93,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "boundaries":
         from avimap.plans.layers import ingest_boundaries
 
-        ingest_boundaries(spark, args.archives, args.out)
+        ingest_boundaries(spark, args.archives, args.out, id_field=args.id_field, attributes=args.attributes)
     return 0
 
 

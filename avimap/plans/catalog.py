@@ -15,8 +15,11 @@ from avimap.functions.counts import normalise_count
 from avimap.functions.dates import parse_observation_date
 from avimap.plans import checklists as ck
 from avimap.plans import quality, range_report, species, zone_share, zones
+from avimap.plans.layers import NAD83_PRJ
 from avimap.plans.prepare import prepared, tagged_observations
+from avimap.session import work_path
 from avimap.sources import tables
+from avimap.sources.shapefile import write_layer
 
 
 def _sightings(spark: SparkSession, d: str) -> DataFrame:
@@ -97,9 +100,12 @@ def zone_species_share(
 def zone_species_share_layer(
     spark: SparkSession, tables_dir: str, species_name: str = zone_share.DEFAULT_SPECIES
 ) -> DataFrame:
-    return zone_share.zone_species_share_layer(
+    """Export the species' share layer as a shapefile set and return its rows."""
+    layer = zone_share.zone_species_share_layer(
         prepared(spark, tables_dir), tables.zones(spark, tables_dir), species_name
     )
+    write_layer(layer, work_path(spark, "share-layer", unique=True), name="share", prj=NAD83_PRJ)
+    return layer
 
 
 def all_species_zone_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,7 +147,10 @@ def species_totals_in_period(
     start: str = species.DEFAULT_START,
     end: str = species.DEFAULT_END,
 ) -> DataFrame:
-    return species.species_totals_in_period(prepared(spark, tables_dir), start, end)
+    """Write the period's totals as a one-file CSV report and return them."""
+    totals = species.species_totals_in_period(prepared(spark, tables_dir), start, end)
+    species.write_species_totals_report(totals, work_path(spark, "period-totals", unique=True))
+    return totals
 
 
 def species_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,8 +201,6 @@ def space_time_range_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     tagged = prepared(spark, tables_dir)
     query = range_report.RangeQuery.parse()
     try:
-        from avimap.session import work_path
-
         out = work_path(spark, "range-report", unique=True)
     except RuntimeError:
         out = None
@@ -210,7 +217,10 @@ def range_zone_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.quarantine_bad_sightings(_sightings(spark, tables_dir))
+    """Write failing and clean rows to tables of their own and list the failing ones."""
+    home = work_path(spark, "checked-sightings", unique=True)
+    quality.split_sightings(_sightings(spark, tables_dir), f"{home}/quarantine", f"{home}/clean")
+    return spark.read.parquet(f"{home}/quarantine").select("obs_id", "last_edited", "reasons")
 
 
 def latest_sighting_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,7 +236,10 @@ def late_edit_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_checklists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.quarantine_bad_checklists(tables.checklists(spark, tables_dir))
+    """Write failing checklists with their reasons to a table and list them."""
+    checklists = tables.checklists(spark, tables_dir)
+    quality.write_checklist_quarantine(checklists, work_path(spark, "checked-checklists", unique=True))
+    return quality.quarantine_bad_checklists(checklists)
 
 
 def orphan_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -358,6 +371,17 @@ def category_scoring(spark: SparkSession, tables_dir: str, seed: int = 42) -> Da
     return category_jobs.category_scoring(spark, tables_dir, seed)
 
 
+def category_job_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five rows that the category classifier reads and ten held-out rows that it scored."""
+    columns = ["common_name", "scientific_name", "category"]
+    nothing = [F.lit(None).cast("double").alias(c) for c in ("label", "prediction")]
+    read = category_filter(spark, tables_dir).limit(5)
+    scored = category_scoring(spark, tables_dir).limit(10)
+    return read.select(F.lit("input").alias("preview"), *columns, *nothing).unionByName(
+        scored.select(F.lit("prediction").alias("preview"), *columns, "label", "prediction")
+    )
+
+
 def category_batch_scoring(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     from avimap.plans import category_jobs
 

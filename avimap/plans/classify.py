@@ -31,7 +31,6 @@ from pyspark.ml.feature import (
     Tokenizer,
     VectorAssembler,
 )
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -86,16 +85,12 @@ def name_tokens(rows: DataFrame) -> DataFrame:
 def hashed_name_features(rows: DataFrame) -> DataFrame:
     """obs_id, zone_id, feature_indices, feature_values of the 2,048-slot vector."""
     feats = PipelineModel(stages=feature_stages()).transform(rows)
-    dense = vector_to_array("features")
-    nz = F.filter(
-        F.transform(dense, lambda v, i: F.struct(i.alias("i"), v.alias("v"))),
-        lambda s: s["v"] != 0,
-    )
+    sparse = F.unwrap_udt("features")
     return feats.select(
         "obs_id",
         "zone_id",
-        F.transform(nz, lambda s: s["i"]).cast("array<int>").alias("feature_indices"),
-        F.transform(nz, lambda s: s["v"]).alias("feature_values"),
+        sparse["indices"].alias("feature_indices"),
+        sparse["values"].alias("feature_values"),
     )
 
 
@@ -308,8 +303,3 @@ def tuning_table(spark: SparkSession, tuned: TunedModel) -> DataFrame:
         ],
         "reg_param double, max_iter int, validation_accuracy double, chosen boolean",
     )
-
-
-def preview(rows: DataFrame, n: int, key: str = "obs_id") -> DataFrame:
-    """The first ``n`` rows by ``key``: a repeatable preview (top-n, not a sample)."""
-    return rows.orderBy(key).limit(n)
