@@ -9,7 +9,7 @@ block with so many bits flipped misses none.  The items found are verified by
 the exact weighted Jaccard similarity.
 
 Windows are only fingerprinted where they can reach that similarity: an item
-of m shingles needs at least 0.8 m shingles of the benchmark in the window.
+of m shingles needs a window with at least 0.8 m shingles of items of its length.
 """
 
 from __future__ import annotations
@@ -62,23 +62,27 @@ class ItemIndex:
 
     def __init__(self, item_ids: list, texts: pa.Array):
         words = plain_words(texts)
-        self.lengths: dict[int, list[int]] = {}
-        self.items: list[tuple[object, Counter]] = []
+        self.items: list[tuple[int, int, Counter]] = []
         prints: list[int] = []
         known: dict[int, list[np.ndarray]] = {}
+        of_length: dict[int, list[np.ndarray]] = {}
         for i, item_id in enumerate(item_ids):
             own = words.hashes[words.first[i] : words.first[i + 1]]
             if not len(own):
                 continue
             size = min(SHINGLE_WORDS, len(own))
             shingles = runs(own, size)
-            self.lengths.setdefault(len(own), []).append(len(self.items))
-            self.items.append((item_id, Counter(shingles.tolist())))
+            self.items.append((item_id, len(own), Counter(shingles.tolist())))
             prints.append(int(fingerprint(shingles)))
             known.setdefault(size, []).append(shingles)
+            of_length.setdefault(len(own), []).append(shingles)
         self.prints = np.array(prints, np.uint64)
         # Shingles of the benchmark, by their number of words.
         self.known = {size: np.unique(np.concatenate(x)) for size, x in known.items()}
+        # For each length of an item, which of those shingles such items have.
+        self.lengths = {
+            length: np.isin(self.known[min(SHINGLE_WORDS, length)], np.concatenate(x)) for length, x in of_length.items()
+        }
         self.blocks: list[dict[int, list[int]]] = [{} for _ in range(BLOCKS)]
         flips = [0]
         for k in range(1, RADIUS // BLOCKS + 1):
@@ -98,16 +102,19 @@ class ItemIndex:
         at = np.fromiter(found, np.int64, len(found))
         return at[np.bitwise_count(self.prints[at] ^ np.uint64(value)) <= RADIUS]
 
-    def search(self, own: np.ndarray, hits: dict[int, np.ndarray]) -> Iterator[tuple[object, float, int, int]]:
+    def search(
+        self, own: np.ndarray, hits: dict[int, tuple[np.ndarray, np.ndarray]]
+    ) -> Iterator[tuple[int, float, int, int]]:
         """(item id, similarity, first word, words) of the best window for each item found.
 
         ``own`` are the document's word hashes and ``hits`` the positions of its
-        shingles that the benchmark has.
+        shingles that the benchmark has, with their indexes in ``known``.
         """
         best: dict[int, tuple[float, int, int]] = {}
-        for length in self.lengths:
+        for length, member in self.lengths.items():
             size = min(SHINGLE_WORDS, length)
-            at, width = hits[size], length - size + 1
+            at, which = hits[size]
+            at, width = at[member[which]], length - size + 1
             least = int(np.ceil(SIMILARITY * width - 1e-9))
             if len(at) < least or len(own) < length:
                 continue
@@ -122,12 +129,10 @@ class ItemIndex:
             for part in np.array_split(starts, -(-len(starts) // 4096)):
                 windows = shingles[part[:, None] + np.arange(width)]
                 for start, window, value in zip(part.tolist(), windows, fingerprint(windows).tolist(), strict=True):
-                    near = self.near(value)
-                    if not len(near):
-                        continue
+                    near = [i for i in self.near(value).tolist() if self.items[i][1] == length]
                     weights = Counter(window.tolist())
-                    for i in near.tolist():
-                        score = similarity(weights, self.items[i][1])
+                    for i in near:
+                        score = similarity(weights, self.items[i][2])
                         if score >= SIMILARITY and score > best.get(i, (0.0,))[0]:
                             best[i] = (score, start, length)
         for i, (score, start, length) in sorted(best.items()):
@@ -148,21 +153,23 @@ MATCHES = pa.schema(
 def matches(texts: pa.Array, items: ItemIndex) -> list[tuple]:
     """(row, item id, similarity, first word, words) of all items found in ``texts``."""
     words = plain_words(texts)
-    hits = {}
+    hits: dict[int, tuple[np.ndarray, np.ndarray]] = {}
     for size, known in items.known.items():
         shingles = runs(words.hashes, size)
         at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
-        hits[size] = np.flatnonzero(known[at] == shingles)
-    found: list[tuple] = []
-    touched = [np.searchsorted(words.first, h, side="right") - 1 for h in hits.values()]
+        found = np.flatnonzero(known[at] == shingles)
+        hits[size] = found, at[found]
+    out: list[tuple] = []
+    touched = [np.searchsorted(words.first, h, side="right") - 1 for h, _ in hits.values()]
     for i in np.unique(np.concatenate(touched)).tolist() if touched else []:
         a, b = int(words.first[i]), int(words.first[i + 1])
         own = {}
-        for size, at in hits.items():
+        for size, (at, which) in hits.items():
             # Shingles that run over into the next text do not count.
-            own[size] = at[np.searchsorted(at, a) : np.searchsorted(at, b - size + 1)] - a
-        found += [(i, *match) for match in items.search(words.hashes[a:b], own)]
-    return found
+            inside = slice(np.searchsorted(at, a), np.searchsorted(at, b - size + 1))
+            own[size] = at[inside] - a, which[inside]
+        out += [(i, *match) for match in items.search(words.hashes[a:b], own)]
+    return out
 
 
 def item_indexes(benchmark: DataFrame, items_per_pass: int = ITEMS_PER_PASS) -> Iterator[ItemIndex]:
