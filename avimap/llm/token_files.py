@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from avimap.llm.storage import stored
 from avimap.llm.token_counts import read_vocabulary
 from avimap.llm.tokens import balanced, encoder
 from avimap.session import work_path
@@ -131,6 +132,7 @@ def write_token_files(
     frames = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         compress, "doc_id long, n_tokens long, frame binary"
     )
+    frames = stored(frames, "token-frames")  # Spark reads its input twice to range-partition it
     order = ["doc_id", "n_tokens", "frame"]
     frames.repartitionByRange("doc_id").sortWithinPartitions(*order).mapInArrow(
         pack, BLOCKS
