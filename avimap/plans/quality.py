@@ -21,10 +21,14 @@ def _reasons(rules: list[tuple[str, Column]]) -> Column:
     )
 
 
+def _missing(c: Column) -> Column:
+    return c.isNull() | F.isnan(c)
+
+
 def sighting_rules() -> list[tuple[str, Column]]:
     x, y = F.col("x"), F.col("y")
     return [
-        ("bad_coordinates", ~finite(x) | ~finite(y) | ((x == 0) & (y == 0))),
+        ("bad_coordinates", _missing(x) | _missing(y) | ((x == 0) & (y == 0))),
         ("bad_date", parse_observation_date("observation_date").isNull()),
         (
             "bad_count",
@@ -34,7 +38,7 @@ def sighting_rules() -> list[tuple[str, Column]]:
         (
             "missing_name",
             F.col("common_name").isNull()
-            | (F.trim(F.col("common_name")) == F.lit(""))
+            | ~F.col("common_name").rlike(r"(?U)\S")
             | F.col("scientific_name").isNull(),
         ),
         ("missing_category", F.col("category").isNull()),
@@ -106,13 +110,14 @@ def write_checklist_quarantine(checklists: DataFrame, path: str) -> None:
 def latest_sighting_revisions(sightings: DataFrame) -> DataFrame:
     """The latest version (greatest last_edited) of every record, all columns.
 
-    ``max_by`` is a partial aggregate: each task keeps one row per obs_id
-    before the shuffle, so repeats and older edits never cross the network.
+    Few records have several versions, so picking one before the shuffle would
+    save little and sort all rows once more; rows go to their record's task first.
     Rows equal in (obs_id, last_edited) are full copies, so the pick is exact.
     """
     cols = [c for c in sightings.columns if c != "obs_id"]
     return (
-        sightings.groupBy("obs_id")
+        sightings.repartition("obs_id")
+        .groupBy("obs_id")
         .agg(F.max_by(F.struct(*cols), "last_edited").alias("_r"))
         .select("obs_id", *[F.col(f"_r.{c}").alias(c) for c in cols])
     )
@@ -132,6 +137,38 @@ def exact_duplicate_sightings(sightings: DataFrame) -> DataFrame:
     )
 
 
+def export_release_changes(sightings: DataFrame, earlier: str, later: str) -> DataFrame:
+    """obs_id, change, changed_columns of records added or changed between two releases.
+
+    The release at an instant (UTC text) holds every record's latest version
+    saved before it.  Both releases come from one grouping of the export.
+    """
+    cols = sorted(c for c in sightings.columns if c not in ("obs_id", "last_edited"))
+    saved = F.col("last_edited")
+    row = F.struct("last_edited", *cols)
+
+    def release(instant: str) -> Column:
+        before = saved < F.to_timestamp(F.lit(f"{instant}+00:00"))
+        return F.max_by(F.when(before, row), F.when(before, saved))
+
+    both = (
+        sightings.repartition("obs_id")
+        .groupBy("obs_id")
+        .agg(release(earlier).alias("old"), release(later).alias("new"))
+    )
+    differing = F.array_compact(
+        F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in cols])
+    )
+    added = F.col("old").isNull()
+    return both.where(
+        F.col("new").isNotNull() & (added | (F.col("old.last_edited") < F.col("new.last_edited")))
+    ).select(
+        "obs_id",
+        F.when(added, "added").otherwise("changed").alias("change"),
+        F.when(added, F.array().cast("array<string>")).otherwise(differing).alias("changed_columns"),
+    )
+
+
 def late_edit_lag_profile(sightings: DataFrame) -> DataFrame:
     """bucket, n_rows, n_records: days from the observation to its saved version."""
     lag = F.datediff(utc_day("last_edited"), parse_observation_date("observation_date"))

@@ -12,8 +12,8 @@ stopped and restarted at any point without losing or repeating rows:
 * ``stream_latest_revisions`` upserts each micro-batch's newest versions into
   a keyed table, where a newer version always wins.
 
-Upserts go through ``KeyedStore``: a replayed micro-batch id is skipped and
-"replace by key" merges are idempotent, so a restart cannot double-apply.
+Upserts go through ``KeyedStore``, which computes and writes a micro-batch once
+and skips a replayed one, so a restart cannot apply it twice.
 """
 
 from __future__ import annotations
@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from avimap.functions.counts import normalise_count
-from avimap.plans.prepare import select_observations
 from avimap.operators.spatial_join import tag_points, zone_index
+from avimap.plans.prepare import select_observations
+from avimap.plans.quality import latest_sighting_revisions
 from avimap.streaming.store import KeyedStore
 
 TAGGED_STREAM_COLUMNS = (
@@ -53,6 +54,16 @@ def sighting_stream(spark: SparkSession, source: str, schema, files_per_batch: i
     return reader.parquet(source)
 
 
+def daily_totals_store(spark: SparkSession, root: str) -> KeyedStore:
+    """Totals per zone and day; those of the newest batch replace older ones."""
+    return KeyedStore(spark, root, ["zone_id", "observation_date"])
+
+
+def revision_store(spark: SparkSession, root: str) -> KeyedStore:
+    """Sighting records, of which the version saved last counts."""
+    return KeyedStore(spark, root, ["obs_id"], version="last_edited")
+
+
 def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
     if wait:
         query.awaitTermination()
@@ -116,15 +127,10 @@ def stream_daily_zone_totals(
             F.sum(normalise_count("observation_count")).cast("bigint").alias("total_observations"),
         )
     )
-    store = KeyedStore(spark, store_root, ["zone_id", "observation_date"])
-
-    def replace_by_key(old: DataFrame | None, new: DataFrame) -> DataFrame:
-        if old is None:
-            return new
-        return old.join(new.select("zone_id", "observation_date"), ["zone_id", "observation_date"], "left_anti").unionByName(new)
+    store = daily_totals_store(spark, store_root)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.apply(str(batch_id), batch, replace_by_key)
+        store.apply(str(batch_id), batch)
 
     writer = (
         totals.writeStream.outputMode("update")
@@ -135,24 +141,6 @@ def stream_daily_zone_totals(
     return _run(writer.start(), available_now)
 
 
-def latest_by_key(df: DataFrame, key: str = "obs_id", version: str = "last_edited") -> DataFrame:
-    """One row per key: the one with the greatest version (ties are full copies)."""
-    cols = [c for c in df.columns if c != key]
-    return (
-        df.groupBy(key)
-        .agg(F.max_by(F.struct(*cols), version).alias("_r"))
-        .select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
-    )
-
-
-def newer_wins(old: DataFrame | None, new: DataFrame) -> DataFrame:
-    """Merge of record versions: per obs_id the greatest last_edited survives."""
-    latest_new = latest_by_key(new)
-    if old is None:
-        return latest_new
-    return latest_by_key(old.unionByName(latest_new))
-
-
 def stream_latest_revisions(
     spark: SparkSession,
     source: str,
@@ -168,10 +156,10 @@ def stream_latest_revisions(
     stream = sighting_stream(spark, source, schema, files_per_batch)
     if columns:
         stream = stream.select(*columns)
-    store = KeyedStore(spark, store_root, ["obs_id"])
+    store = revision_store(spark, store_root)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.apply(str(batch_id), batch, newer_wins)
+        store.apply(str(batch_id), latest_sighting_revisions(batch))
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

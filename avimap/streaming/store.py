@@ -1,41 +1,50 @@
 """Keyed Parquet tables that take upserts batch by batch, atomically.
 
 Spark's Parquet sink can append or overwrite but not upsert by key.  This
-store keeps a table as hash buckets of its key and applies each batch
-copy-on-write to the buckets the batch touches only:
+store appends each batch as a segment of its own and merges when read:
 
-* the touched buckets' current files and the batch are merged by a Spark
-  job into a new version folder, partitioned by bucket;
-* a small manifest (bucket -> folder, applied batch ids) is then written
+* a batch is written once, as it comes, so it costs what its own rows cost;
+* a small manifest (segments in order, applied batch ids) is then written
   under a temporary name and renamed into place; readers follow the newest
   manifest, so they see a batch entirely or not at all;
 * a batch id already in the manifest is skipped, so replaying a batch after a
-  stop (as a streaming query does) applies it once.
+  stop (as a streaming query does) applies it once;
+* readers keep, for each key, the rows of the winning batch: the one with the
+  greatest ``version``, the newest of several, or the newest batch without one;
+* now and then small segments are merged into one.  A segment is only rewritten
+  once newer ones outweigh it, so a row is rewritten a few times at most.
 
 Manifests and data live under the store's root, which must be on storage all
-executors share (for instance under ``spark.checkpoint.dir``).
+executors share (for instance under ``spark.checkpoint.dir``).  One writer at a
+time may apply batches.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-BUCKET = "_bucket"
+BATCH = "_batch"
+MOST_SEGMENTS = 12
 
 
 class KeyedStore:
-    """A Parquet table keyed by ``key`` columns, upserted batch by batch."""
+    """A Parquet table keyed by ``key`` columns, upserted batch by batch.
 
-    def __init__(self, spark: SparkSession, root: str, key: list[str], buckets: int = 64):
+    A key may have several rows in a batch; they then share its ``version``
+    and stay or go together.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: list[str], version: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = list(key)
-        self.buckets = buckets
+        self.version = version
+        self._replaced: list[str] = []
+        self._written: set[str] = set()
 
     # File system ------------------------------------------------------------
 
@@ -52,11 +61,8 @@ class KeyedStore:
         fs, p = self._fs_path(self._manifest_dir())
         if not fs.exists(p):
             return None
-        versions = [
-            int(s.getPath().getName()[:-5])
-            for s in fs.listStatus(p)
-            if s.getPath().getName().endswith(".json") and s.getPath().getName()[:-5].isdigit()
-        ]
+        names = [s.getPath().getName() for s in fs.listStatus(p)]
+        versions = [int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit()]
         if not versions:
             return None
         path = f"{self._manifest_dir()}/{max(versions):012d}.json"
@@ -81,62 +87,70 @@ class KeyedStore:
         m = self.manifest()
         return bool(m) and str(batch_id) in m["batches"]
 
+    def _winners(self, segments: list[dict], schema: str) -> DataFrame:
+        """The rows of ``segments`` that no other row of theirs replaces."""
+        rows = self.spark.read.schema(schema).parquet(*[s["path"] for s in segments])
+        order = [F.desc_nulls_last(c) for c in (self.version, BATCH) if c]
+        best = F.rank().over(Window.partitionBy(*self.key).orderBy(*order))
+        return rows.withColumn("_rank", best).where("_rank = 1").drop("_rank")
+
     def read(self) -> DataFrame | None:
-        """The current table (without the bucket column), or None when empty."""
+        """The current table, or None when empty."""
         m = self.manifest()
-        if not m or not m["buckets"]:
-            return None
-        paths = list(m["buckets"].values())
-        return self.spark.read.schema(m["schema"]).parquet(*paths)
+        return self._winners(m["segments"], m["schema"]).drop(BATCH) if m else None
 
     # Writing ----------------------------------------------------------------
 
-    def bucket_of(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)))
-
-    def apply(
-        self,
-        batch_id: str,
-        batch: DataFrame,
-        merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-    ) -> bool:
-        """Merge ``batch`` into the touched buckets; False when already applied.
-
-        ``merge(old_rows_or_None, batch_rows)`` returns the new rows of the
-        touched buckets (any rows it drops are deleted).  It must be
-        deterministic, since a replay recomputes it.
-        """
-        m = self.manifest() or {"version": 0, "batches": [], "buckets": {}, "schema": None}
-        if str(batch_id) in m["batches"]:
-            return False
-        incoming = self.bucket_of(batch)
-        touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
-        old = None
-        old_paths = [m["buckets"][str(b)] for b in touched if str(b) in m["buckets"]]
-        if old_paths:
-            old = self.spark.read.schema(m["schema"]).parquet(*old_paths)
-        merged = self.bucket_of(merge(old, incoming.drop(BUCKET)).drop(BUCKET))
-        version = m["version"] + 1
+    def _write_segment(self, rows: DataFrame) -> dict:
         # A new folder per attempt: a retry after a stop never touches files
         # that an earlier attempt left behind.
-        folder = f"{self.root}/v{version:012d}-{uuid.uuid4().hex[:12]}"
-        merged.write.partitionBy(BUCKET).parquet(folder)
-        fs, fp = self._fs_path(folder)
-        present = {
-            int(st.getPath().getName().split("=", 1)[1])
-            for st in fs.listStatus(fp)
-            if st.isDirectory() and st.getPath().getName().startswith(f"{BUCKET}=")
-        }
-        buckets = dict(m["buckets"])
-        for b in touched:
-            if b in present:
-                buckets[str(b)] = f"{folder}/{BUCKET}={b}"
-            else:
-                buckets.pop(str(b), None)
-        schema = m["schema"] or ", ".join(
-            f"`{f.name}` {f.dataType.simpleString()}" for f in merged.drop(BUCKET).schema.fields
-        )
+        path = f"{self.root}/segment-{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        self._written.add(path)
+        fs, p = self._fs_path(path)
+        return {"path": path, "bytes": int(fs.getContentSummary(p).getLength())}
+
+    def apply(self, batch_id: str, rows: DataFrame) -> bool:
+        """Add the rows of a batch; False when it was already applied."""
+        m = self.manifest() or {"version": 0, "batches": [], "segments": [], "schema": None}
+        if str(batch_id) in m["batches"]:
+            return False
+        rows = rows.withColumn(BATCH, F.lit(m["version"] + 1).cast("long"))
+        schema = m["schema"] or ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
+        segments = self._merged(m["segments"] + [self._write_segment(rows)], schema)
         self._write_manifest(
-            {"version": version, "batches": m["batches"] + [str(batch_id)], "buckets": buckets, "schema": schema}
+            {
+                "version": m["version"] + 1,
+                "batches": m["batches"] + [str(batch_id)],
+                "segments": segments,
+                "schema": schema,
+            }
         )
         return True
+
+    def _merged(self, segments: list[dict], schema: str) -> list[dict]:
+        """``segments``, with the small ones at the end merged if they are too many."""
+        if len(segments) <= MOST_SEGMENTS:
+            return segments
+        start, newer = len(segments) - 2, segments[-1]["bytes"]
+        for i in range(len(segments) - 2, -1, -1):
+            if segments[i]["bytes"] <= newer:
+                start = i
+            newer += segments[i]["bytes"]
+        old = segments[start:]
+        self._replaced += [s["path"] for s in old]
+        return segments[:start] + [self._write_segment(self._winners(old, schema))]
+
+    def drop_replaced(self) -> int:
+        """Delete the segments that this object wrote and has since merged.
+
+        Call it when no reader uses a table read earlier.  Segments of other
+        runs stay.  Returns how many were deleted.
+        """
+        own = [path for path in self._replaced if path in self._written]
+        for path in own:
+            fs, p = self._fs_path(path)
+            fs.delete(p, True)
+        self._replaced.clear()
+        self._written.difference_update(own)
+        return len(own)

@@ -3,22 +3,22 @@
 Each batch is reduced to the newest version of every record it holds, tagged
 with zones, and merged into a keyed table by obs_id: per record the greatest
 ``last_edited`` survives, with all its zone rows, and rows of superseded
-versions disappear even when the zone or species changed.  A record whose
-newest version lies in no zone keeps one marker row without a zone, so an
-older version arriving later cannot come back; readers never see markers.
+versions disappear even when the zone or species changed.  Every record also
+has a marker row without a zone, so an older version cannot come back when the
+newest lies in no zone; readers never see markers.
 The result does not depend on how rows are split into batches or in what
 order batches arrive, and applying a batch twice changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from avimap.operators.spatial_join import tag_points
 from avimap.plans.prepare import select_observations
-from avimap.streaming.jobs import latest_by_key
-from avimap.streaming.store import KeyedStore
+from avimap.plans.quality import latest_sighting_revisions
+from avimap.streaming.jobs import revision_store
 
 UPSERT_COLUMNS = (
     "obs_id",
@@ -35,43 +35,23 @@ UPSERT_COLUMNS = (
 
 
 def _tag_latest(batch: DataFrame, zones: DataFrame) -> DataFrame:
-    latest = select_observations(latest_by_key(batch), keep=("last_edited",))
+    """A marker row without a zone per record, and its newest version's row in each zone."""
+    latest = select_observations(latest_sighting_revisions(batch), keep=("last_edited",))
+    markers = latest.withColumn("zone_id", F.lit(None).cast("string"))
     tagged = tag_points(latest, zones.select("zone_id", "geometry"))
-    untagged = latest.join(tagged.select("obs_id").distinct(), "obs_id", "left_anti").withColumn(
-        "zone_id", F.lit(None).cast("string")
-    )
-    return tagged.unionByName(untagged).select(*UPSERT_COLUMNS)
-
-
-def _newest_version(old: DataFrame | None, new: DataFrame) -> DataFrame:
-    if old is None:
-        return new
-    both = old.select(*UPSERT_COLUMNS).withColumn("_src", F.lit(0)).unionByName(
-        new.withColumn("_src", F.lit(1))
-    )
-    per_record = Window.partitionBy("obs_id")
-    newest = both.withColumn("_v", F.max("last_edited").over(per_record)).where(
-        F.col("last_edited") == F.col("_v")
-    )
-    # When both sides hold the newest version, the stored rows are kept.
-    return (
-        newest.withColumn("_s", F.min("_src").over(per_record))
-        .where(F.col("_src") == F.col("_s"))
-        .select(*UPSERT_COLUMNS)
-    )
+    return tagged.select(*UPSERT_COLUMNS).union(markers.select(*UPSERT_COLUMNS))
 
 
 def apply_export_batch(
     spark: SparkSession, store_root: str, batch_id: str, batch: DataFrame, zones: DataFrame
 ) -> bool:
     """Merge one export batch into the tagged table; False when already applied."""
-    store = KeyedStore(spark, store_root, ["obs_id"])
-    return store.apply(batch_id, batch, lambda old, new: _newest_version(old, _tag_latest(new, zones)))
+    return revision_store(spark, store_root).apply(batch_id, _tag_latest(batch, zones))
 
 
 def upserted_table(spark: SparkSession, store_root: str) -> DataFrame | None:
     """The current tagged rows (markers of unmatched records left out)."""
-    df = KeyedStore(spark, store_root, ["obs_id"]).read()
+    df = revision_store(spark, store_root).read()
     return None if df is None else df.where(F.col("zone_id").isNotNull()).select(*UPSERT_COLUMNS)
 
 

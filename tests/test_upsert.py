@@ -6,6 +6,7 @@ import datetime as dt
 
 from fixture_data import zones_df
 
+from avimap.streaming import store
 from avimap.streaming.upsert import apply_export_batch, upserted_table
 
 COLS = ("obs_id string, last_edited timestamp, x double, y double, category string, common_name string, "
@@ -40,3 +41,29 @@ def test_order_and_replay_do_not_matter(spark, scratch):
     ]
     assert _final(spark, f"{scratch}/a", ["b1", "b2", "b3"]) == want
     assert _final(spark, f"{scratch}/b", ["b3", "b2", "b1", "b2"]) == want
+
+
+def test_segments_merge_and_keep_the_newest_versions(spark, scratch, monkeypatch):
+    monkeypatch.setattr(store, "MOST_SEGMENTS", 3)
+    kept = store.KeyedStore(spark, f"{scratch}/s", ["k"], version="v")
+    want = {}
+    for batch in range(9):
+        rows = [(k, (batch * 5 + k) % 7, batch) for k in range(batch % 4, 12)]
+        kept.apply(str(batch), spark.createDataFrame(rows, "k long, v long, made long"))
+        for k, v, made in rows:
+            want[k] = max(want.get(k, (-1, -1)), (v, made))
+        assert {r.k: (r.v, r.made) for r in kept.read().collect()} == want
+        assert len(kept.manifest()["segments"]) <= 3
+    assert not kept.apply("4", spark.createDataFrame([(0, 99, 99)], "k long, v long, made long"))
+    assert kept.drop_replaced() > 0
+    assert {r.k: (r.v, r.made) for r in kept.read().collect()} == want
+
+
+def test_a_batch_is_written_once_beside_the_older_ones(spark, scratch):
+    kept = store.KeyedStore(spark, f"{scratch}/s", ["k"])
+    kept.apply("large", spark.range(20_000).selectExpr("id AS k", "uuid() AS text"))
+    first = kept.manifest()["segments"]
+    kept.apply("small", spark.createDataFrame([(7, "new")], "k long, text string"))
+    segments = kept.manifest()["segments"]
+    assert segments[:1] == first and segments[1]["bytes"] < first[0]["bytes"] / 50
+    assert kept.read().where("k = 7").first().text == "new"
