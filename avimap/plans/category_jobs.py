@@ -26,9 +26,10 @@ def _training(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _model_home(spark: SparkSession, tables_dir: str, seed: int, kind: str) -> str | None:
     import sys
 
+    from avimap.operators import spatial_join
     from avimap.plans import prepare
 
-    code = code_digest(sys.modules[__name__], classify, prepare)
+    code = code_digest(sys.modules[__name__], classify, prepare, spatial_join)
     key = _fingerprint(
         spark,
         [tables.table_path(tables_dir, "sightings"), tables.table_path(tables_dir, "zones")],

@@ -4,30 +4,30 @@ Features: each name is lower-cased and split at single whitespace characters
 (``ml.feature.Tokenizer``), each token list is hashed into 1,024 term counts
 (``HashingTF``: MurmurHash3 x86-32, seed 42), and the two vectors are
 concatenated, common name first, into 2,048 features.  Labels number the
-categories by descending training frequency, ties alphabetical
-(``StringIndexer``).  The model is an L2-regularised, standardised logistic
+categories by descending training frequency, ties alphabetical.  The model is an L2-regularised, standardised logistic
 regression with intercept, multinomial above two classes.
 
 Splits are keyed on a hash of ``obs_id`` (or of the common name for the
 grouped split) and a seed, so they are repeatable whatever the partitioning.
-Tuning fits the four grid points concurrently on one shared, persisted
-feature table and refits the winner on all training rows.
+Features depend only on the two names, so training reads one row for each
+distinct pair of names and category, weighted by how many sightings share it.
+Tuning fits the four grid points concurrently on that persisted table and
+refits the winner on all of it.
 """
 
 from __future__ import annotations
 
-import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
     HashingTF,
     IndexToString,
     SQLTransformer,
-    StringIndexer,
+    StringIndexerModel,
     Tokenizer,
     VectorAssembler,
 )
@@ -40,7 +40,6 @@ REG_PARAMS = (0.01, 0.001)
 MAX_ITERS = (10, 20)
 DEFAULT_SEED = 42
 TEST_SHARE = 0.2
-ROWS_PER_FIT_PARTITION = 100_000
 
 
 def training_rows(tagged: DataFrame) -> DataFrame:
@@ -166,23 +165,23 @@ class TunedModel:
     grid: list[tuple[float, int, float]]
 
 
-def _label_model(train: DataFrame) -> PipelineModel:
-    return Pipeline(
-        stages=[
-            StringIndexer(
-                inputCol="category",
-                outputCol="label",
-                stringOrderType="frequencyDesc",
-                handleInvalid="skip",
-            )
-        ]
-    ).fit(train)
+def weighted_names(rows: DataFrame, *more: Column) -> DataFrame:
+    """Distinct names and category (and ``more``) of the rows, with their number as ``weight``."""
+    columns = ["common_name", "scientific_name", "category", *more]
+    return rows.groupBy(*columns).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+
+
+def _label_model(names: DataFrame) -> StringIndexerModel:
+    counts = names.where("category IS NOT NULL").groupBy("category").agg(F.sum("weight").alias("n"))
+    labels = [r.category for r in counts.orderBy(F.desc("n"), "category").collect()]
+    return StringIndexerModel.from_labels(labels, inputCol="category", outputCol="label", handleInvalid="skip")
 
 
 def _lr(reg: float, iters: int) -> LogisticRegression:
     return LogisticRegression(
         featuresCol="features",
         labelCol="label",
+        weightCol="weight",
         regParam=reg,
         maxIter=iters,
         elasticNetParam=0.0,
@@ -193,9 +192,8 @@ def _lr(reg: float, iters: int) -> LogisticRegression:
 
 
 def _accuracy(scored: DataFrame) -> float:
-    row = scored.agg(
-        F.avg(F.when(F.col("label") == F.col("prediction"), 1.0).otherwise(0.0)).alias("a")
-    ).first()
+    right = F.when(F.col("label") == F.col("prediction"), F.col("weight")).otherwise(0.0)
+    row = scored.agg((F.sum(right) / F.sum("weight")).alias("a")).first()
     return float(row["a"] or 0.0)
 
 
@@ -206,26 +204,15 @@ def tune_category_model(
 ) -> TunedModel:
     """Grid-search regParam x maxIter on a keyed 80/20 split, then refit on all.
 
-    Features are computed once and persisted (memory, spilling to disk) for
-    the iterative fits; lost blocks are recomputed from lineage.  Grid points
-    are fitted concurrently from ``parallelism`` driver threads.  Ties go to
-    the larger regParam, then the smaller maxIter.
+    Grid points are fitted concurrently from ``parallelism`` driver threads.
+    Ties go to the larger regParam, then the smaller maxIter.
     """
     stages = feature_stages()
-    labels = _label_model(train)
-    # Each optimiser iteration is a distributed aggregation; below about
-    # ROWS_PER_FIT_PARTITION rows per partition, task overhead dominates, so
-    # small training sets are packed into fewer partitions (large ones keep
-    # theirs).
-    n_rows = train.count()
-    parts = train.rdd.getNumPartitions()
-    wanted = max(1, math.ceil(n_rows / ROWS_PER_FIT_PARTITION))
-    if wanted < parts:
-        train = train.coalesce(wanted)
-    base = PipelineModel(stages=stages + list(labels.stages)).transform(train)
-    feats = base.select(
-        "obs_id", "features", "label", hash_split(F.col("obs_id"), seed, salt=1).alias("_val")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    names = weighted_names(train, hash_split(F.col("obs_id"), seed, salt=1).alias("_val"))
+    names = names.persist(StorageLevel.MEMORY_AND_DISK)
+    labels = _label_model(names)
+    feats = PipelineModel(stages=[*stages, labels]).transform(names)
+    feats = feats.select("features", "label", "weight", "_val").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         inner_train = feats.where(~F.col("_val"))
         inner_val = feats.where(F.col("_val"))
@@ -242,7 +229,8 @@ def tune_category_model(
         final_lr = _lr(best[0], best[1]).fit(feats)
     finally:
         feats.unpersist()
-    model = PipelineModel(stages=stages + list(labels.stages) + [final_lr])
+        names.unpersist()
+    model = PipelineModel(stages=[*stages, labels, final_lr])
     return TunedModel(model, best[0], best[1], results)
 
 

@@ -73,3 +73,9 @@ def test_tuning_and_scoring(rows):
     assert m.weighted_recall == pytest.approx(m.accuracy)
     every = classify.predicted_categories(tuned.model, rows).select("predicted_category").distinct().collect()
     assert {r[0] for r in every} <= {"species", "issf", "slash", "form"}
+
+
+def test_training_reads_distinct_names_with_their_number_of_rows(rows):
+    names = classify.weighted_names(rows.union(rows)).collect()
+    assert len(names) == rows.select("common_name", "scientific_name", "category").distinct().count()
+    assert sum(r.weight for r in names) == 2 * rows.count()
