@@ -16,9 +16,10 @@ from avimap.functions.dates import parse_observation_date
 from avimap.plans import checklists as ck
 from avimap.plans import quality, range_report, species, zone_share, zones
 from avimap.plans.layers import NAD83_PRJ
-from avimap.plans.prepare import prepared, tagged_observations
+from avimap.plans.prepare import prepared, tagged_checklists, tagged_observations
 from avimap.session import work_path
 from avimap.sources import tables
+from avimap.sources.csv import read_report_csv
 from avimap.sources.shapefile import write_layer
 
 
@@ -63,7 +64,8 @@ def prepare_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def checklist_zone_tagging(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ck.checklist_zone_tagging(tables.checklists(spark, tables_dir), tables.zones(spark, tables_dir))
+    """Checklists joined to the zones containing their location."""
+    return tagged_checklists(spark, tables_dir).select("checklist_id", "zone_id", "observation_date")
 
 
 def unmatched_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,6 +110,16 @@ def zone_species_share_layer(
     return layer
 
 
+def zone_share_clusters(
+    spark: SparkSession, tables_dir: str, species_name: str = zone_share.DEFAULT_SPECIES
+) -> DataFrame:
+    """Where neighbouring zones have a high or low share of one species."""
+    layer = zone_share.zone_species_share_layer(
+        prepared(spark, tables_dir), tables.zones(spark, tables_dir), species_name
+    )
+    return zone_share.zone_share_clusters(layer)
+
+
 def all_species_zone_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zone_share.all_species_zone_shares(prepared(spark, tables_dir))
 
@@ -193,20 +205,13 @@ def range_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def space_time_range_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the range report job (profile, counts, one-file CSV) and return its rows.
-
-    The CSV goes to a new folder under the shared checkpoint folder when the
-    session names one.
-    """
+    """Run the range report job (profile, counts, one-file CSV) and return the rows it wrote."""
     tagged = prepared(spark, tables_dir)
     query = range_report.RangeQuery.parse()
-    try:
-        out = work_path(spark, "range-report", unique=True)
-    except RuntimeError:
-        out = None
-    if out is not None:
-        range_report.space_time_range_report(tagged, out, query)
-    return range_report.range_rows(tagged, query)
+    rows = range_report.range_rows(tagged, query)
+    out = work_path(spark, "range-report", unique=True)
+    report = range_report.space_time_range_report(tagged, out, query)
+    return read_report_csv(spark, out, rows.schema) if report.written else rows
 
 
 def range_zone_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -242,6 +247,13 @@ def quarantine_bad_checklists(spark: SparkSession, tables_dir: str) -> DataFrame
     return quality.quarantine_bad_checklists(checklists)
 
 
+def export_release_changes(
+    spark: SparkSession, tables_dir: str, earlier: str = "2016-01-01 00:00:00", later: str = "2017-01-01 00:00:00"
+) -> DataFrame:
+    """Records added or changed between the releases at two instants (UTC)."""
+    return quality.export_release_changes(_sightings(spark, tables_dir), earlier, later)
+
+
 def orphan_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.orphan_sightings(_sightings(spark, tables_dir), tables.checklists(spark, tables_dir))
 
@@ -258,15 +270,11 @@ def taxonomy_name_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def checklist_reporting_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ck.checklist_reporting_rate(
-        _sightings(spark, tables_dir), tables.checklists(spark, tables_dir), tables.zones(spark, tables_dir)
-    )
+    return ck.checklist_reporting_rate(_sightings(spark, tables_dir), tagged_checklists(spark, tables_dir))
 
 
 def effort_normalised_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ck.effort_normalised_rates(
-        _sightings(spark, tables_dir), tables.checklists(spark, tables_dir), tables.zones(spark, tables_dir)
-    )
+    return ck.effort_normalised_rates(_sightings(spark, tables_dir), tagged_checklists(spark, tables_dir))
 
 
 def observer_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -291,6 +299,25 @@ def observer_life_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ck.observer_life_lists(latest, tagged_observations(spark, tables_dir))
 
 
+def species_presence_absence(
+    spark: SparkSession, tables_dir: str, species_name: str = zone_share.DEFAULT_SPECIES
+) -> DataFrame:
+    """Every complete checklist, with whether it reports one species."""
+    latest = quality.latest_sighting_revisions(_sightings(spark, tables_dir))
+    return ck.species_presence_absence(latest, tables.checklists(spark, tables_dir), species_name)
+
+
+def observer_zone_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The zones each observer visited, with the first and last date."""
+    return ck.observer_zone_coverage(tagged_checklists(spark, tables_dir))
+
+
+def observer_target_species(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Species often reported in a zone that an observer who visits it never reported."""
+    latest = quality.latest_sighting_revisions(_sightings(spark, tables_dir))
+    return ck.observer_target_species(latest, tagged_checklists(spark, tables_dir))
+
+
 # Zones ---------------------------------------------------------------------
 
 
@@ -450,7 +477,7 @@ def zone_species_frequency_layer(
     """Share of complete checklists reporting one species per zone, with geometry."""
     return ck.zone_species_frequency_layer(
         _sightings(spark, tables_dir),
-        tables.checklists(spark, tables_dir),
+        tagged_checklists(spark, tables_dir),
         tables.zones(spark, tables_dir),
         species_name,
     )

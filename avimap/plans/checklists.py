@@ -1,21 +1,16 @@
-"""Checklist-level statistics: reporting rates, effort, observers and places."""
+"""Checklist-level statistics: reporting rates, effort, observers and places.
+
+``tagged_checklists`` has a row for every zone that contains a checklist's location.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from avimap.functions.counts import normalise_count
 from avimap.functions.dates import parse_observation_date
-from avimap.operators.spatial_join import tag_points
-
-
-def checklist_zone_tagging(checklists: DataFrame, zones: DataFrame, **join_options) -> DataFrame:
-    """checklist_id, zone_id, observation_date: each checklist's containing zones."""
-    pts = checklists.select("checklist_id", "x", "y", "observation_date")
-    return tag_points(pts, zones.select("zone_id", "geometry"), **join_options).select(
-        "checklist_id", "zone_id", "observation_date"
-    )
+from avimap.functions.names import normalised_name
 
 
 def _checklist_names(sightings: DataFrame) -> DataFrame:
@@ -27,12 +22,9 @@ def _checklist_names(sightings: DataFrame) -> DataFrame:
     )
 
 
-def checklist_reporting_rate(
-    sightings: DataFrame, checklists: DataFrame, zones: DataFrame
-) -> DataFrame:
+def checklist_reporting_rate(sightings: DataFrame, tagged_checklists: DataFrame) -> DataFrame:
     """zone_id, common_name, n_checklists, n_reporting, rate over complete checklists."""
-    complete = checklists.where(F.col("all_species_reported") == F.lit(True))
-    in_zone = checklist_zone_tagging(complete, zones).select("checklist_id", "zone_id")
+    in_zone = tagged_checklists.where("all_species_reported").select("checklist_id", "zone_id")
     per_zone = in_zone.groupBy("zone_id").agg(F.count(F.lit(1)).alias("n_checklists"))
     reporting = (
         in_zone.join(_checklist_names(sightings), "checklist_id")
@@ -48,15 +40,9 @@ def checklist_reporting_rate(
     )
 
 
-def effort_normalised_rates(
-    sightings: DataFrame, checklists: DataFrame, zones: DataFrame
-) -> DataFrame:
+def effort_normalised_rates(sightings: DataFrame, tagged_checklists: DataFrame) -> DataFrame:
     """zone_id, n_checklists, hours, birds, birds_per_hour over effort checklists."""
-    effort = checklists.where(F.col("duration_minutes").between(1, 1440))
-    in_zone = tag_points(
-        effort.select("checklist_id", "x", "y", "duration_minutes"),
-        zones.select("zone_id", "geometry"),
-    )
+    in_zone = tagged_checklists.where(F.col("duration_minutes").between(1, 1440))
     birds = sightings.groupBy("checklist_id").agg(
         F.sum(F.coalesce(normalise_count("observation_count"), F.lit(0))).cast("bigint").alias("_birds")
     )
@@ -202,7 +188,7 @@ def observer_life_lists(latest: DataFrame, tagged: DataFrame) -> DataFrame:
 
 
 def zone_species_frequency_layer(
-    sightings: DataFrame, checklists: DataFrame, zones: DataFrame, species: str
+    sightings: DataFrame, tagged_checklists: DataFrame, zones: DataFrame, species: str
 ) -> DataFrame:
     """zone_id, geometry, n_checklists, n_reporting, frequency for one species.
 
@@ -211,8 +197,7 @@ def zone_species_frequency_layer(
     complete checklists but no report get 0.0; the zone table (fixed size)
     supplies the geometry.
     """
-    complete = checklists.where(F.col("all_species_reported") == F.lit(True))
-    in_zone = checklist_zone_tagging(complete, zones).select("checklist_id", "zone_id")
+    in_zone = tagged_checklists.where("all_species_reported").select("checklist_id", "zone_id")
     reporting = (
         sightings.where(F.col("common_name") == F.lit(species)).select("checklist_id").distinct()
     )
@@ -258,3 +243,82 @@ def species_frequency_trend(sightings: DataFrame, checklists: DataFrame) -> Data
         "n_reporting",
         (F.col("n_reporting") / F.col("n_checklists")).alias("frequency"),
     )
+
+
+def species_presence_absence(latest: DataFrame, checklists: DataFrame, species: str) -> DataFrame:
+    """Every complete checklist with whether it reports ``species``, and how many birds.
+
+    ``latest`` holds the latest version of each record.  birds is 0 where the
+    species was not detected, and null where none of its counts can be read.
+    """
+    found = (
+        latest.where(F.col("common_name") == F.lit(species))
+        .groupBy("checklist_id")
+        .agg(F.sum(normalise_count("observation_count")).cast("bigint").alias("_birds"), F.lit(True).alias("_found"))
+    )
+    return (
+        checklists.where("all_species_reported")
+        .join(found, "checklist_id", "left")
+        .select(
+            "checklist_id",
+            "group_id",
+            "observer_id",
+            "x",
+            "y",
+            "observation_date",
+            "time_started",
+            "protocol",
+            "duration_minutes",
+            "effort_distance_km",
+            "number_observers",
+            F.col("_found").isNotNull().alias("detected"),
+            F.when(F.col("_found"), F.col("_birds")).otherwise(F.lit(0)).cast("bigint").alias("birds"),
+        )
+    )
+
+
+def observer_zone_coverage(tagged_checklists: DataFrame) -> DataFrame:
+    """observer_id, zone_id, first_date, last_date of the zones each observer visited."""
+    return tagged_checklists.groupBy("observer_id", "zone_id").agg(
+        F.min("observation_date").alias("first_date"), F.max("observation_date").alias("last_date")
+    )
+
+
+def observer_target_species(latest: DataFrame, tagged_checklists: DataFrame, k: int = 10) -> DataFrame:
+    """observer_id, zone_id, rank, common_name, n_reporting, rate: species still to find.
+
+    For each observer and zone visited, the k species that most complete
+    checklists there report and the observer never has, anywhere.  Names that
+    differ only in case, spacing or Unicode form are the same.  Observers meet
+    a zone's names one at a time, so the work grows with visited zones times the
+    species of a zone, and no group holds more than one zone's names.
+    """
+    named = latest.where("common_name IS NOT NULL")
+    spellings = named.select("common_name").distinct().select("common_name", normalised_name("common_name").alias("name"))
+    named = named.join(spellings, "common_name")
+    own = named.select("observer_id", "name").distinct()
+    reported = named.where("category = 'species'").select("checklist_id", "name").distinct()
+    complete = tagged_checklists.where("all_species_reported").select("checklist_id", "zone_id")
+    per_zone = complete.groupBy("zone_id").agg(F.count(F.lit(1)).alias("n_checklists"))
+    rates = (
+        complete.join(reported, "checklist_id")
+        .groupBy("zone_id", "name")
+        .agg(F.count(F.lit(1)).alias("n_reporting"))
+        .join(per_zone, "zone_id")
+    )
+    visited = tagged_checklists.select("observer_id", "zone_id").distinct()
+    order = Window.partitionBy("observer_id", "zone_id").orderBy(F.desc("n_reporting"), "name")
+    return (
+        visited.join(rates, "zone_id")
+        .join(own, ["observer_id", "name"], "left_anti")
+        .withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= k)
+        .select(
+            "observer_id",
+            "zone_id",
+            "rank",
+            F.col("name").alias("common_name"),
+            "n_reporting",
+            (F.col("n_reporting") / F.col("n_checklists")).alias("rate"),
+        )
+    )

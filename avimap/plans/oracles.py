@@ -535,6 +535,78 @@ k AS (SELECT *, lower(array_to_string(list_filter(regexp_split_to_array(trim(nfc
 SELECT norm_name, COUNT(*) AS n_variants, SUM(n) AS n_rows, list_sort(list(common_name)) AS variants
 FROM k GROUP BY norm_name HAVING COUNT(*) >= 2"""
 
+_NORM = "lower(array_to_string(list_filter(regexp_split_to_array(trim(nfc_normalize(common_name)), '\\s+'), lambda w: w <> ''), ' '))"
+
+SPECIES_PRESENCE_ABSENCE = f"""
+WITH {_LATEST}, s AS (SELECT checklist_id, CAST(SUM({count_sql('observation_count')}) AS BIGINT) AS birds
+                      FROM latest WHERE common_name = 'Dusky Marsh Tovin' GROUP BY 1)
+SELECT checklist_id, group_id, observer_id, x, y, observation_date, time_started, protocol, duration_minutes,
+       effort_distance_km, number_observers, checklist_id IN (SELECT checklist_id FROM s) AS detected,
+       CASE WHEN checklist_id IN (SELECT checklist_id FROM s)
+            THEN (SELECT birds FROM s WHERE s.checklist_id = c.checklist_id) ELSE 0 END AS birds
+FROM checklists c WHERE all_species_reported"""
+
+_CHECKLIST_ZONES = (
+    "WITH "
+    + CHECKLIST_POINTS
+    + ","
+    + containment_ctes("cp", "ck")
+    + """,
+cz AS (SELECT c.*, h.zone_id FROM cp JOIN ck_hits h ON cp.rid = h.rid JOIN checklists c ON c.checklist_id = cp.checklist_id)"""
+)
+
+OBSERVER_ZONE_COVERAGE = (
+    _CHECKLIST_ZONES
+    + """
+SELECT observer_id, zone_id, MIN(observation_date) AS first_date, MAX(observation_date) AS last_date FROM cz GROUP BY 1, 2"""
+)
+
+OBSERVER_TARGET_SPECIES = (
+    _CHECKLIST_ZONES
+    + f""", {_LATEST},
+named AS (SELECT *, {_NORM} AS name FROM latest WHERE common_name IS NOT NULL),
+per_zone AS (SELECT zone_id, COUNT(*) AS n FROM cz WHERE all_species_reported GROUP BY 1),
+r AS (SELECT zone_id, name, COUNT(DISTINCT cz.checklist_id) AS n_reporting
+      FROM cz JOIN named ON cz.checklist_id = named.checklist_id
+      WHERE all_species_reported AND named.category = 'species' GROUP BY 1, 2),
+f AS (SELECT v.observer_id, v.zone_id, r.name, r.n_reporting,
+             row_number() OVER (PARTITION BY v.observer_id, v.zone_id ORDER BY r.n_reporting DESC, r.name) AS rank
+      FROM (SELECT DISTINCT observer_id, zone_id FROM cz) v JOIN r ON v.zone_id = r.zone_id
+      WHERE NOT EXISTS (SELECT 1 FROM named o WHERE o.observer_id = v.observer_id AND o.name = r.name))
+SELECT observer_id, f.zone_id, rank, name, n_reporting, CAST(n_reporting AS DOUBLE) / n AS rate
+FROM f JOIN per_zone p ON f.zone_id = p.zone_id WHERE rank <= 10"""
+)
+
+ZONE_SHARE_CLUSTERS = f"""
+WITH layer AS ({ZONE_SPECIES_SHARE_LAYER}),
+v AS (SELECT DISTINCT zone_id, p.x AS x, p.y AS y FROM (SELECT zone_id, unnest(flatten(flatten(geometry))) AS p FROM layer)),
+pairs AS (SELECT DISTINCT a.zone_id, b.zone_id AS near FROM v a JOIN v b ON a.x = b.x AND a.y = b.y),
+k AS (SELECT pairs.zone_id, COUNT(*) AS k, SUM(ratio) AS t FROM pairs JOIN layer ON near = layer.zone_id GROUP BY 1),
+o AS (SELECT COUNT(*) AS n, AVG(ratio) AS m, STDDEV_POP(ratio) AS s FROM layer)
+SELECT layer.zone_id, ratio, COALESCE(k, 1) - 1 AS n_neighbours,
+       CASE WHEN s > 0 AND COALESCE(k, 1) < n
+            THEN (COALESCE(t, ratio) - COALESCE(k, 1) * m) / (s * sqrt((n * COALESCE(k, 1) - COALESCE(k, 1) ** 2) / (n - 1))) END AS z
+FROM layer LEFT JOIN k ON layer.zone_id = k.zone_id, o"""
+
+_COMPARED = (
+    "approved breeding_code category checklist_id common_name has_media locality observation_count observation_date "
+    "observer_id reviewed scientific_name species_comments taxon_order x y"
+).split()
+
+
+def _release(instant: str) -> str:
+    return f"""(SELECT * FROM sightings WHERE last_edited < TIMESTAMPTZ '{instant} 00:00:00+00'
+  QUALIFY row_number() OVER (PARTITION BY obs_id ORDER BY last_edited DESC) = 1)"""
+
+
+EXPORT_RELEASE_CHANGES = f"""
+SELECT b.obs_id, CASE WHEN a.obs_id IS NULL THEN 'added' ELSE 'changed' END AS change,
+       CASE WHEN a.obs_id IS NULL THEN [] ELSE list_filter([
+         {", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in _COMPARED)}
+       ], lambda c: c IS NOT NULL) END AS changed_columns
+FROM {_release('2017-01-01')} b LEFT JOIN {_release('2016-01-01')} a ON a.obs_id = b.obs_id
+WHERE a.obs_id IS NULL OR a.last_edited <> b.last_edited"""
+
 
 def oracle_queries() -> dict[str, str]:
     """Report name -> reference SQL."""
@@ -592,4 +664,9 @@ def oracle_queries() -> dict[str, str]:
         "shared_checklist_dedup": SHARED_CHECKLIST_DEDUP,
         "observer_life_lists": OBSERVER_LIFE_LISTS,
         "name_variant_groups": NAME_VARIANT_GROUPS,
+        "species_presence_absence": SPECIES_PRESENCE_ABSENCE,
+        "observer_zone_coverage": OBSERVER_ZONE_COVERAGE,
+        "observer_target_species": OBSERVER_TARGET_SPECIES,
+        "export_release_changes": EXPORT_RELEASE_CHANGES,
+        "zone_share_clusters": ZONE_SHARE_CLUSTERS,
     }

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import sys
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,16 @@ TAGGED_COLUMNS = (
 )
 # Extra columns kept in the shared tagged table for record-level reports.
 LINEAGE_COLUMNS = ("last_edited", "checklist_id", "observer_id")
+# What reports need of a tagged checklist.
+CHECKLIST_COLUMNS = (
+    "checklist_id",
+    "observer_id",
+    "x",
+    "y",
+    "observation_date",
+    "duration_minutes",
+    "all_species_reported",
+)
 
 
 def select_observations(raw: DataFrame, *, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -109,40 +120,53 @@ def _fingerprint(spark: SparkSession, paths: list[str], salt: str = "") -> str |
     return hashlib.sha1("\n".join([salt, *parts]).encode()).hexdigest()[:16]
 
 
-def tagged_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The tagged table (plus lineage columns) of a folder's sightings and zones.
+def _tagged_once(
+    spark: SparkSession, tables_dir: str, table: str, build: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """What ``build`` makes of a folder's ``table`` and zones, written once per input.
 
-    It is written once per input under the shared checkpoint folder and read
-    back by later reports: the pipeline prepares once and analyses many
-    times.  Without a shared folder it is computed in place.
+    It is kept under the shared checkpoint folder and read back by later
+    reports.  Without a shared folder it is computed in place.
     """
-    s_path = tables.table_path(tables_dir, "sightings")
-    z_path = tables.table_path(tables_dir, "zones")
     from avimap.functions import counts, dates, geometry
     from avimap.operators import spatial_join
 
+    paths = [tables.table_path(tables_dir, name) for name in (table, "zones")]
     code = code_digest(sys.modules[__name__], spatial_join, geometry, dates, counts)
-    key = _fingerprint(spark, [s_path, z_path], code)
+    key = _fingerprint(spark, paths, code)
     try:
-        out = work_path(spark, f"tagged-{key}") if key else None
+        out = work_path(spark, f"tagged-{table}-{key}") if key else None
     except RuntimeError:
         out = None
-    if out is None:
-        return tag_observations(
-            spark.read.parquet(s_path), spark.read.parquet(z_path), keep=LINEAGE_COLUMNS
-        )
     # The table is written to its own staging folder and renamed into place,
     # so a stop mid-write or a concurrent builder never exposes a partial one.
-    if path_exists(spark, f"{out}/_SUCCESS"):
-        return spark.read.parquet(out)
-    staged = f"{out}-staging-{uuid.uuid4().hex[:12]}"
-    tag_observations(
-        spark.read.parquet(s_path), spark.read.parquet(z_path), keep=LINEAGE_COLUMNS
-    ).write.mode("overwrite").parquet(staged)
-    publish(spark, staged, out)
+    if out is None or not path_exists(spark, f"{out}/_SUCCESS"):
+        tagged = build(*[spark.read.parquet(p) for p in paths])
+        if out is None:
+            return tagged
+        staged = f"{out}-staging-{uuid.uuid4().hex[:12]}"
+        tagged.write.parquet(staged)
+        publish(spark, staged, out)
     return spark.read.parquet(out)
 
 
+def tagged_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tagged table (plus lineage columns) of a folder's sightings and zones."""
+    return _tagged_once(
+        spark, tables_dir, "sightings", lambda raw, zones: tag_observations(raw, zones, keep=LINEAGE_COLUMNS)
+    )
+
+
+def tagged_checklists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The checklists of a folder, one row per zone that contains their location."""
+    return _tagged_once(
+        spark,
+        tables_dir,
+        "checklists",
+        lambda rows, zones: tag_points(rows.select(*CHECKLIST_COLUMNS), zones.select("zone_id", "geometry")),
+    )
+
+
 def prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The prepared observation table (nine columns) of a folder's tables."""
     return tagged_observations(spark, tables_dir).select(*TAGGED_COLUMNS)

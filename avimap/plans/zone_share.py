@@ -166,3 +166,45 @@ def top_species_per_zone(tagged: DataFrame, k: int = 5) -> DataFrame:
         .where(F.col("rank") <= k)
         .select("zone_id", F.col("rank").cast("int"), "common_name", "total")
     )
+
+
+def zone_share_clusters(layer: DataFrame) -> DataFrame:
+    """zone_id, ratio, n_neighbours, z: where neighbouring zones have high or low shares.
+
+    ``layer`` is a share layer.  Zones that have a vertex in common are
+    neighbours.  z is the Getis-Ord Gi* statistic with equal weights: how far the
+    mean share of a zone and its neighbours lies from that of all zones, in
+    standard deviations.  It is null when all shares are equal or a zone
+    neighbours all others.
+    """
+    points = (
+        layer.select("zone_id", F.explode(F.flatten(F.flatten("geometry"))).alias("at"))
+        .select("zone_id", (F.col("at.x") + 0.0).alias("x"), (F.col("at.y") + 0.0).alias("y"))
+        .distinct()
+    )
+    # Few zones meet in a point, so this join makes few rows per vertex.
+    near = points.join(points.withColumnRenamed("zone_id", "near"), ["x", "y"]).where("zone_id <> near")
+    shares = layer.select(F.col("zone_id").alias("near"), F.col("ratio").alias("_near_ratio"))
+    around = (
+        near.select("zone_id", "near")
+        .distinct()
+        .join(shares, "near")
+        .groupBy("zone_id")
+        .agg(F.count(F.lit(1)).alias("n_neighbours"), F.sum("_near_ratio").alias("_sum"))
+    )
+    overall = layer.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("ratio").alias("mean"),
+        F.stddev_pop("ratio").alias("deviation"),
+        (F.min("ratio") < F.max("ratio")).alias("varied"),
+    )
+    k, n = F.col("n_neighbours") + 1, F.col("n")
+    total = F.col("ratio") + F.coalesce("_sum", F.lit(0.0))
+    z = (total - k * F.col("mean")) / (F.col("deviation") * F.sqrt((n * k - k * k) / (n - 1)))
+    return (
+        layer.select("zone_id", "ratio")
+        .join(around, "zone_id", "left")
+        .withColumn("n_neighbours", F.coalesce("n_neighbours", F.lit(0)).cast("bigint"))
+        .join(F.broadcast(overall))  # one row
+        .select("zone_id", "ratio", "n_neighbours", F.when(F.col("varied") & (k < n), z).alias("z"))
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fixture_data import sightings_df, zones_df
 
-from avimap.plans import range_report, species, zone_share
+from avimap.plans import quality, range_report, species, zone_share
 from avimap.plans.prepare import tag_observations
 
 
@@ -34,3 +34,10 @@ def test_shares_aggregate_partially_without_python(spark, scratch):
     plan = _plan(zone_share.all_species_zone_shares(tagged))
     assert "partial_sum" in plan
     assert "EvalPython" not in plan
+
+
+def test_latest_revisions_sort_and_shuffle_once(spark, scratch):
+    sightings_df(spark).write.parquet(f"{scratch}/s")
+    plan = _plan(quality.latest_sighting_revisions(spark.read.parquet(f"{scratch}/s")))
+    assert plan.count("Exchange") == 1
+    assert plan.count("Sort [") == 1
