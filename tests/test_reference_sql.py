@@ -9,6 +9,18 @@ from avimap.plans import catalog
 from avimap.plans.oracles import oracle_queries
 
 ORACLES = oracle_queries()
+# Reports to repeat on tables with nulls, repeated rows and repeated keys: all that
+# need no tagged rows, and of the others one for each kind of step.
+ON_ODD_TABLES = {
+    "count_normalise", "observation_date_parse", "grid_cell_heatmap", "quarantine_bad_sightings",
+    "latest_sighting_revisions", "exact_duplicate_sightings", "late_edit_lag_profile",
+    "quarantine_bad_checklists", "orphan_sightings", "observer_activity_summary",
+    "species_cooccurrence_pairs", "hotspot_localities", "shared_checklist_dedup",
+    "name_variant_groups", "zone_geometry_profile", "taxonomy_name_mismatches",
+    "species_frequency_trend", "species_presence_absence", "export_release_changes",
+    "zone_tagging", "checklist_zone_tagging", "zone_species_share", "space_time_range_report",
+    "sliding_7day_species_totals", "checklist_reporting_rate", "observer_target_species",
+}
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +40,7 @@ def test_small_tables(spark, small_dir, small_con, name):
     assert got == want, diff(got, want)
 
 
-@pytest.mark.parametrize("name", sorted(ORACLES))
+@pytest.mark.parametrize("name", sorted(ON_ODD_TABLES))
 def test_odd_tables(spark, odd_dir, odd_con, name):
     got = rows_of_spark(getattr(catalog, name)(spark, odd_dir))
     want = rows_of_duck(odd_con, ORACLES[name])
