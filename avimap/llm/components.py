@@ -16,7 +16,7 @@ def _lowest(pairs: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Label the nodes of ``links`` (columns a, b) with the lowest node they reach.
+    """Label the nodes of ``links`` (two columns) with the lowest node they reach.
 
     Returns (node, component) for every node with a link to another one.
     Alternates the large-star and small-star steps, which need a number of
@@ -25,7 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Null ends, loops and repeated links are ignored.
     """
     edges = stored(
-        links.where("a <> b")
+        links.toDF("a", "b")
+        .where("a <> b")
         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         .distinct(),
         "links",

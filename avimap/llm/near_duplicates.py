@@ -96,13 +96,16 @@ def identify(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, "doc_id long, text_hash long, n_shingles long, set_id long, bits binary")
 
 
-def frequency_levels(docs: DataFrame) -> np.ndarray:
-    """For each of COUNTERS hash slots, whether its shingles count as frequent.
+def frequency_levels(docs: DataFrame, n_shingles: int) -> np.ndarray:
+    """For each of COUNTERS hash slots, whether its shingles count as frequent, as bits.
 
     The counters cover every shingle of every document; their number is fixed,
     and so is the size of what comes back.  A slot is frequent if its count is
-    far above what chance puts there.  The choice only affects speed.
+    far above what chance puts there when ``n_shingles``, the sizes of all sets
+    together, are dealt out.  The choice only affects speed.
     """
+    mean = n_shingles / COUNTERS
+    limit = mean + 2.5 * mean**0.5 + RARE_SETS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.uint32)
@@ -122,18 +125,15 @@ def frequency_levels(docs: DataFrame) -> np.ndarray:
             for block, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 part = np.frombuffer(counts, "<u2").astype(np.uint64)
                 sums[block] = sums.get(block, np.uint64(0)) + part
-        yield pa.record_batch(
-            [pa.array(list(sums), pa.int64()), pa.array([s.tobytes() for s in sums.values()], pa.binary())],
-            ["block", "counts"],
-        )
+        bits = [np.packbits(s > limit).tobytes() for s in sums.values()]
+        yield pa.record_batch([pa.array(list(sums), pa.int64()), pa.array(bits, pa.binary())], ["block", "bits"])
 
-    schema = "block long, counts binary"
-    parts = docs.select("text").mapInArrow(count, schema).repartition(COUNTERS // COUNTER_BLOCK, "block")
-    totals = np.zeros((COUNTERS // COUNTER_BLOCK, COUNTER_BLOCK), np.uint64)
-    for row in parts.mapInArrow(add, schema).toLocalIterator():
-        totals[row.block] = np.frombuffer(row.counts, np.uint64)
-    mean = totals.mean()
-    return np.packbits(totals.ravel() > mean + 2.5 * np.sqrt(mean) + RARE_SETS)
+    parts = docs.select("text").mapInArrow(count, "block long, counts binary")
+    parts = parts.repartition(COUNTERS // COUNTER_BLOCK, "block").mapInArrow(add, "block long, bits binary")
+    frequent = np.zeros((COUNTERS // COUNTER_BLOCK, COUNTER_BLOCK // 8), np.uint8)
+    for row in parts.collect():
+        frequent[row.block] = np.frombuffer(row.bits, np.uint8)
+    return frequent.ravel()
 
 
 def signatures(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
@@ -172,7 +172,7 @@ def _similar_size(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return 100 * np.minimum(a, b) >= SIMILARITY_PERCENT * np.maximum(a, b)
 
 
-def candidates(docs: DataFrame, n_signatures: int) -> DataFrame:
+def candidates(docs: DataFrame, n_shingles: int) -> DataFrame:
     """Pairs of sets that share a signature, and the groups too large for that.
 
     Rows are (a, b, group).  Where ``group`` is null, a and b are a pair of
@@ -180,8 +180,8 @@ def candidates(docs: DataFrame, n_signatures: int) -> DataFrame:
     with one of them (a), and a row (null, set id, group) per member as well.
     """
     spark = docs.sparkSession
-    tasks = task_count(spark, n_signatures, SIGNATURES_PER_TASK)
-    frequent = spark.sparkContext.broadcast(frequency_levels(docs))
+    tasks = task_count(spark, n_shingles * (101 - SIMILARITY_PERCENT) // 100, SIGNATURES_PER_TASK)
+    frequent = spark.sparkContext.broadcast(frequency_levels(docs, n_shingles))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, int, int]] = []
@@ -398,7 +398,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     rows = rows.drop("bits")
     n = rows.agg(F.sum("n_shingles")).first()[0] or 0
-    found = stored(candidates(docs, n * (101 - SIMILARITY_PERCENT) // 100), "candidates")
+    found = stored(candidates(docs, n), "candidates")
     pairs = found.where("group IS NULL").select("a", "b").distinct()
     links = stored(verified(docs, sets, plausible(pairs, sets)), "verified-links")
     labels = connected_components(links)
@@ -411,7 +411,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = stored(members.join(sets.withColumnRenamed("set_id", "node"), "node"), "open-groups")
     more = stored(verified(docs, sets, pairs_within(members)), "verified-links")
     if not more.isEmpty():
-        labels = connected_components(links.union(more))
+        # The components found so far stand for their links.
+        labels = connected_components(labels.select("node", "component").union(more))
 
     sets = sets.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
     sets = sets.withColumn("component", F.coalesce("component", "set_id"))

@@ -33,6 +33,7 @@ from avimap.sources.tables import read_table
 
 END_ID = 2
 SAMPLE_DOCUMENTS = 1000
+SAMPLE_BYTES = 16_384
 DICTIONARY_BYTES = 112_640
 BLOCK_BYTES = 4 << 20
 BLOCKS = (
@@ -49,12 +50,14 @@ def _id_arrays(texts: pa.Array, vocabulary: str, end_id: int) -> list[np.ndarray
 
 
 def train_dictionary(docs: DataFrame, vocabulary: str, sample: int = SAMPLE_DOCUMENTS) -> bytes:
-    """A dictionary for the ids of ``docs``, from at most ``sample`` of their texts.
+    """A dictionary for the ids of ``docs``, from at most ``sample`` of their shorter texts.
 
-    It only affects how small the files get.  Too few texts to train on give a
-    dictionary of their plain ids, and an empty table gives none.
+    It only affects how small the files get, and long texts (over SAMPLE_BYTES)
+    gain nothing from one.  Too few texts to train on give a dictionary of their
+    plain ids, and a table without short texts gives none.
     """
-    rows = docs.select("text").where("text <> ''").orderBy(F.xxhash64("text")).limit(sample)
+    short = (F.col("text") != "") & (F.octet_length("text") <= SAMPLE_BYTES)
+    rows = docs.select("text").where(short).orderBy(F.xxhash64("text")).limit(sample)
     texts = pa.array([r.text for r in rows.collect()], pa.string())
     arrays = [a.tobytes() for a in _id_arrays(texts, vocabulary, END_ID)]
     try:
