@@ -24,6 +24,7 @@ from avimap.sources.tables import read_table
 
 BLOCK_WORDS = 64
 SHARD_SLOTS = 50_000
+SHARDS_PER_TASK = 4
 WEIGHTS = (3.0, 1.0, 2.0)
 SHARE = 1.5
 MOST_REPEATS = 2.0
@@ -163,7 +164,7 @@ def draw_slots(plan: DataFrame, shard_slots: int = SHARD_SLOTS) -> DataFrame:
     dealt = plan.where("slots > 0").select("number", "blocks", "slots").mapInArrow(
         deal, "number long, blocks long, shard long, start long, n long"
     )
-    return dealt.repartition("shard", "number").mapInArrow(
+    return dealt.repartition(-(-shards // SHARDS_PER_TASK), "shard", "number").mapInArrow(
         fill, "shard long, slot long, number long, epoch long, block long"
     )
 
@@ -190,7 +191,9 @@ def mix_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> tuple[Data
         F.explode(F.sequence(F.floor(F.col("start") / width), last)).alias("block"),
     )
     n = F.least("end", (F.col("block") + 1) * width) - F.greatest("start", F.col("block") * width)
-    pieces = spread.withColumn("n", n).drop("end").join(draw_slots(plan), ["number", "block"])
+    # Spark takes the slots for as few as the sources they are drawn for, and would broadcast them.
+    slots = draw_slots(plan).hint("merge")
+    pieces = spread.withColumn("n", n).drop("end").join(slots, ["number", "block"])
     return placed, pieces
 
 

@@ -218,6 +218,11 @@ def test_mixture_meets_its_targets(documents):
     assert sum(len(r.text.split()) for r in texts) == sum(r.taken for r in found)
 
 
+def test_slots_of_the_mixture_are_shuffled_not_broadcast(documents):
+    _, pieces = mixing.mix_documents(documents([(i, "a few words", "s") for i in range(9)]))
+    assert "Broadcast" not in pieces._jdf.queryExecution().executedPlan().toString()
+
+
 def test_permutation_reaches_every_index_once():
     for size in (1, 2, 3, 100, 1025):
         assert sorted(mixing.permuted(np.arange(size), size, 7)) == list(range(size))
