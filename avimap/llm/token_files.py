@@ -56,9 +56,12 @@ def train_dictionary(docs: DataFrame, vocabulary: str, sample: int = SAMPLE_DOCU
     gain nothing from one.  Too few texts to train on give a dictionary of their
     plain ids, and a table without short texts gives none.
     """
+    # Tasks send few texts each, however many tasks there are: a hash leaves about 2 * sample in all.
     short = (F.col("text") != "") & (F.octet_length("text") <= SAMPLE_BYTES)
-    rows = docs.select("text").where(short).orderBy(F.xxhash64("text")).limit(sample)
-    texts = pa.array([r.text for r in rows.collect()], pa.string())
+    rows = docs.where(short).select("text", F.xxhash64("doc_id", "text").alias("draw"))
+    share = max(1, rows.count() // (2 * sample))
+    drawn = rows.where(F.pmod("draw", F.lit(share)) == 0).orderBy("draw").limit(sample)
+    texts = pa.array([r.text for r in drawn.collect()], pa.string())
     arrays = [a.tobytes() for a in _id_arrays(texts, vocabulary, END_ID)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, arrays).as_bytes()

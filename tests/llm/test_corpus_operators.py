@@ -70,6 +70,14 @@ def test_token_files_round_trip(spark, documents, scratch):
         start += len(ids)
 
 
+def test_the_dictionary_sample_is_spread_and_bounded(documents, monkeypatch):
+    seen = []
+    monkeypatch.setattr(token_files, "_id_arrays", lambda texts, *_: seen.extend(texts.to_pylist()) or [])
+    rows = [(i, f"text {i}" if i % 2 else "one text that many share", "s") for i in range(2000)]
+    assert token_files.train_dictionary(documents(rows), "", sample=50) == b""
+    assert len(seen) == 50 and 10 < len(set(seen)) < 50
+
+
 def brute_force_groups(rows):
     sets = []
     for _, text, _ in rows:
