@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from avimap.llm.storage import stored
 from avimap.sources.tables import read_table
 
-BOILERPLATE_RATIO = 0.05
+BOILERPLATE_RATIO = 0.002
 LEAST_PAGES = 3
 
 
@@ -20,13 +20,15 @@ def boilerplate_lines(
 ) -> DataFrame:
     """Lines on more than ``ratio`` of their site's pages: (site, lines as sorted hashes).
 
-    A page counts once for a line, however often it has it.  A site keeps at
-    most 1 / ratio times the lines of an average page, so the arrays stay short.
+    A page counts once for a line, however often it has it, and pages with equal
+    texts count as one: copies of an article do not make its lines boilerplate.
+    A site keeps at most 1 / ratio times the lines of an average page.
     """
-    pages = docs.select(F.col(site).alias("site"), F.split("text", "\n").alias("lines"))
-    totals = pages.groupBy(F.col("site").alias("of")).agg(F.count(F.lit(1)).alias("pages"))
+    pages = docs.select(F.col(site).alias("site"), F.xxhash64("text").alias("page"), F.split("text", "\n").alias("lines"))
+    totals = pages.groupBy(F.col("site").alias("of")).agg(F.count_distinct("page").alias("pages"))
     found = (
-        pages.select("site", F.explode(_hashes("lines", distinct=True)).alias("line"))
+        pages.select("site", "page", F.explode(_hashes("lines", distinct=True)).alias("line"))
+        .distinct()
         .groupBy("site", "line")
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") >= least_pages)

@@ -211,6 +211,13 @@ def test_lines_of_a_site_are_dropped(documents):
     assert found[20].text == "About us\nown 0" and found[40].text is None and len(found) == len(rows)
 
 
+def test_rare_notices_are_dropped_but_not_the_lines_of_copies(documents):
+    rows = [(i, f"own {i}\nAll rights reserved." if i < 4 else f"own {i}", "a") for i in range(500)]
+    rows += [(500 + i, "copied article\nits second line", "a") for i in range(9)]
+    found = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(documents(rows)).collect()}
+    assert found == {i: "copied article\nits second line" if i >= 500 else f"own {i}" for i in range(509)}
+
+
 def test_mixture_meets_its_targets(documents):
     rows = [(i, " ".join(words(i, 100 + i)), f"s{i % 3}" if i % 7 else None) for i in range(300)] + [(999, None, "s0")]
     found = mixing.words_taken(documents(rows)).collect()
