@@ -1,17 +1,17 @@
 """Main text of web pages, by the template that the pages of a site share.
 
-Every element that can hold blocks is a token, named by its path.  Tokens of
-one site that occur equally often on each of its pages have equal occurrence
-vectors and form an equivalence class: they come from the site's template
-rather than from an article.  Classes whose tokens come once a page nest by
-their paths into the template.  Between them lie slots, and the one that
-gathers most text, apart from menus, adverts and the like, is the article.
+Elements that can hold blocks are named by their paths.  Those that come once a
+page on most pages of a site are its template.  The article's slot is the lowest
+of them that encloses all text outside menus, adverts and the like, so a title
+and a text that have elements of their own, or a text in several equal elements,
+stay together.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -23,6 +23,8 @@ from avimap.sources.tables import read_table
 
 # Share of a site's pages that a part of its template must be on.
 TEMPLATE_SHARE = 0.5
+# Share of a site's text that the slot of its articles holds at least, whatever the rest of the pages looks like.
+SLOT_SHARE = 0.9
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -57,6 +59,7 @@ def _label(name: str, rest: str) -> str:
     return ".".join([name, *dict.fromkeys(words)])
 
 
+@lru_cache(1 << 14)
 def is_aside(path: str) -> bool:
     """Whether an element of the path marks text that is not the article's."""
     inside = False
@@ -114,15 +117,17 @@ def blocks(html: str) -> Iterator[tuple[str, str, int]]:
     yield from block()
 
 
-def main_text(html: str | None, slot: str | None) -> str:
+def main_text(html: str | None, slot: str | None, menus: Iterable[str] = ()) -> str:
     """The article of a page: the text in the template's slot for it, block by block.
 
-    A page without that slot gives the text of its own article or main element,
-    and one without those gives all text that no menu or the like holds.
+    Text in ``menus`` is left out.  A page without that slot gives the text of its
+    own article or main element, and one without those gives all text that no menu
+    or the like holds.
     """
     found = [(path, text) for path, text, _ in blocks(html or "") if text and not is_aside(path)]
+    found = [x for x in found if not any(_within(x[0], menu) for menu in menus)] or found
     for inside in (
-        lambda path: slot is not None and f"{path}/".startswith(f"{slot}/"),
+        lambda path: slot is not None and _within(path, slot),
         lambda path: any(x.split(".", 1)[0] in _ARTICLES for x in path.split("/")),
     ):
         chosen = [text for path, text in found if inside(path)]
@@ -131,11 +136,60 @@ def main_text(html: str | None, slot: str | None) -> str:
     return " ".join(text for _, text in found)
 
 
-def _article_slot(path: str) -> str:
-    """The outermost article or main element of the path, or else the path itself."""
-    labels = path.split("/")
-    at = [i for i, x in enumerate(labels) if x.split(".", 1)[0] in _ARTICLES]
-    return "/".join(labels[: at[0] + 1]) if at else path
+def _within(path: str, element: str) -> bool:
+    return f"{path}/".startswith(f"{element}/")
+
+
+@lru_cache(1 << 14)
+def _enclosing(path: str) -> tuple[str, ...]:
+    """The page itself, as an empty path, and all elements down to the path's own."""
+    labels = path.split("/") if path else []
+    return tuple("/".join(labels[:i]) for i in range(len(labels) + 1))
+
+
+def page_elements(html: str) -> dict[str, list[int]]:
+    """By path: how often an element comes, the text anywhere in it, and the text not in elements below it.
+
+    Text is in characters, with those in links counted against it.  The empty
+    path stands for the page.  Menus and the like are left out.
+    """
+    found: dict[str, list[int]] = {"": [1, 0, 0]}
+    for path, text, links in blocks(html):
+        if is_aside(path):
+            continue
+        if not text:
+            found.setdefault(path, [0, 0, 0])[0] += 1
+            continue
+        chars = len(text) - 2 * links
+        found[path][2] += chars
+        for element in _enclosing(path):
+            found[element][1] += chars
+    return found
+
+
+def choose_slot(elements: list[dict]) -> tuple[str | None, list[str]]:
+    """The slot of a site's articles, and the elements that hold mostly links.
+
+    ``elements`` are those on most pages of the site, the page itself among them.
+    """
+    page = next(e for e in elements if not e["path"])
+    once = [e for e in elements if e["path"] and e["n"] == e["pages"]]
+    menus = [e["path"] for e in elements if e["path"] and e["chars"] < 0]
+
+    def text_in(element: dict) -> int:  # links no longer count against it
+        return element["chars"] - sum(min(e["own"], 0) for e in elements if _within(e["path"], element["path"]))
+
+    total = page["chars"] - sum(min(e["own"], 0) for e in elements)
+    tagged = [e for e in once if e["path"].rsplit("/", 1)[-1].split(".", 1)[0] in _ARTICLES]
+    best = max(tagged, key=lambda e: (e["chars"], -len(e["path"]), e["path"]), default=None)
+    if best and text_in(best) * 2 >= total:
+        return best["path"], menus
+    # Where most pages have text of their own.
+    places = [e["path"] for e in elements if e["own"] > 0 and e["with_own"] >= page["pages"] * TEMPLATE_SHARE]
+    around = [
+        e["path"] for e in once if text_in(e) >= total * SLOT_SHARE and all(_within(p, e["path"]) for p in places)
+    ]
+    return max(around, key=lambda path: (path.count("/"), path), default=None), menus
 
 
 def site(url: str = "url") -> F.Column:
@@ -144,47 +198,49 @@ def site(url: str = "url") -> F.Column:
 
 
 def article_slots(pages: DataFrame) -> DataFrame:
-    """The slot of the article in each site's template: (site, slot).
+    """The slot of the article in each site's template: (site, slot, menus).
 
-    Occurrence vectors are summed up as hashes of pages with their counts, so a
-    site's tokens are grouped without bringing its pages together.
+    Only elements on most pages of a site are brought together, so their number
+    is that of a page's elements, however many pages a site has.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["site", "page", "path", "n", "chars", "own"]
+        types = [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
         for batch in batches:
-            rows = []
-            for host, page, html in zip(*(batch.column(k).to_pylist() for k in ("site", "page", "html")), strict=True):
-                seen: dict[str, list[int]] = {}
-                for path, text, links in blocks(html):
-                    token = seen.setdefault(path, [0, 0])
-                    token[0] += not text
-                    token[1] += len(text) - 2 * links  # blocks of links count against a slot
-                for path, (n, chars) in seen.items():
-                    if path:
-                        slot = None if is_aside(path) else _article_slot(path)
-                        rows.append((host, page, path, n, chars, slot))
-            names = ["site", "page", "path", "n", "chars", "slot"]
-            types = [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string()]
-            columns = zip(*rows, strict=True) if rows else [()] * 6
+            rows = [
+                (host, page, path, *counts)
+                for host, page, html in zip(*(batch.column(k).to_pylist() for k in ("site", "page", "html")), strict=True)
+                for path, counts in page_elements(html).items()
+            ]
+            columns = zip(*rows, strict=True) if rows else [()] * len(names)
             yield pa.record_batch([pa.array(list(c), t) for c, t in zip(columns, types, strict=True)], names)
 
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots, menus = [], []
+            for elements in batch.column("elements").to_pylist():
+                slot, links = choose_slot(elements)
+                slots.append(slot)
+                menus.append(links)
+            columns = [batch.column("site"), pa.array(slots, pa.string()), pa.array(menus, pa.list_(pa.string()))]
+            yield pa.record_batch(columns, ["site", "slot", "menus"])
+
     rows = pages.where("html <> ''").select(site().alias("site"), F.xxhash64("url", "html").alias("page"), "html")
-    tokens = rows.mapInArrow(describe, "site string, page long, path string, n long, chars long, slot string")
-    vector = F.sum(F.xxhash64("page", "n").cast("decimal(38,0)")).alias("vector")
-    tokens = tokens.groupBy("site", "path").agg(
-        vector, F.count(F.lit(1)).alias("pages"), F.sum("n").alias("n"), F.sum("chars").alias("chars"), F.max("slot").alias("slot")
-    )
-    token = F.struct("path", "slot", "chars")
-    classes = tokens.groupBy("site", "vector", "pages").agg(
-        F.max(F.col("n") == F.col("pages")).alias("once"), F.collect_list(token).alias("tokens")
-    )
-    template = classes.groupBy("site").agg(
-        F.max("pages").alias("all_pages"), F.collect_list(F.struct("pages", "once", "tokens")).alias("classes")
+    found = rows.mapInArrow(describe, "site string, page long, path string, n long, chars long, own long")
+    found = found.groupBy("site", "path").agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.sum("n").alias("n"),
+        F.sum("chars").alias("chars"),
+        F.sum("own").alias("own"),
+        F.count_if(F.col("own") > 0).alias("with_own"),
     )
-    valid = F.filter("classes", lambda c: c["once"] & (c["pages"] >= F.col("all_pages") * TEMPLATE_SHARE))
-    parts = template.select("site", F.explode(F.flatten(F.transform(valid, lambda c: c["tokens"]))).alias("t"))
-    slots = parts.where("t.slot IS NOT NULL").groupBy("site", F.col("t.slot").alias("slot")).agg(F.sum("t.chars").alias("chars"))
-    return slots.groupBy("site").agg(F.max_by("slot", F.struct("chars", "slot")).alias("slot"))
+    found = stored(found, "page-elements")
+    totals = found.where("path = ''").select(F.col("site").alias("of"), F.col("pages").alias("all_pages"))
+    template = found.join(totals, F.col("site").eqNullSafe(F.col("of"))).where(F.col("pages") >= F.col("all_pages") * TEMPLATE_SHARE)
+    element = F.struct("path", "pages", "n", "chars", "own", "with_own")
+    sites = template.groupBy("site").agg(F.collect_list(element).alias("elements"))
+    return sites.mapInArrow(choose, "site string, slot string, menus array<string>")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -203,13 +259,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             for start in range(0, len(batch), 1024):
                 part = batch.slice(start, 1024)
                 texts = [
-                    main_text(html, slot)
-                    for html, slot in zip(part.column("html").to_pylist(), part.column("slot").to_pylist(), strict=True)
+                    main_text(html, slot, menus or ())
+                    for html, slot, menus in zip(*(part.column(k).to_pylist() for k in ("html", "slot", "menus")), strict=True)
                 ]
                 columns = [part.column("page_id"), part.column("url"), pa.array(texts, pa.string())]
                 yield pa.record_batch([*columns, pa.array([len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])
 
-    return rows.select("page_id", "url", "html", "slot").mapInArrow(
+    return rows.select("page_id", "url", "html", "slot", "menus").mapInArrow(
         extract, "page_id long, url string, text string, n_chars long"
     )
 
