@@ -1,17 +1,22 @@
 """Main text of web pages, by the template that the pages of a site share.
 
-Elements that can hold blocks are named by their paths.  Those that come once a
-page on most pages of a site are its template.  The article's slot is the lowest
-of them that encloses all text outside menus, adverts and the like, so a title
-and a text that have elements of their own, or a text in several equal elements,
-stay together.
+Tokens are the elements that can hold blocks, named by their paths, and the
+blocks of text in them.  Tokens that occur equally often on each page of a site
+have equal occurrence vectors and form an equivalence class.  A block of text in
+the class of an element around it comes with that element on every page, so it
+belongs to the template, like a notice or an advert, and not to an article.
+
+The article's slot is the lowest element that comes once a page and encloses all
+other text outside menus and the like, so a title and a text that have elements
+of their own, or a text in several equal elements, stay together.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -25,6 +30,8 @@ from avimap.sources.tables import read_table
 TEMPLATE_SHARE = 0.5
 # Share of a site's text that the slot of its articles holds at least, whatever the rest of the pages looks like.
 SLOT_SHARE = 0.9
+# On fewer different pages, equal texts may be chance.
+LEAST_PAGES = 6
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -117,15 +124,18 @@ def blocks(html: str) -> Iterator[tuple[str, str, int]]:
     yield from block()
 
 
-def main_text(html: str | None, slot: str | None, menus: Iterable[str] = ()) -> str:
+def main_text(html: str | None, slot: str | None, menus: Iterable[str] = (), repeated: Collection[int] = ()) -> str:
     """The article of a page: the text in the template's slot for it, block by block.
 
-    Text in ``menus`` is left out.  A page without that slot gives the text of its
-    own article or main element, and one without those gives all text that no menu
-    or the like holds.
+    Text in ``menus`` and the template's ``repeated`` texts are left out, unless a
+    page has no other.  A page without that slot gives the text of its own article
+    or main element, and one without those gives all text that no menu or the like
+    holds.
     """
     found = [(path, text) for path, text, _ in blocks(html or "") if text and not is_aside(path)]
     found = [x for x in found if not any(_within(x[0], menu) for menu in menus)] or found
+    if repeated:
+        found = [x for x in found if text_key(*x) not in repeated] or found
     for inside in (
         lambda path: slot is not None and _within(path, slot),
         lambda path: any(x.split(".", 1)[0] in _ARTICLES for x in path.split("/")),
@@ -136,6 +146,11 @@ def main_text(html: str | None, slot: str | None, menus: Iterable[str] = ()) ->
     return " ".join(text for _, text in found)
 
 
+def text_key(path: str, text: str) -> int:
+    """Names a text at its place in 64 bits."""
+    return int.from_bytes(blake2b(f"{path}\n{text}".encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
 def _within(path: str, element: str) -> bool:
     return f"{path}/".startswith(f"{element}/")
 
@@ -147,31 +162,51 @@ def _enclosing(path: str) -> tuple[str, ...]:
     return tuple("/".join(labels[:i]) for i in range(len(labels) + 1))
 
 
-def page_elements(html: str) -> dict[str, list[int]]:
-    """By path: how often an element comes, the text anywhere in it, and the text not in elements below it.
+def page_tokens(html: str) -> tuple[int, dict[tuple[str, int | None], list[int]]]:
+    """A key of the page's text, and its tokens: elements by (path, None), texts by (path, key).
 
-    Text is in characters, with those in links counted against it.  The empty
-    path stands for the page.  Menus and the like are left out.
+    Each has how often it comes, the text anywhere in it, and the text not in
+    elements below it, in characters, with those in links counted against it.
+    The empty path stands for the page.  Menus and the like are left out.
     """
-    found: dict[str, list[int]] = {"": [1, 0, 0]}
+    found: dict[tuple[str, int | None], list[int]] = {("", None): [1, 0, 0]}
+    page = blake2b(digest_size=8)
     for path, text, links in blocks(html):
         if is_aside(path):
             continue
         if not text:
-            found.setdefault(path, [0, 0, 0])[0] += 1
+            found.setdefault((path, None), [0, 0, 0])[0] += 1
             continue
-        chars = len(text) - 2 * links
-        found[path][2] += chars
+        chars, key = len(text) - 2 * links, text_key(path, text)
+        page.update(key.to_bytes(8, "big", signed=True))
+        same = found.setdefault((path, key), [0, 0, 0])
+        same[0] += 1
+        same[1] += chars
+        found[path, None][2] += chars
         for element in _enclosing(path):
-            found[element][1] += chars
-    return found
+            found[element, None][1] += chars
+    return int.from_bytes(page.digest(), "big", signed=True), found
 
 
-def choose_slot(elements: list[dict]) -> tuple[str | None, list[str]]:
-    """The slot of a site's articles, and the elements that hold mostly links.
+def choose_slot(tokens: list[dict]) -> tuple[str | None, list[str], list[int]]:
+    """The slot of a site's articles, the elements that hold mostly links, and the template's texts.
 
-    ``elements`` are those on most pages of the site, the page itself among them.
+    ``tokens`` are those on most pages of the site, the page itself among them.
     """
+    elements = {t["path"]: dict(t) for t in tokens if t["text"] is None}
+    repeated = []
+    for t in tokens:
+        around = [elements[path] for path in _enclosing(t["path"]) if path in elements]
+        if t["text"] is None or t["pages"] < LEAST_PAGES or all(e["vector"] != t["vector"] for e in around):
+            continue
+        repeated.append(t["text"])
+        for e in around:
+            e["chars"] -= t["chars"]
+        around[-1]["own"] -= t["chars"]
+    return *_slot_and_menus(list(elements.values())), repeated
+
+
+def _slot_and_menus(elements: list[dict]) -> tuple[str | None, list[str]]:
     page = next(e for e in elements if not e["path"])
     once = [e for e in elements if e["path"] and e["n"] == e["pages"]]
     menus = [e["path"] for e in elements if e["path"] and e["chars"] < 0]
@@ -198,49 +233,48 @@ def site(url: str = "url") -> F.Column:
 
 
 def article_slots(pages: DataFrame) -> DataFrame:
-    """The slot of the article in each site's template: (site, slot, menus).
+    """The slot of the article in each site's template: (site, slot, menus, repeated).
 
-    Only elements on most pages of a site are brought together, so their number
-    is that of a page's elements, however many pages a site has.
+    Only tokens on most pages of a site are brought together, so their number is
+    about that of one page, however many pages a site has.  Pages with equal text
+    count once: many copies of an article do not make it a template.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["site", "page", "path", "n", "chars", "own"]
-        types = [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
+        names = ["site", "page", "path", "text", "n", "chars", "own"]
+        types = [pa.string(), pa.int64(), pa.string(), *[pa.int64()] * 4]
         for batch in batches:
-            rows = [
-                (host, page, path, *counts)
-                for host, page, html in zip(*(batch.column(k).to_pylist() for k in ("site", "page", "html")), strict=True)
-                for path, counts in page_elements(html).items()
-            ]
+            rows = []
+            for host, html in zip(batch.column("site").to_pylist(), batch.column("html").to_pylist(), strict=True):
+                page, tokens = page_tokens(html)
+                rows += [(host, page, *token, *counts) for token, counts in tokens.items()]
             columns = zip(*rows, strict=True) if rows else [()] * len(names)
             yield pa.record_batch([pa.array(list(c), t) for c, t in zip(columns, types, strict=True)], names)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slots, menus = [], []
-            for elements in batch.column("elements").to_pylist():
-                slot, links = choose_slot(elements)
-                slots.append(slot)
-                menus.append(links)
-            columns = [batch.column("site"), pa.array(slots, pa.string()), pa.array(menus, pa.list_(pa.string()))]
-            yield pa.record_batch(columns, ["site", "slot", "menus"])
-
-    rows = pages.where("html <> ''").select(site().alias("site"), F.xxhash64("url", "html").alias("page"), "html")
-    found = rows.mapInArrow(describe, "site string, page long, path string, n long, chars long, own long")
-    found = found.groupBy("site", "path").agg(
+            chosen = [choose_slot(tokens) for tokens in batch.column("tokens").to_pylist()]
+            types = [pa.string(), pa.list_(pa.string()), pa.list_(pa.int64())]
+            columns = [pa.array([x[i] for x in chosen], t) for i, t in enumerate(types)]
+            yield pa.record_batch([batch.column("site"), *columns], ["site", "slot", "menus", "repeated"])
+
+    rows = pages.where("html <> ''").select(site().alias("site"), "html")
+    found = rows.mapInArrow(describe, "site string, page long, path string, text long, n long, chars long, own long")
+    found = found.groupBy("site", "page", "path", "text").agg(*(F.max(k).alias(k) for k in ("n", "chars", "own")))
+    found = found.groupBy("site", "path", "text").agg(
+        F.bit_xor(F.xxhash64("page", "n")).alias("vector"),
         F.count(F.lit(1)).alias("pages"),
         F.sum("n").alias("n"),
         F.sum("chars").alias("chars"),
         F.sum("own").alias("own"),
         F.count_if(F.col("own") > 0).alias("with_own"),
     )
-    found = stored(found, "page-elements")
-    totals = found.where("path = ''").select(F.col("site").alias("of"), F.col("pages").alias("all_pages"))
+    found = stored(found.where(F.col("text").isNull() | (F.col("pages") >= LEAST_PAGES)), "page-tokens")
+    totals = found.where("path = '' AND text IS NULL").select(F.col("site").alias("of"), F.col("pages").alias("all_pages"))
     template = found.join(totals, F.col("site").eqNullSafe(F.col("of"))).where(F.col("pages") >= F.col("all_pages") * TEMPLATE_SHARE)
-    element = F.struct("path", "pages", "n", "chars", "own", "with_own")
-    sites = template.groupBy("site").agg(F.collect_list(element).alias("elements"))
-    return sites.mapInArrow(choose, "site string, slot string, menus array<string>")
+    token = F.struct("path", "text", "vector", "pages", "n", "chars", "own", "with_own")
+    sites = template.groupBy("site").agg(F.collect_list(token).alias("tokens"))
+    return sites.mapInArrow(choose, "site string, slot string, menus array<string>, repeated array<long>")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -258,14 +292,15 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), 1024):
                 part = batch.slice(start, 1024)
+                inputs = (part.column(k).to_pylist() for k in ("html", "slot", "menus", "repeated"))
                 texts = [
-                    main_text(html, slot, menus or ())
-                    for html, slot, menus in zip(*(part.column(k).to_pylist() for k in ("html", "slot", "menus")), strict=True)
+                    main_text(html, slot, menus or (), frozenset(repeated or ()))
+                    for html, slot, menus, repeated in zip(*inputs, strict=True)
                 ]
                 columns = [part.column("page_id"), part.column("url"), pa.array(texts, pa.string())]
                 yield pa.record_batch([*columns, pa.array([len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])
 
-    return rows.select("page_id", "url", "html", "slot", "menus").mapInArrow(
+    return rows.select("page_id", "url", "html", "slot", "menus", "repeated").mapInArrow(
         extract, "page_id long, url string, text string, n_chars long"
     )
 

@@ -178,16 +178,30 @@ def test_main_text_by_site_template(spark):
 def test_main_text_without_article_elements(spark):
     links = "".join(f'<li><a href="/{i}">Story {{0}} {i}</a></li>' for i in range(5))
     page = f'<body><div class="top"><ul>{links}</ul></div><div class="post"><div class="title">Title {{0}}</div>{{1}}</div></body>'
-    whole = '<div class="text"><p>One {0}</p><p>' + "long " * 99 + "</p></div>"
+    whole = '<div class="text"><p>One {0}</p><p>' + "long{0} " * 99 + "</p></div>"
     parts = "".join(f'<div class="part">Part {n} of {{0}}</div>' for n in range(3))
     rows = [(i, f"http://a.example/{i}", page.format(i, whole.format(i))) for i in range(6)]
     rows += [(i, f"http://b.example/{i}", page.format(i, parts.format(i))) for i in range(6, 12)]
     found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
-    expected = {i: f"Title {i} One {i} " + " ".join(["long"] * 99) for i in range(6)}
+    expected = {i: f"Title {i} One {i} " + " ".join([f"long{i}"] * 99) for i in range(6)}
     expected |= {i: f"Title {i} Part 0 of {i} Part 1 of {i} Part 2 of {i}" for i in range(6, 12)}
     assert {r.page_id: r.text for r in found} == expected
 
 
+def test_texts_of_the_template_are_no_part_of_articles(spark):
+    page = (
+        "<body><article><h1>Title {0}</h1><p>Read our offers today.</p><p>Text of {0}</p>{1}"
+        '<div class="extra"><ul><li>Home</li><li>Shop</li></ul></div></article></body>'
+    )
+    rows = [(i, f"http://a.example/{i}", page.format(i, "<h2>Summary</h2>" if i < 5 else "")) for i in range(8)]
+    same = "<article><p>One text, often copied.</p></article>"
+    rows += [(i, f"http://b.example/{i}", same if i < 18 else f"<article><p>Text {i}</p></article>") for i in range(8, 20)]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    expected = {i: f"Title {i} Text of {i}" + " Summary" * (i < 5) for i in range(8)}
+    expected |= {i: "One text, often copied." if i < 18 else f"Text {i}" for i in range(8, 20)}
+    assert {r.page_id: r.text for r in found} == expected
+
+
 def test_archives_round_trip(spark, scratch):
     long = "<p>" + "ab" * (1 << 23) + "</p>"  # over 16 MiB
     pages = [(3, "http://a/ b", "x" * 100), (2, "http://a", "x" * 100), (4, None, "y" * 99), (5, "u", "y" * 99)]
