@@ -390,10 +390,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     null ids count as larger than all others.  text_hash is Spark's xxhash64 of
     the text, to tell rows with the same id apart.  Further columns are ignored.
     """
+    return groups_with_first(docs).drop("is_first")
+
+
+def groups_with_first(docs: DataFrame) -> DataFrame:
+    """``near_duplicates`` and is_first, which marks one (doc_id, text_hash) of each group.
+
+    It is the smallest, with null ids last.  Texts without words are all marked.
+    """
     rows = stored(identify(docs), "shingle-sets")
     sets = rows.where("set_id IS NOT NULL").groupBy("set_id")
     sets = stored(
-        sets.agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"), F.max("bits").alias("bits")),
+        sets.agg(
+            F.min("doc_id").alias("doc_id"),
+            F.max("n_shingles").alias("n"),
+            F.max("bits").alias("bits"),
+            F.min(_row_order()).alias("first"),
+        ),
         "distinct-sets",
     )
     rows = rows.drop("bits")
@@ -416,10 +429,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     sets = sets.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
     sets = sets.withColumn("component", F.coalesce("component", "set_id"))
-    lowest = sets.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = stored(sets.join(lowest, "component").select("set_id", "component_id"), "named-sets")
+    lowest = sets.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.min("first").alias("lowest"))
+    named = stored(sets.join(lowest, "component").select("set_id", "component_id", "lowest"), "named-sets")
     return rows.join(named, "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_hash"
+        "doc_id",
+        "n_shingles",
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        "text_hash",
+        (F.col("lowest").isNull() | (F.col("lowest") == _row_order())).alias("is_first"),
+    )
+
+
+def _row_order() -> F.Column:
+    """Sorts rows by id, null ids last, and then by text."""
+    return F.struct(
+        F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.col("text_hash").alias("text")
     )
 
 

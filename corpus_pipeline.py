@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from avimap.llm.decontamination import without_benchmark
 from avimap.llm.mixing import mixed_documents
-from avimap.llm.near_duplicates import near_duplicates
+from avimap.llm.near_duplicates import groups_with_first
 from avimap.llm.quality import keep_good_documents
 from avimap.llm.storage import stored
 from avimap.llm.token_files import write_and_check
@@ -28,13 +28,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Documents without an id, which nothing else can refer to, stay.  Of equal
-    rows with the smallest id, one stays.
+    One without an id stays only if its whole group has none.  Of different texts
+    with the smallest id one stays, and of equal rows too.
     """
-    found = near_duplicates(docs)
-    other = found.where("doc_id <> component_id").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text"))
+    found = groups_with_first(docs)
+    other = found.where("NOT is_first").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text"))
     kept = _without(docs, stored(other.distinct(), "copies"))
-    same = found.where("doc_id = component_id").groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text"))
+    same = found.where("is_first").groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text"))
     repeated = stored(same.count().where("count > 1").drop("count"), "repeated-rows")
     if repeated.isEmpty():
         return kept
@@ -43,7 +43,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def _is_row(docs: DataFrame, rows: DataFrame) -> Column:
-    return (docs["doc_id"] == rows["_id"]) & (F.xxhash64(docs["text"]) == rows["_text"])
+    return docs["doc_id"].eqNullSafe(rows["_id"]) & (F.xxhash64(docs["text"]) == rows["_text"])
 
 
 def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:

@@ -313,4 +313,11 @@ def test_one_document_of_each_group_stays(spark, documents):
     text = " ".join(words(1, 50))
     rows = [(5, text, "s"), (3, text + " more", "s"), (3, text + " more", "s"), (9, " ".join(words(2, 50)), "s"), (None, text, "s")]
     kept = corpus_pipeline.keep_one_of_each_group(spark, documents(rows), "")
-    assert sorted(str(r.doc_id) for r in kept.collect()) == ["3", "9", "None"]
+    assert sorted(str(r.doc_id) for r in kept.collect()) == ["3", "9"]
+
+
+def test_groups_without_ids_or_with_a_shared_id_keep_one_document(spark, documents):
+    first, second = (" ".join(words(seed, 50)) for seed in (1, 2))
+    rows = [(None, first, "s"), (None, first, "s"), (None, first + " more", "s"), (4, second, "s"), (4, second + " more", "s")]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, documents(rows), "").collect()
+    assert sorted((str(r.doc_id), r.text.split()[0]) for r in kept) == [("4", second.split()[0]), ("None", first.split()[0])]
