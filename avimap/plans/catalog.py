@@ -110,6 +110,13 @@ def zone_species_share_layer(
     return layer
 
 
+def region_share_layer(
+    spark: SparkSession, tables_dir: str, species_name: str = zone_share.DEFAULT_SPECIES
+) -> DataFrame:
+    """One species' share per region, each region being the zones that share a first digit."""
+    return zone_share.region_share_layer(prepared(spark, tables_dir), tables.zones(spark, tables_dir), species_name)
+
+
 def zone_share_clusters(
     spark: SparkSession, tables_dir: str, species_name: str = zone_share.DEFAULT_SPECIES
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from avimap.functions.counts import normalise_count
+from avimap.operators.region_union import merge_zones
 
 DEFAULT_SPECIES = "Dusky Marsh Tovin"
 
@@ -81,6 +82,38 @@ def zone_species_share_layer(
     return zones.select("zone_id", "geometry").join(shares, "zone_id", "inner")
 
 
+def region_share_layer(
+    tagged: DataFrame, zones: DataFrame, species: str = DEFAULT_SPECIES, prefix_length: int = 1
+) -> DataFrame:
+    """region_id, n_zones, geometry, area, ratio: the share layer for merged zones.
+
+    Zones whose ids start with the same ``prefix_length`` characters form a
+    region with one outline.  Sightings on a border between zones of a region
+    count once in it.  Regions without sightings are left out.
+    """
+    region = F.substring("zone_id", 1, prefix_length).alias("region_id")
+    members = zones.where("geometry IS NOT NULL").select(region, "zone_id", "geometry")
+    n = _n()
+    counts = [F.sum(n).alias("total"), F.sum(F.when(F.col("common_name") == F.lit(species), n)).alias("part")]
+    # Sightings at one place are in the same zones, so any zone of a region has the place's counts.
+    shares = (
+        tagged.groupBy("zone_id", "x", "y")
+        .agg(*counts)
+        .groupBy(region, "x", "y")
+        .agg(F.max("total").alias("total"), F.max("part").alias("part"))
+        .groupBy("region_id")
+        .agg(F.sum("total").alias("total"), F.coalesce(F.sum("part"), F.lit(0)).alias("part"))
+        .select("region_id", _ratio("part", "total"))
+    )
+    sizes = members.groupBy("region_id").agg(F.count(F.lit(1)).alias("n_zones"))
+    return (
+        merge_zones(members)
+        .join(sizes, "region_id")
+        .join(shares, "region_id")
+        .select("region_id", "n_zones", "geometry", "area", "ratio")
+    )
+
+
 def all_species_zone_shares(tagged: DataFrame) -> DataFrame:
     """zone_id, common_name, species_observations, total_observations, ratio.
 
