@@ -41,8 +41,9 @@ RARE_SETS = 3
 ID_BITS = 1 << 24
 SIGNATURES_PER_TASK = 2_000_000
 SETS_PER_CHECK = 64
-BITMAP_BITS = 1024
-GROUP_BLOCK = 256
+# A set's bitmap has 2 to 4 bits for each shingle, and so many at least.
+LEAST_BITS = 256
+GROUP_BLOCK = 2048
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -53,23 +54,35 @@ def set_id(shingles: np.ndarray) -> int:
 
 
 def bitmap(shingles: np.ndarray) -> bytes:
-    """One bit for each shingle, by its hash; some may share one."""
-    bits = np.zeros(BITMAP_BITS, bool)
-    bits[(shingles >> np.uint64(40)).astype(np.int64) % BITMAP_BITS] = True
-    return np.packbits(bits).tobytes()
+    """Bits that each shingle of its hash flips; larger sets have more of them.
+
+    The upper half of a bitmap flips the lower one to give the bitmap of half
+    the size, so sets of similar size can be compared.
+    """
+    bits = max(LEAST_BITS, 1 << (2 * len(shingles) - 1).bit_length()) if len(shingles) else LEAST_BITS
+    flips = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % bits, minlength=bits)
+    return np.packbits((flips & 1).astype(bool)).tobytes()
+
+
+def stacked(bitmaps: list[bytes], size: int) -> np.ndarray:
+    """Bitmaps of ``size`` bytes, or of twice as many, as rows of ``size`` bytes."""
+    rows = np.empty((len(bitmaps), size // 8), np.uint64)
+    long = np.array([len(x) > size for x in bitmaps], bool)
+    rows[~long] = np.frombuffer(b"".join(x for x in bitmaps if len(x) == size), np.uint64).reshape(-1, size // 8)
+    halves = np.frombuffer(b"".join(x for x in bitmaps if len(x) > size), np.uint64).reshape(-1, 2, size // 8)
+    rows[long] = halves[:, 0] ^ halves[:, 1]
+    return rows
 
 
 def may_link(bits_a: np.ndarray, n_a: np.ndarray, bits_b: np.ndarray, n_b: np.ndarray) -> np.ndarray:
-    """False only where two sets differ in too many shingles to link."""
+    """False only where two sets differ in too many shingles to link.
+
+    They differ in at least as many shingles as their bitmaps do in bits.
+    """
     differing = np.bitwise_count(bits_a ^ bits_b).sum(axis=-1, dtype=np.int64)
     return (100 + SIMILARITY_PERCENT) * differing <= (100 - SIMILARITY_PERCENT) * (n_a + n_b)
 
 
-def _bitmaps(column: pa.Array) -> np.ndarray:
-    joined = b"".join(column.to_pylist())
-    return np.frombuffer(joined, np.uint64).reshape(-1, BITMAP_BITS // 64)
-
-
 def _sets(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
     """The documents of a batch that have words, in slices of moderate size."""
     for start in range(0, len(batch), 512):
@@ -279,7 +292,14 @@ def plausible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n_a, n_b = (batch.column(k).to_numpy() for k in ("n_a", "n_b"))
-            keep = may_link(_bitmaps(batch.column("bits_a")), n_a, _bitmaps(batch.column("bits_b")), n_b)
+            bits_a, bits_b = (batch.column(k).to_pylist() for k in ("bits_a", "bits_b"))
+            sizes = np.array([[len(x), len(y)] for x, y in zip(bits_a, bits_b, strict=True)]).reshape(-1, 2)
+            small, large = sizes.min(axis=1), sizes.max(axis=1)
+            keep = np.zeros(len(batch), bool)  # sets of too different sizes cannot link
+            for size in np.unique(small).tolist():
+                at = np.flatnonzero((small == size) & (large <= 2 * size))
+                rows_a, rows_b = (stacked([bits[i] for i in at], size) for bits in (bits_a, bits_b))
+                keep[at] = may_link(rows_a, n_a[at], rows_b, n_b[at])
             yield batch.filter(pa.array(keep)).select(["a", "b"])
 
     for end in ("a", "b"):
@@ -305,22 +325,29 @@ def pairs_within(members: DataFrame) -> DataFrame:
     def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         batch = table.combine_chunks()
         own, node, component, n = (batch.column(k).to_numpy() for k in ("own", "node", "component", "n"))
-        bits = _bitmaps(batch.column("bits"))
-        later = own == key[2].as_py()
-        found: list[tuple[int, int]] = []
-        for i in np.flatnonzero(own == key[1].as_py()):
-            other = np.flatnonzero(later & (component != component[i]) & (node != node[i]))
-            other = other[may_link(bits[i], n[i], bits[other], n[other])]
-            found += [(min(node[i], x), max(node[i], x)) for x in node[other]]
-        a, b = zip(*set(found), strict=True) if found else ((), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+        bits = batch.column("bits").to_pylist()
+        sizes = np.array([len(x) for x in bits])
+        low, high = own == key[1].as_py(), own == key[2].as_py()
+        pairs = [np.zeros((0, 2), np.int64)]
+        for size in np.unique(sizes).tolist():
+            near = np.flatnonzero((sizes == size) | (sizes == 2 * size))
+            rows, larger = stacked([bits[i] for i in near], size), sizes[near] > size
+            for k in np.flatnonzero(~larger):
+                i = near[k]
+                other = ((low[i] & high[near]) | (high[i] & low[near])) & (component[near] != component[i])
+                other &= larger | (np.arange(len(near)) > k)
+                other = np.flatnonzero(other & _similar_size(n[near], n[i]))
+                other = near[other[may_link(rows[k], n[i], rows[other], n[near[other]])]]
+                pairs.append(np.stack([np.minimum(node[i], node[other]), np.maximum(node[i], node[other])], 1))
+        found = np.unique(np.concatenate(pairs), axis=0)
+        return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
     columns = ["group", "low", "high", "own", "node", "component", "n", "bits"]
     return spread.select(*columns).groupBy("group", "low", "high").applyInArrow(compare, "a long, b long").distinct()
 
 
 def having_ids(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(_id, text) of the rows whose doc_id may be one of ``wanted``.
+    """(_id, _hash, text) of the rows whose doc_id may be one of ``wanted``.
 
     The wanted ids set bits in a bitmap of fixed size, so most other texts are
     left out before a join has to move them; a join must still follow.
@@ -340,11 +367,11 @@ def having_ids(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         for batch in batches:
             at = batch.column("slot").to_numpy()
             hit = known.value[at >> 3] >> (at & 7).astype(np.uint8) & 1
-            yield batch.filter(pa.array(hit == 1)).select(["_id", "text"])
+            yield batch.filter(pa.array(hit == 1)).select(["_id", "_hash", "text"])
 
     texts = docs.where("text <> ''").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    texts = texts.select(F.col("doc_id").alias("_id"), "text", slot.alias("slot"))
-    return texts.mapInArrow(keep, "_id long, text string")
+    texts = texts.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"), "text", slot.alias("slot"))
+    return texts.mapInArrow(keep, "_id long, _hash long, text string")
 
 
 def verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -359,9 +386,12 @@ def verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
     ends = pairs.select("a", "check", F.col("b").alias("set_id")).union(
         pairs.select("a", "check", F.col("a").alias("set_id")).distinct()
     )
-    wanted = stored(ends.join(sets, "set_id").select("a", "check", "set_id", "doc_id"), "sets-to-check")
+    # A set's first row has its smallest id; the hash tells its text from others under that id, or under none.
+    sets = sets.select("set_id", "doc_id", F.col("first.text").alias("text_hash"))
+    wanted = stored(ends.join(sets, "set_id"), "sets-to-check")
     texts = having_ids(docs, wanted)
-    wanted = wanted.join(texts, F.col("doc_id").eqNullSafe(F.col("_id"))).select("a", "check", "set_id", "text")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
+    wanted = wanted.join(texts, same).select("a", "check", "set_id", "text")
 
     def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         a, found = key[0].as_py(), {}

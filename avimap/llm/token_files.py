@@ -16,7 +16,8 @@ To read one short document, take its slice of one payload and decompress that.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -147,6 +148,16 @@ def write_token_files(
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Decompress every document: (doc_id, start, n_tokens, ids as little-endian uint32)."""
+    return _read(spark, path, "ids binary", lambda ids: pa.array(ids, pa.binary()))
+
+
+def read_checksums(spark: SparkSession, path: str) -> DataFrame:
+    """Decompress every document: (doc_id, start, n_tokens, ids_crc32), the CRC-32 of its ids."""
+    return _read(spark, path, "ids_crc32 long", lambda ids: pa.array([zlib.crc32(x) for x in ids], pa.int64()))
+
+
+def _read(spark: SparkSession, path: str, column: str, of_ids: Callable[[list[bytes]], pa.Array]) -> DataFrame:
+    """(doc_id, start, n_tokens) of every document, and what ``of_ids`` makes of their ids."""
     known = spark.read.parquet(f"{path}/dictionary").first()
     content, digest = bytes(known.content), known.hash
     blocks = spark.read.schema(BLOCKS).parquet(f"{path}/blocks")
@@ -159,7 +170,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opener = zstandard.ZstdDecompressor(dict_data=_dictionary(content))
         for batch in batches:
-            for block in batch.to_pylist():
+            for i in range(len(batch)):  # a block at a time, as each is some megabytes
+                block = batch.slice(i, 1).to_pylist()[0]
                 if block["dictionary"] != digest:
                     raise ValueError(f"the block needs dictionary {block['dictionary']}")
                 offsets = np.frombuffer(block["offsets"], "<i8").tolist()
@@ -175,25 +187,20 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     mask=np.frombuffer(block["null_ids"], np.uint8).astype(bool),
                 )
                 yield pa.record_batch(
-                    [doc_ids, pa.array(starts), pa.array(lengths), pa.array(ids, pa.binary())],
-                    ["doc_id", "start", "n_tokens", "ids"],
+                    [doc_ids, pa.array(starts), pa.array(lengths), of_ids(ids)],
+                    ["doc_id", "start", "n_tokens", column.split()[0]],
                 )
 
     return blocks.join(F.broadcast(shards), "shard").mapInArrow(
-        unpack, "doc_id long, start long, n_tokens long, ids binary"
+        unpack, f"doc_id long, start long, n_tokens long, {column}"
     )
 
 
-def checksums(documents: DataFrame) -> DataFrame:
-    """The CRC-32 of each document's ids in place of the ids."""
-    return documents.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
-
-
 def write_and_check(docs: DataFrame) -> DataFrame:
     """Write ``docs`` as token files in a new shared folder and describe what they hold."""
     path = work_path(docs.sparkSession, "token-files", unique=True)
     write_token_files(docs, read_vocabulary("word_bpe_49k.json"), path)
-    return checksums(read_token_files(docs.sparkSession, path))
+    return read_checksums(docs.sparkSession, path)
 
 
 def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:

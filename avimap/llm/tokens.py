@@ -21,8 +21,8 @@ from avimap.llm.words import span_hashes, text_bytes
 
 BATCH_BYTES = 4 << 20
 ENCODE_BYTES = 1 << 20
-SLOTS = 1 << 22
-KEPT_IDS = 1 << 24
+SLOTS = 1 << 20
+KEPT_IDS = 1 << 21
 
 _SPACE = 0x20
 # First bytes of characters that are, or in UTF-8 may begin, white space.

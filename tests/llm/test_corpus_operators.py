@@ -108,6 +108,32 @@ def test_near_duplicates_match_brute_force(documents):
     assert sorted((str(x.doc_id), x.n_shingles, str(x.component_id)) for x in found) == brute_force_groups(rows)
 
 
+def test_near_copies_without_their_original(documents):
+    r = random.Random(4)
+    base, rows = words(997, 160), []
+    for i in range(250):  # each copy is close to the original, few to each other
+        copy = list(base)
+        for _ in range(r.randrange(2, 5)):
+            copy[r.randrange(len(copy))] = f"new{r.randrange(10**6)}"
+        rows.append((i if i % 9 else None, " ".join(copy), "s"))
+    found = near_duplicates.near_duplicates(documents(rows)).collect()
+    assert sorted((str(x.doc_id), x.n_shingles, str(x.component_id)) for x in found) == brute_force_groups(rows)
+
+
+def test_bitmaps_rule_out_no_linked_sets():
+    r = np.random.default_rng(3)
+    for n in (1, 9, 100, 127, 128, 129, 1000, 30_000):
+        a = np.unique(r.integers(0, 1 << 62, n).astype(np.uint64))
+        for extra in (0, n // 9, n // 4):
+            b = np.concatenate([a, r.integers(0, 1 << 62, extra).astype(np.uint64)])
+            bits = [near_duplicates.bitmap(x) for x in (a, b)]
+            rows = near_duplicates.stacked(bits, min(map(len, bits)))
+            assert near_duplicates.may_link(rows[:1], np.array([len(a)]), rows[1:], np.array([len(b)])).all()
+        other = near_duplicates.bitmap(r.integers(0, 1 << 62, n).astype(np.uint64))
+        rows = near_duplicates.stacked([near_duplicates.bitmap(a), other], len(other))
+        assert n < 9 or not near_duplicates.may_link(rows[:1], np.array([n]), rows[1:], np.array([n])).any()
+
+
 def test_linked_sets_share_a_signature_whatever_is_frequent():
     r = np.random.default_rng(2)
     for n in (1, 4, 7, 8, 15, 40, 300):
