@@ -12,8 +12,8 @@ stopped and restarted at any point without losing or repeating rows:
 * ``stream_latest_revisions`` upserts each micro-batch's newest versions into
   a keyed table, where a newer version always wins.
 
-Upserts go through ``KeyedStore``, which computes and writes a micro-batch once
-and skips a replayed one, so a restart cannot apply it twice.
+Each micro-batch has a folder of its own, and a complete one is not written
+again, so a restart cannot apply it twice (see ``batches``).
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from avimap.functions.counts import normalise_count
 from avimap.operators.spatial_join import tag_points, zone_index
 from avimap.plans.prepare import select_observations
 from avimap.plans.quality import latest_sighting_revisions
-from avimap.streaming.store import KeyedStore
+from avimap.streaming.batches import newest_rows, write_batch
 
 TAGGED_STREAM_COLUMNS = (
     "x",
@@ -54,14 +54,14 @@ def sighting_stream(spark: SparkSession, source: str, schema, files_per_batch: i
     return reader.parquet(source)
 
 
-def daily_totals_store(spark: SparkSession, root: str) -> KeyedStore:
-    """Totals per zone and day; those of the newest batch replace older ones."""
-    return KeyedStore(spark, root, ["zone_id", "observation_date"])
+def daily_zone_totals(spark: SparkSession, root: str) -> DataFrame | None:
+    """The totals that ``stream_daily_zone_totals`` stored; the newest batch counts."""
+    return newest_rows(spark, root, ["zone_id", "observation_date"])
 
 
-def revision_store(spark: SparkSession, root: str) -> KeyedStore:
-    """Sighting records, of which the version saved last counts."""
-    return KeyedStore(spark, root, ["obs_id"], version="last_edited")
+def latest_revisions(spark: SparkSession, root: str) -> DataFrame | None:
+    """The records that ``stream_latest_revisions`` stored; the version saved last counts."""
+    return newest_rows(spark, root, ["obs_id"], version="last_edited")
 
 
 def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
@@ -114,7 +114,7 @@ def stream_daily_zone_totals(
 
     The aggregation has no watermark: records saved years after the outing
     still update their day.  Update mode emits the new totals of the keys a
-    batch changed, and those replace the stored rows by key.
+    batch changed, and readers take each key's newest ones.
     """
     rows = select_observations(sighting_stream(spark, source, schema, files_per_batch))
     index = zone_index(zones.select("zone_id", "geometry"), persist=True)
@@ -127,10 +127,9 @@ def stream_daily_zone_totals(
             F.sum(normalise_count("observation_count")).cast("bigint").alias("total_observations"),
         )
     )
-    store = daily_totals_store(spark, store_root)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.apply(str(batch_id), batch)
+        write_batch(batch, store_root, batch_id)
 
     writer = (
         totals.writeStream.outputMode("update")
@@ -152,14 +151,13 @@ def stream_latest_revisions(
     available_now: bool = True,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Upsert each micro-batch's newest record versions into a keyed table."""
+    """Store each micro-batch's newest record versions."""
     stream = sighting_stream(spark, source, schema, files_per_batch)
     if columns:
         stream = stream.select(*columns)
-    store = revision_store(spark, store_root)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.apply(str(batch_id), latest_sighting_revisions(batch))
+        write_batch(latest_sighting_revisions(batch), store_root, batch_id)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -1,8 +1,8 @@
 """Incremental upkeep of the tagged table from export batches.
 
 Each batch is reduced to the newest version of every record it holds, tagged
-with zones, and merged into a keyed table by obs_id: per record the greatest
-``last_edited`` survives, with all its zone rows, and rows of superseded
+with zones, and stored; readers keep, per record, the greatest
+``last_edited``, with all its zone rows, and rows of superseded
 versions disappear even when the zone or species changed.  Every record also
 has a marker row without a zone, so an older version cannot come back when the
 newest lies in no zone; readers never see markers.
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from avimap.operators.spatial_join import tag_points
 from avimap.plans.prepare import select_observations
 from avimap.plans.quality import latest_sighting_revisions
-from avimap.streaming.jobs import revision_store
+from avimap.streaming.batches import newest_rows, write_batch
 
 UPSERT_COLUMNS = (
     "obs_id",
@@ -46,12 +46,12 @@ def apply_export_batch(
     spark: SparkSession, store_root: str, batch_id: str, batch: DataFrame, zones: DataFrame
 ) -> bool:
     """Merge one export batch into the tagged table; False when already applied."""
-    return revision_store(spark, store_root).apply(batch_id, _tag_latest(batch, zones))
+    return write_batch(_tag_latest(batch, zones), store_root, batch_id)
 
 
 def upserted_table(spark: SparkSession, store_root: str) -> DataFrame | None:
     """The current tagged rows (markers of unmatched records left out)."""
-    df = revision_store(spark, store_root).read()
+    df = newest_rows(spark, store_root, ["obs_id"], version="last_edited")
     return None if df is None else df.where(F.col("zone_id").isNotNull()).select(*UPSERT_COLUMNS)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from fixture_data import sightings_df, zones_df
 
 from avimap.plans.prepare import tag_observations
-from avimap.streaming.jobs import daily_totals_store, stream_daily_zone_totals, stream_zone_tagging
+from avimap.streaming.jobs import daily_zone_totals, stream_daily_zone_totals, stream_zone_tagging
 
 
 def _deliver(spark, folder, part):
@@ -35,7 +35,7 @@ def test_daily_totals_stream(spark, scratch):
     for part in range(3):
         _deliver(spark, src, part)
         stream_daily_zone_totals(spark, src, zones, f"{scratch}/store", f"{scratch}/ck", schema)
-    got = daily_totals_store(spark, f"{scratch}/store").read()
+    got = daily_zone_totals(spark, f"{scratch}/store")
     got = {(r.zone_id, str(r.observation_date)): (r.n_rows, r.total_observations) for r in got.collect()}
     assert got[("00501", "2015-03-01")] == (1, 2)
     assert got[("00502", "2015-03-01")] == (1, 2)

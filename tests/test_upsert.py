@@ -6,7 +6,7 @@ import datetime as dt
 
 from fixture_data import zones_df
 
-from avimap.streaming import store
+from avimap.streaming import batches
 from avimap.streaming.upsert import apply_export_batch, upserted_table
 
 COLS = ("obs_id string, last_edited timestamp, x double, y double, category string, common_name string, "
@@ -18,7 +18,7 @@ def _row(oid, day, x, y, name="Teal Duck"):
     return (oid, dt.datetime(2016, 1, day), x, y, "species", name, "Anas una", "2", "2015-03-01")
 
 
-BATCHES = {
+DELIVERIES = {
     "b1": [_row("r1", 1, 0.5, 0.5), _row("r2", 1, 6.0, 2.0), _row("r3", 5, 0.5, 0.5)],
     "b2": [_row("r1", 3, 6.0, 2.0, "Grey Heron"), _row("r1", 3, 6.0, 2.0, "Grey Heron"), _row("r3", 2, 6.0, 2.0)],
     "b3": [_row("r2", 4, 99.0, 99.0), _row("r4", 1, 4.0, 2.0)],
@@ -28,7 +28,7 @@ BATCHES = {
 def _final(spark, root, order):
     zones = zones_df(spark)
     for name in order:
-        apply_export_batch(spark, root, name, spark.createDataFrame(BATCHES[name], COLS), zones)
+        apply_export_batch(spark, root, name, spark.createDataFrame(DELIVERIES[name], COLS), zones)
     return sorted((r.obs_id, r.zone_id, r.common_name, r.last_edited.day) for r in upserted_table(spark, root).collect())
 
 
@@ -43,27 +43,25 @@ def test_order_and_replay_do_not_matter(spark, scratch):
     assert _final(spark, f"{scratch}/b", ["b3", "b2", "b1", "b2"]) == want
 
 
-def test_segments_merge_and_keep_the_newest_versions(spark, scratch, monkeypatch):
-    monkeypatch.setattr(store, "MOST_SEGMENTS", 3)
-    kept = store.KeyedStore(spark, f"{scratch}/s", ["k"], version="v")
-    want = {}
-    for batch in range(9):
+def test_newest_versions_win_in_every_batch(spark, scratch):
+    root, want = f"{scratch}/s", {}
+    for batch in range(5):
         rows = [(k, (batch * 5 + k) % 7, batch) for k in range(batch % 4, 12)]
-        kept.apply(str(batch), spark.createDataFrame(rows, "k long, v long, made long"))
+        assert batches.write_batch(spark.createDataFrame(rows, "k long, v long, made long"), root, batch)
         for k, v, made in rows:
             want[k] = max(want.get(k, (-1, -1)), (v, made))
-        assert {r.k: (r.v, r.made) for r in kept.read().collect()} == want
-        assert len(kept.manifest()["segments"]) <= 3
-    assert not kept.apply("4", spark.createDataFrame([(0, 99, 99)], "k long, v long, made long"))
-    assert kept.drop_replaced() > 0
-    assert {r.k: (r.v, r.made) for r in kept.read().collect()} == want
-
-
-def test_a_batch_is_written_once_beside_the_older_ones(spark, scratch):
-    kept = store.KeyedStore(spark, f"{scratch}/s", ["k"])
-    kept.apply("large", spark.range(20_000).selectExpr("id AS k", "uuid() AS text"))
-    first = kept.manifest()["segments"]
-    kept.apply("small", spark.createDataFrame([(7, "new")], "k long, text string"))
-    segments = kept.manifest()["segments"]
-    assert segments[:1] == first and segments[1]["bytes"] < first[0]["bytes"] / 50
-    assert kept.read().where("k = 7").first().text == "new"
+        assert {r.k: (r.v, r.made) for r in batches.newest_rows(spark, root, ["k"], "v").collect()} == want
+    assert not batches.write_batch(spark.createDataFrame([(0, 99, 99)], "k long, v long, made long"), root, 4)
+    assert {r.k: (r.v, r.made) for r in batches.newest_rows(spark, root, ["k"], "v").collect()} == want
+
+
+def test_incomplete_batches_are_not_read_and_are_written_anew(spark, scratch):
+    root = f"{scratch}/s"
+    assert batches.newest_rows(spark, root, ["k"]) is None
+    batches.write_batch(spark.createDataFrame([(1, "whole")], "k long, text string"), root, 0)
+    spark.createDataFrame([(1, "half"), (2, "half")], "k long, text string").write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    ).parquet(f"{root}/batch=1")
+    assert [tuple(r) for r in batches.newest_rows(spark, root, ["k"]).collect()] == [(1, "whole")]
+    assert batches.write_batch(spark.createDataFrame([(1, "new")], "k long, text string"), root, 1)
+    assert [tuple(r) for r in batches.newest_rows(spark, root, ["k"]).collect()] == [(1, "new")]
