@@ -15,6 +15,7 @@ from avimap.functions.counts import normalise_count
 from avimap.functions.dates import parse_observation_date
 from avimap.plans import checklists as ck
 from avimap.plans import quality, range_report, species, zone_share, zones
+from avimap.plans.daily_totals import store_daily_totals
 from avimap.plans.layers import NAD83_PRJ
 from avimap.plans.prepare import prepared, tagged_checklists, tagged_observations
 from avimap.session import work_path
@@ -153,6 +154,11 @@ def top_species_per_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zone_share.top_species_per_zone(prepared(spark, tables_dir))
 
 
+def daily_totals_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Birds counted per zone, name and day, as a stored table that other reports can add up."""
+    return store_daily_totals(prepared(spark, tables_dir), work_path(spark, "daily-totals", unique=True))
+
+
 # Species -------------------------------------------------------------------
 
 

@@ -103,6 +103,10 @@ OBSERVATION_DATE_PARSE = (
 
 ZONE_TOTALS = TAGGED_WITH + "SELECT zone_id, CAST(SUM(n) AS BIGINT) AS total_observations FROM t GROUP BY zone_id"
 
+DAILY_TOTALS_STORE = TAGGED_WITH + """
+SELECT zone_id, common_name, observation_date, COUNT(*) AS n_rows, CAST(SUM(n) AS BIGINT) AS total_observations
+FROM t GROUP BY ALL"""
+
 SPECIES = "'Dusky Marsh Tovin'"
 
 ZONE_SPECIES_TOTALS = (
@@ -615,6 +619,7 @@ def oracle_queries() -> dict[str, str]:
         "observation_date_parse": OBSERVATION_DATE_PARSE,
         "zone_tagging": ZONE_TAGGING,
         "prepare_observations": ZONE_TAGGING,
+        "daily_totals_store": DAILY_TOTALS_STORE,
         "zone_totals": ZONE_TOTALS,
         "zone_species_totals": ZONE_SPECIES_TOTALS,
         "zone_species_share": ZONE_SPECIES_SHARE,

@@ -54,9 +54,13 @@ def zone_species_share(tagged: DataFrame, species: str = DEFAULT_SPECIES) -> Dat
     One conditional aggregate replaces the two aggregates and left join of a
     naive plan: zones with sightings but not the species get 0 and ratio 0.0.
     """
-    n = _n()
+    return species_shares(tagged, _n(), species)
+
+
+def species_shares(rows: DataFrame, n: F.Column, species: str) -> DataFrame:
+    """``zone_species_share`` of rows that each stand for ``n`` birds."""
     return (
-        tagged.groupBy("zone_id")
+        rows.groupBy("zone_id")
         .agg(
             F.sum(n).cast("bigint").alias("total_observations"),
             F.sum(F.when(F.col("common_name") == F.lit(species), n)).cast("bigint").alias("_part"),
