@@ -18,6 +18,7 @@ from collections.abc import Collection, Iterable, Iterator
 from functools import lru_cache
 from hashlib import blake2b
 from html import unescape
+from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,10 +37,12 @@ LEAST_PAGES = 6
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
     | <(?P<raw>script|style|noscript|template|textarea|select|title|svg|iframe|object)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
-    | <(?P<end>/?)(?P<name>[a-z][a-z0-9-]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*)>
+    | <(?P<end>/?)(?P<name>[a-z][a-z0-9-]*)(?P<rest>(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>
     | <[!?/][^>]*>""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+# Such a class says what a page has or lacks, not what the element is: has-comments, no-sidebar.
+_DESCRIBES = re.compile(r"\b(?:no|has|with|without)[-_][\w-]*", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 # Elements within a line of text.
 _INLINE = set(
@@ -62,17 +65,21 @@ _ASIDE_WORDS = set(
 def _label(name: str, rest: str) -> str:
     words: list[str] = []
     for m in _ATTRIBUTE.finditer(rest) if rest else ():
-        words += re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", m[2] or m[3] or m[4] or "").lower())
+        value = _DESCRIBES.sub("", m[2] or m[3] or m[4] or "")
+        words += re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower())
     return ".".join([name, *dict.fromkeys(words)])
 
 
 @lru_cache(1 << 14)
-def is_aside(path: str) -> bool:
-    """Whether an element of the path marks text that is not the article's."""
+def is_aside(path: str, around: str = "") -> bool:
+    """Whether an element of the path, other than those of ``around``, marks text that is not the article's."""
     inside = False
-    for label in path.split("/"):
+    labels, known = path.split("/"), around.split("/")
+    for i, label in enumerate(labels):
         name, *words = label.split(".")
         inside |= name in _ARTICLES
+        if labels[: i + 1] == known[: i + 1]:
+            continue
         if name in _ASIDE_ELEMENTS or _ASIDE_WORDS.intersection(words):
             return True
         if not inside and (name == "header" or "header" in words):  # an article's own header has its title
@@ -124,6 +131,28 @@ def blocks(html: str) -> Iterator[tuple[str, str, int]]:
     yield from block()
 
 
+def article_blocks(html: str) -> list[tuple[str, str, int]]:
+    """The ``blocks`` of a page outside menus and the like.
+
+    Where these would take all of a page's text, they enclose its article: then
+    the elements around the largest article do not count, or those around all text.
+    """
+    every = list(blocks(html))
+    kept = [x for x in every if not is_aside(x[0])]
+    texts = [(path, text) for path, text, _ in every if text and not path.startswith("html/head")]
+    if not texts or any(text for _, text, _ in kept):
+        return kept
+    sizes: dict[str, int] = {}
+    for path, text in texts:
+        labels = path.split("/")
+        first = next((i for i, x in enumerate(labels) if x.split(".", 1)[0] in _ARTICLES), None)
+        if first is not None:
+            article = "/".join(labels[: first + 1])
+            sizes[article] = sizes.get(article, 0) + len(text)
+    around = max(sizes, key=sizes.get) if sizes else "/".join(commonprefix([path.split("/") for path, _ in texts]))
+    return [x for x in every if not is_aside(x[0], around)]
+
+
 def main_text(html: str | None, slot: str | None, menus: Iterable[str] = (), repeated: Collection[int] = ()) -> str:
     """The article of a page: the text in the template's slot for it, block by block.
 
@@ -132,7 +161,7 @@ def main_text(html: str | None, slot: str | None, menus: Iterable[str] = (), rep
     or main element, and one without those gives all text that no menu or the like
     holds.
     """
-    found = [(path, text) for path, text, _ in blocks(html or "") if text and not is_aside(path)]
+    found = [(path, text) for path, text, _ in article_blocks(html or "") if text]
     found = [x for x in found if not any(_within(x[0], menu) for menu in menus)] or found
     if repeated:
         found = [x for x in found if text_key(*x) not in repeated] or found
@@ -171,9 +200,7 @@ def page_tokens(html: str) -> tuple[int, dict[tuple[str, int | None], list[int]]
     """
     found: dict[tuple[str, int | None], list[int]] = {("", None): [1, 0, 0]}
     page = blake2b(digest_size=8)
-    for path, text, links in blocks(html):
-        if is_aside(path):
-            continue
+    for path, text, links in article_blocks(html):
         if not text:
             found.setdefault((path, None), [0, 0, 0])[0] += 1
             continue

@@ -201,6 +201,21 @@ def test_main_text_by_site_template(spark):
     assert (texts[10], texts[11], texts[None]) == ("", "", "plain <text>")
 
 
+def test_elements_around_the_article_do_not_hide_it(spark):
+    article = "<article><h1>Title {0}</h1><p title="+'"5" tall"'+">Text of {0}</p></article>"
+    layouts = [
+        '<body class="post no-sidebar"><nav><a href="/">Home</a></nav>' + article + "<footer>Imprint</footer></body>",
+        "<body>" + article.replace("<article", '<article class="has-comments"') + '<div class="comments"><p>I agree {0}</p></div></body>',
+        "<body><form><div class='menu'><a href='/'>Home</a></div>" + article + "</form></body>",
+        "<body><nav><a href='/'>Home</a>" + article + "</body>",
+        '<body class="sidebar"><div class="menu"><a href="/">Home</a></div><div class="story"><p>Title {0}</p><p>Text of {0}</p></div></body>',
+    ]
+    rows = [(10 * k + i, f"http://{k}.example/{i}", page.format(10 * k + i)) for k, page in enumerate(layouts) for i in range(8)]
+    rows.append((99, "http://none.example", "<body><nav>Home</nav><footer>Imprint</footer></body>"))
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Title {i} Text of {i}" for i, *_ in rows[:-1]} | {99: ""}
+
+
 def test_main_text_without_article_elements(spark):
     links = "".join(f'<li><a href="/{i}">Story {{0}} {i}</a></li>' for i in range(5))
     page = f'<body><div class="top"><ul>{links}</ul></div><div class="post"><div class="title">Title {{0}}</div>{{1}}</div></body>'
