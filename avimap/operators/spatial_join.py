@@ -4,18 +4,20 @@ Spark has no spatial predicate, and a bare containment condition would plan as
 a nested-loop join.  Instead the join is an equi-join on square grid cells:
 
 1. Every zone is cut into the cells its bounding box covers.  A cell keeps,
-   per ring, only the edges that a horizontal ray from a point in that cell
-   could meet: edges whose y-range touches the cell's row and which reach the
-   cell's left side or further right.  Cells with no shell edge are dropped,
-   since no point there can be inside.  The index depends on the zones only,
-   whose number is fixed, not on the number of sightings.
+   per ring, the edges that touch it and one bit: whether a ray to the right
+   from the cell's lower side crosses an odd number of the edges that lie
+   wholly beyond the cell.  Cells that the zone does not reach are dropped, and
+   in cells without edges the bits alone decide.  The index depends on the
+   zones only, whose number is fixed, not on the number of sightings.
 2. Every point gets exactly one cell, ``floor(x / size), floor(y / size)``, and
    is joined to the index rows of that cell.  The index is broadcast when its
    measured size is below a limit (no shuffle of the points at all); above it
    the join shuffles on the cell key and adaptive execution splits hot cells.
 3. The exact test runs as built-in higher-order functions on the joined row:
    a point is in a part when it is on or inside the shell (ray crossing
-   parity) and not strictly inside a hole of that part.  Orientation signs are
+   parity) and not strictly inside a hole of that part.  The cell's bit holds at
+   its lower side; further up it flips at each corner passed where the ring
+   turns from the cell's own edges to those beyond.  Orientation signs are
    computed in doubles with a proven error bound (Shewchuk); when the bound
    cannot certify a sign, an exactness check of every rounding step
    (TwoSum/TwoProduct errors all zero) settles points placed exactly on
@@ -39,7 +41,7 @@ from avimap.functions.geometry import ORIENTATION_ERROR_BOUND, ring_edges_sql
 
 # Candidate cell sizes, 2**-k degrees: powers of two keep cell bounds exact.
 _CELL_EXPONENTS = tuple(range(1, 11))
-DEFAULT_EDGE_BUDGET = 1_500_000
+DEFAULT_EDGE_BUDGET = 400_000
 DEFAULT_BROADCAST_BYTES = 512 * 1024 * 1024
 _BYTES_PER_EDGE = 40
 _BYTES_PER_CELL = 96
@@ -98,16 +100,18 @@ def plan_grid(rings: DataFrame, edge_budget: int = DEFAULT_EDGE_BUDGET) -> GridP
     edges to test per point but a larger index.
     """
     edges = rings.select(
-        "xmin", F.explode(F.flatten(F.transform("rings", lambda r: r["edges"]))).alias("e")
-    ).select("xmin", "e.x1", "e.y1", "e.x2", "e.y2")
+        F.explode(F.flatten(F.transform("rings", lambda r: r["edges"]))).alias("e")
+    ).select("e.x1", "e.y1", "e.x2", "e.y2")
     copy_aggs, cell_aggs = [], []
     for k in _CELL_EXPONENTS:
         scale = float(2**k)
         rows_spanned = (
             F.floor(F.greatest("y1", "y2") * scale) - F.floor(F.least("y1", "y2") * scale) + 1
         )
-        cells_left = F.floor(F.greatest("x1", "x2") * scale) - F.floor(F.col("xmin") * scale) + 1
-        copy_aggs.append(F.sum(rows_spanned * cells_left).alias(f"copies_{k}"))
+        columns_spanned = (
+            F.floor(F.greatest("x1", "x2") * scale) - F.floor(F.least("x1", "x2") * scale) + 1
+        )
+        copy_aggs.append(F.sum(rows_spanned * columns_spanned).alias(f"copies_{k}"))
         cell_aggs.append(
             F.sum(
                 (F.floor(F.col("xmax") * scale) - F.floor(F.col("xmin") * scale) + 1)
@@ -130,8 +134,8 @@ def build_cell_index(rings: DataFrame, cell_size: float) -> DataFrame:
     """Explode zone rings into ``(_cx, _cy, _zone, cell_rings)`` index rows.
 
     Rows are generated per grid row, then per cell, each as an ``explode`` of
-    an already filtered array, so every edge list is computed once and rows
-    without a shell edge never materialise.
+    an already filtered array, so every edge list is computed once and cells
+    outside the zone never materialise.
     """
     if cell_size <= 0 or math.log2(cell_size) != int(math.log2(cell_size)):
         raise ValueError("cell_size must be a power of two, such as 1/64")
@@ -144,11 +148,16 @@ def build_cell_index(rings: DataFrame, cell_size: float) -> DataFrame:
         f"AND least(e.y1, e.y2) <= (cy + 1) * {size}))), r -> size(r.edges) > 0))), "
         "g -> exists(g.rings, r -> r.shell))"
     )
+    beyond = (
+        f"least(e.x1, e.x2) > (cx + 1) * {size} AND (e.y1 > _g.cy * {size}) <> (e.y2 > _g.cy * {size})"
+    )
     cells = (
         f"filter(transform(sequence(floor(xmin * {inv}), floor(xmax * {inv})), cx -> named_struct("
         "'cx', cx, 'rings', filter(transform(_g.rings, r -> named_struct('part', r.part, 'shell', r.shell, "
-        f"'edges', filter(r.edges, e -> greatest(e.x1, e.x2) >= cx * {size}))), "
-        "r -> size(r.edges) > 0))), c -> exists(c.rings, r -> r.shell))"
+        f"'odd', size(filter(r.edges, e -> {beyond})) % 2 = 1, "
+        f"'edges', filter(r.edges, e -> greatest(e.x1, e.x2) >= cx * {size} "
+        f"AND least(e.x1, e.x2) <= (cx + 1) * {size}))), "
+        "r -> r.odd OR size(r.edges) > 0))), c -> exists(c.rings, r -> r.shell))"
     )
     return (
         rings.select("_zone", "xmin", "xmax", F.explode(F.expr(grid_rows)).alias("_g"))
@@ -260,9 +269,14 @@ def _edge_terms(bound: float) -> dict[str, str]:
     }
 
 
-def _verdict_sql() -> str:
+def _verdict_sql(cell_size: float) -> str:
     """One SQL expression deciding containment from ``cell_rings``.
 
+    A ring's edges beyond the cell follow one another between corners that they
+    share with the cell's own edges.  So how their crossings change from the
+    cell's lower side up to the point is told by those corners alone; a corner
+    between two of the cell's own edges counts twice, which cancels out.
+
     Each ring is summarised by two short-circuiting passes over its edges (on
     the ring, odd crossings) into one small struct; an ``aggregate`` then
     folds the rings, which arrive grouped by part with the shell first, into
@@ -270,10 +284,13 @@ def _verdict_sql() -> str:
     strictly inside one of its holes.
     """
     t = _edge_terms(ORIENTATION_ERROR_BOUND)
+    right, low = f"((_cx + 1) * {cell_size!r}D)", f"(_cy * {cell_size!r}D)"
+    corners = [f"(e.x{i} > {right} AND e.y{i} > {low} AND e.y{i} <= _py)" for i in (1, 2)]
+    flips = f"({t['cross']} <> ({corners[0]} <> {corners[1]}))"
     states = (
         "transform(cell_rings, r -> named_struct('part', r.part, 'shell', r.shell, "
         f"'on', exists(r.edges, e -> {t['on']}), "
-        f"'odd', size(filter(r.edges, e -> {t['cross']})) % 2 = 1))"
+        f"'odd', r.odd <> (size(filter(r.edges, e -> {flips})) % 2 = 1)))"
     )
     ring_in = "(st.shell AND (st.on OR st.odd))"
     hole_in = "(NOT st.shell AND st.odd AND NOT st.on)"
@@ -288,8 +305,6 @@ def _verdict_sql() -> str:
     )
 
 
-
-
 @dataclass
 class ZoneIndex:
     """A built zone index: its cell size and its (possibly broadcast) rows."""
@@ -392,6 +407,6 @@ def tag_points(
         .withColumn("_cy", F.floor(F.col("_py") * inv))
         .join(index.rows(), ["_cx", "_cy"], "inner")
     )
-    return cand.where(F.expr(_verdict_sql())).select(
+    return cand.where(F.expr(_verdict_sql(index.cell_size))).select(
         *[F.col(c) for c in cols], F.col("_zone").alias(out_col)
     )

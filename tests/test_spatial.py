@@ -9,7 +9,7 @@ import pytest
 from fixture_data import sightings_df, zones_df
 
 from avimap.functions.geometry import exact_contains
-from avimap.operators.spatial_join import tag_points, zone_rings
+from avimap.operators.spatial_join import build_cell_index, tag_points, zone_rings
 
 
 def _pairs(df):
@@ -68,8 +68,44 @@ def test_random_points_match_exact_brute_force(spark):
         [(z, [[[{"x": float(x), "y": float(y)} for x, y in r] for r in p] for p in parts]) for z, parts in zones.items()],
         "zone_id string, geometry array<array<array<struct<x:double,y:double>>>>",
     )
-    got = _pairs(tag_points(pdf, zdf, cell_size=0.5))
-    assert got == _brute(points, zones)
+    want = _brute(points, zones)
+    for cell in (2.0, 0.5, 0.125):
+        assert _pairs(tag_points(pdf, zdf, cell_size=cell)) == want
+
+
+def test_cells_keep_only_their_own_edges(spark):
+    # A made-up square with a square hole, in cells a fifth of its width.
+    def square(a, b):
+        return [{"x": x, "y": y} for x, y in ((a, a), (a, b), (b, b), (b, a), (a, a))]
+
+    zdf = spark.createDataFrame(
+        [("Z", [[square(0.5, 4.5), square(2.25, 2.75)]])],
+        "zone_id string, geometry array<array<array<struct<x:double,y:double>>>>",
+    )
+    cells = {(r._cx, r._cy): r.cell_rings for r in build_cell_index(zone_rings(zdf), 1.0).collect()}
+    assert len(cells) == 25
+    inside = cells[1, 2]
+    assert [(r.shell, r.odd, r.edges) for r in inside] == [(True, True, [])]
+    assert all(len(r.edges) <= 5 for rings in cells.values() for r in rings)
+
+
+def test_winding_rings_match_exact_brute_force(spark):
+    # Made-up rings with many turns within a cell's row, corners on cell sides included.
+    rnd = random.Random(3)
+    zones = {}
+    for z in range(12):
+        ring = [(rnd.randrange(0, 33) / 8, rnd.randrange(0, 33) / 8) for _ in range(rnd.randrange(3, 14))]
+        zones[f"Z{z}"] = [[ring + ring[:1]]]
+    points = [(f"g{i}-{j}", i / 8, j / 8) for i in range(34) for j in range(34)]
+    points += [(f"r{i}", rnd.uniform(0, 4), rnd.uniform(0, 4)) for i in range(300)]
+    pdf = spark.createDataFrame(points, "obs_id string, x double, y double")
+    zdf = spark.createDataFrame(
+        [(z, [[[{"x": x, "y": y} for x, y in r] for r in p] for p in parts]) for z, parts in zones.items()],
+        "zone_id string, geometry array<array<array<struct<x:double,y:double>>>>",
+    )
+    want = _brute(points, zones)
+    for cell in (1.0, 0.25):
+        assert _pairs(tag_points(pdf, zdf, cell_size=cell)) == want
 
 
 def test_null_geometry_and_nan_points_match_nothing(spark):
