@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from avimap.functions.counts import normalise_count
 from avimap.functions.dates import parse_observation_date
 from avimap.plans import checklists as ck
-from avimap.plans import quality, range_report, species, zone_share, zones
+from avimap.plans import quality, range_report, species, species_records, zone_share, zones
 from avimap.plans.daily_totals import store_daily_totals
 from avimap.plans.layers import NAD83_PRJ
 from avimap.plans.prepare import prepared, tagged_checklists, tagged_observations
@@ -499,3 +499,35 @@ def zone_species_frequency_layer(
 def species_frequency_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each species' yearly share of complete checklists reporting it."""
     return ck.species_frequency_trend(_sightings(spark, tables_dir), tables.checklists(spark, tables_dir))
+
+
+# Clean species records -----------------------------------------------------
+
+
+def species_level_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approved latest records by species, shared outings counted once."""
+    names = ("sightings", "checklists", "taxonomy")
+    return species_records.species_level_records(*(tables.read_table(spark, tables_dir, n) for n in names))
+
+
+def _stored_species_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean species records, written once for a report that reads them several times."""
+    path = work_path(spark, "species-records", unique=True)
+    species_level_records(spark, tables_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def unsupported_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Species reports that no other observer backs up, for expert review."""
+    return species_records.unsupported_records(_stored_species_records(spark, tables_dir))
+
+
+def species_range_maps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The range of every species as one polygon, with its extent and occupied cells."""
+    return species_records.species_range_maps(_stored_species_records(spark, tables_dir))
+
+
+def conservation_priority_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Few zones that together hold every species, most useful first."""
+    records = species_level_records(spark, tables_dir)
+    return species_records.conservation_priority_zones(records, tables.zones(spark, tables_dir))

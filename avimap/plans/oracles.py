@@ -611,6 +611,45 @@ SELECT b.obs_id, CASE WHEN a.obs_id IS NULL THEN 'added' ELSE 'changed' END AS c
 FROM {_release('2017-01-01')} b LEFT JOIN {_release('2016-01-01')} a ON a.obs_id = b.obs_id
 WHERE a.obs_id IS NULL OR a.last_edited <> b.last_edited"""
 
+_SPECIES_RECORDS = f"""
+taxon AS (
+  SELECT t.taxon_order, min(s.species_code) AS species_code, s.common_name
+  FROM taxonomy t JOIN taxonomy s ON s.category = 'species' AND (
+    (t.category = 'species' AND t.species_code = s.species_code)
+    OR (t.category IN ('issf', 'form', 'domestic', 'intergrade')
+        AND s.common_name = regexp_extract(t.common_name, '^(.*) [(]', 1)))
+  GROUP BY ALL),
+latest AS (
+  SELECT DISTINCT obs_id, checklist_id, taxon_order, {count_sql("observation_count")} AS n
+  FROM (SELECT *, max(last_edited) OVER (PARTITION BY obs_id) AS newest FROM sightings)
+  WHERE last_edited = newest AND approved = 1),
+visit AS (
+  SELECT *, coalesce(group_id, checklist_id) AS outing_id,
+         row_number() OVER (PARTITION BY coalesce(group_id, checklist_id) ORDER BY checklist_id) AS nth
+  FROM checklists),
+found AS (
+  SELECT v.outing_id, t.species_code, t.common_name, v.checklist_id, v.observer_id, sum(l.n) AS n
+  FROM latest l JOIN taxon t USING (taxon_order) JOIN visit v USING (checklist_id)
+  GROUP BY ALL),
+record AS (
+  SELECT f.outing_id, f.species_code, f.common_name, list_sort(list(DISTINCT f.observer_id)) AS observers,
+         max(f.n)::BIGINT AS birds, v.observation_date, v.x, v.y
+  FROM found f JOIN visit v ON v.outing_id = f.outing_id AND v.nth = 1
+  GROUP BY f.outing_id, f.species_code, f.common_name, v.observation_date, v.x, v.y)"""
+
+SPECIES_LEVEL_RECORDS = f"WITH {_SPECIES_RECORDS} SELECT * FROM record"
+
+UNSUPPORTED_RECORDS = f"""
+WITH {_SPECIES_RECORDS},
+dated AS (SELECT *, dayofyear(make_date(2000, month(observation_date), day(observation_date))) AS d FROM record)
+SELECT * EXCLUDE (d) FROM dated a
+WHERE NOT EXISTS (
+  SELECT 1 FROM dated b
+  WHERE a.species_code = b.species_code AND a.outing_id <> b.outing_id
+    AND NOT list_has_any(a.observers, b.observers)
+    AND (a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) <= 0.0625
+    AND least(abs(a.d - b.d), 366 - abs(a.d - b.d)) <= 15)"""
+
 
 def oracle_queries() -> dict[str, str]:
     """Report name -> reference SQL."""
@@ -674,4 +713,6 @@ def oracle_queries() -> dict[str, str]:
         "observer_target_species": OBSERVER_TARGET_SPECIES,
         "export_release_changes": EXPORT_RELEASE_CHANGES,
         "zone_share_clusters": ZONE_SHARE_CLUSTERS,
+        "species_level_records": SPECIES_LEVEL_RECORDS,
+        "unsupported_records": UNSUPPORTED_RECORDS,
     }

@@ -20,6 +20,7 @@ ON_ODD_TABLES = {
     "species_frequency_trend", "species_presence_absence", "export_release_changes",
     "zone_tagging", "checklist_zone_tagging", "zone_species_share", "space_time_range_report",
     "sliding_7day_species_totals", "checklist_reporting_rate", "observer_target_species",
+    "species_level_records", "unsupported_records",
 }
 
 
