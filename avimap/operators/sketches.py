@@ -2,59 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_COUNTERS = 2048
-
-
-def _shrink(counts: dict, k: int) -> dict:
-    """Misra-Gries reduction: subtract the (k+1)-th largest count from all.
-
-    Keeps at most k counters; every count is underestimated by at most the
-    total subtracted, which over a stream of N items is at most N / (k + 1).
-    """
-    if len(counts) <= k:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[k]
-    return {name: c - cut for name, c in counts.items() if c > cut}
-
-
-def misra_gries_partitions(column: str, k: int):
-    """A mapInPandas function summarising each partition in at most k counters."""
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        for pdf in batches:
-            for name, c in pdf[column].value_counts(dropna=True).items():
-                counts[name] = counts.get(name, 0) + int(c)
-            if len(counts) > 2 * k:
-                counts = _shrink(counts, k)
-        counts = _shrink(counts, k)
-        yield pd.DataFrame(
-            {"item": pd.Series(list(counts.keys()), dtype="object"), "count": list(counts.values())}
-        )
+TRACKED_VALUES = 10_000
 
-    return summarise
 
-
-def heavy_hitters(df: DataFrame, column: str, top: int = 20, k: int = DEFAULT_COUNTERS) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str, top: int = 20, tracked: int = TRACKED_VALUES) -> DataFrame:
     """item, est_rows for the ``top`` most frequent non-null values of a column.
 
-    One pass: each partition keeps a Misra-Gries summary of at most ``k``
-    counters (memory independent of the data), the summaries are merged by
-    summing per item (mergeable summaries, Agarwal et al. 2012) and the top
-    estimates are taken.  Every estimate is at most N / (k + 1) below the true
-    count, N being the number of non-null values.
+    Every task keeps Spark's frequent-items sketch of at most ``tracked`` values,
+    whatever the data, and the sketches are merged.  An estimate is off by at
+    most 3.5 / ``tracked`` of all rows, and exact while fewer values occur.
     """
-    summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        misra_gries_partitions(column, k), "item string, count long"
-    )
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("est_rows"))
-    return merged.orderBy(F.desc("est_rows"), F.asc("item")).limit(top)
+    values = df.where(F.col(column).isNotNull())
+    found = values.agg(F.expr(f"approx_top_k(CAST(`{column}` AS STRING), {int(top)}, {int(tracked)})").alias("top"))
+    return found.select(F.inline("top")).select("item", F.col("count").alias("est_rows"))
 
 
 def count_quantiles(

@@ -11,12 +11,13 @@ import hashlib
 import sys
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from avimap.functions.dates import parse_observation_date
-from avimap.operators.spatial_join import tag_points
+from avimap.operators.spatial_join import finite, tag_points
 from avimap.session import code_digest, path_exists, publish, work_path
 from avimap.sources import tables
 
@@ -46,6 +47,46 @@ CHECKLIST_COLUMNS = (
 )
 
 
+# Steps of the curve that orders the prepared table, about as fine as ranges asked for.
+CURVE_STEPS_PER_DEGREE = 16
+CURVE_DAYS = 8
+_CURVE_BITS = 13
+
+
+def curve_position() -> Column:
+    """Place of a row on a Z-order curve through x, y and day.
+
+    The bits of the three step numbers take turns, so rows close on the curve
+    are close in place and time.  Steps outside the globe or before 1970 wrap
+    around, which costs skipping, not rows.
+    """
+    days = F.datediff("observation_date", F.lit("1970-01-01").cast("date"))
+    steps = [
+        F.floor((F.col("x") + 180) * CURVE_STEPS_PER_DEGREE),
+        F.floor((F.col("y") + 90) * CURVE_STEPS_PER_DEGREE),
+        F.coalesce(F.floor(days / CURVE_DAYS), F.lit(0)),
+    ]
+    bits = [
+        F.shiftleft(F.shiftright(step.cast("long"), bit).bitwiseAND(F.lit(1).cast("long")), 3 * bit + axis)
+        for bit in range(_CURVE_BITS)
+        for axis, step in enumerate(steps)
+    ]
+    return reduce(Column.bitwiseOR, bits)
+
+
+def along_curve(observations: DataFrame, files: int | None = None) -> DataFrame:
+    """The observations with a place, in partitions that each cover a small range of place and time.
+
+    Files written from them have narrow bounds in their footers, so a range
+    report skips most of them.  A busy place is spread by record id.  ``files``
+    fixes the number of partitions; otherwise their size decides.
+    """
+    keys = [curve_position(), F.col("obs_id")]
+    located = observations.where(finite(F.col("x")) & finite(F.col("y")))
+    spread = located.repartitionByRange(*([files] if files else []), *keys)
+    return spread.sortWithinPartitions(*keys)
+
+
 def select_observations(raw: DataFrame, *, keep: tuple[str, ...] = ()) -> DataFrame:
     """The eight observation columns by name, with declared types.
 
@@ -66,10 +107,24 @@ def select_observations(raw: DataFrame, *, keep: tuple[str, ...] = ()) -> DataFr
 
 
 def tag_observations(
-    raw: DataFrame, zones: DataFrame, *, keep: tuple[str, ...] = (), **join_options
+    raw: DataFrame,
+    zones: DataFrame,
+    *,
+    keep: tuple[str, ...] = (),
+    ordered: bool = False,
+    files: int | None = None,
+    **join_options,
 ) -> DataFrame:
-    """Tagged observations: one row per (sighting row, containing zone)."""
+    """Tagged observations: one row per (sighting row, containing zone).
+
+    ``ordered`` lays them out for range reports (see ``along_curve``).  That
+    happens before the tagging, which keeps the order, so that finding the
+    ranges reads three columns and no row is tagged twice.
+    """
     obs = select_observations(raw, keep=keep)
+    if ordered:
+        obs = along_curve(obs, files)
+        join_options["spread"] = False
     tagged = tag_points(obs, zones.select("zone_id", "geometry"), **join_options)
     return tagged.select(*TAGGED_COLUMNS, *keep)
 
@@ -81,11 +136,13 @@ def prepare_observations(
     output_path: str,
     *,
     input_format: str = "parquet",
+    files: int | None = None,
 ) -> DataFrame:
     """Job: tag raw sightings with zones and write one Parquet table.
 
     ``input_format`` is ``parquet`` or ``csv`` (a headered export).  The output
-    is replaced as a whole, so a rerun after a stop rebuilds it completely.
+    is replaced as a whole, so a rerun after a stop rebuilds it completely.  Its
+    files each cover a small range of place and time; ``files`` fixes their number.
     Returns the written table.
     """
     if input_format == "csv":
@@ -95,7 +152,7 @@ def prepare_observations(
     else:
         raw = spark.read.parquet(sightings_path)
     zones = spark.read.parquet(zones_path)
-    tag_observations(raw, zones).write.mode("overwrite").parquet(output_path)
+    tag_observations(raw, zones, ordered=True, files=files).write.mode("overwrite").parquet(output_path)
     return spark.read.parquet(output_path)
 
 
@@ -153,7 +210,10 @@ def _tagged_once(
 def tagged_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tagged table (plus lineage columns) of a folder's sightings and zones."""
     return _tagged_once(
-        spark, tables_dir, "sightings", lambda raw, zones: tag_observations(raw, zones, keep=LINEAGE_COLUMNS)
+        spark,
+        tables_dir,
+        "sightings",
+        lambda raw, zones: tag_observations(raw, zones, keep=LINEAGE_COLUMNS, ordered=True),
     )
 
 
