@@ -531,3 +531,12 @@ def conservation_priority_zones(spark: SparkSession, tables_dir: str) -> DataFra
     """Few zones that together hold every species, most useful first."""
     records = species_level_records(spark, tables_dir)
     return species_records.conservation_priority_zones(records, tables.zones(spark, tables_dir))
+
+
+def species_encounter_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance that a held-out complete checklist reports the species, with its map stored."""
+    from avimap.plans import encounter
+
+    presence = species_presence_absence(spark, tables_dir)
+    path = work_path(spark, "encounter-model", unique=True)
+    return encounter.species_encounter_model(presence, tables.zones(spark, tables_dir), path)
