@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import combinations, islice
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +31,12 @@ SIMILARITY = 0.8
 RADIUS = 20
 BLOCKS = 8
 BLOCK_BITS = 64 // BLOCKS
-# Items searched in one pass over the documents; a larger benchmark takes more passes.
+# Items searched in one pass over the documents, and the size of their texts; a larger
+# benchmark takes more passes.
 ITEMS_PER_PASS = 20_000
+BYTES_PER_PASS = 1 << 24
+# Windows fingerprinted at once.
+_WINDOWS = 1 << 14
 
 # Punctuation parts words as white space does, so it may differ between copies.
 _SEPARATORS = np.zeros(256, dtype=bool)
@@ -44,17 +48,37 @@ def plain_words(texts: pa.Array) -> Words:
     return split_words(pc.utf8_lower(pc.fill_null(texts, "")), _SEPARATORS)
 
 
-def fingerprint(shingles: np.ndarray) -> np.ndarray:
-    """SimHash of the rows of ``shingles``: each bit by the majority of their hashes."""
-    bits = np.unpackbits(mix(shingles)[..., None].view(np.uint8), axis=-1)
-    high = 2 * bits.sum(axis=-2, dtype=np.int64) > shingles.shape[-1]
-    return np.packbits(high, axis=-1).view(np.uint64)[..., 0]
+def fingerprints(shingles: np.ndarray, width: int) -> np.ndarray:
+    """SimHash of every run of ``width`` shingles: each bit by the majority of their hashes.
+
+    Running sums of the bits give all runs in memory that grows with the
+    shingles alone, however long a run is.
+    """
+    bits = np.unpackbits(mix(shingles)[:, None].view(np.uint8), axis=1)
+    sums = np.zeros((len(bits) + 1, bits.shape[1]), np.int32)
+    np.cumsum(bits, axis=0, out=sums[1:])
+    high = 2 * (sums[width:] - sums[:-width]) > width
+    return np.packbits(high, axis=1).view(np.uint64)[:, 0]
 
 
-def similarity(a: Counter, b: Counter) -> float:
-    """Weighted Jaccard similarity: shared over total weight."""
-    shared = sum((a & b).values())
-    return shared / (sum(a.values()) + sum(b.values()) - shared)
+def shared_weights(shingles: np.ndarray, starts: list[int], width: int, item: Counter) -> Iterator[int]:
+    """The weight that the window at each of the ascending ``starts`` shares with ``item``.
+
+    The window slides from start to start, so near ones cost only what changes.
+    """
+    held: Counter = Counter()
+    shared, a, b = 0, 0, 0
+    for start in starts:
+        if start >= b:
+            held, shared, a, b = Counter(), 0, start, start
+        for x in shingles[b : start + width].tolist():
+            held[x] += 1
+            shared += held[x] <= item[x]
+        for x in shingles[a:start].tolist():
+            shared -= held[x] <= item[x]
+            held[x] -= 1
+        a, b = start, start + width
+        yield shared
 
 
 class ItemIndex:
@@ -73,7 +97,7 @@ class ItemIndex:
             size = min(SHINGLE_WORDS, len(own))
             shingles = runs(own, size)
             self.items.append((item_id, len(own), Counter(shingles.tolist())))
-            prints.append(int(fingerprint(shingles)))
+            prints.append(int(fingerprints(shingles, len(shingles))[0]))
             known.setdefault(size, []).append(shingles)
             of_length.setdefault(len(own), []).append(shingles)
         self.prints = np.array(prints, np.uint64)
@@ -118,23 +142,30 @@ class ItemIndex:
             least = int(np.ceil(SIMILARITY * width - 1e-9))
             if len(at) < least or len(own) < length:
                 continue
-            # Starts of the windows with enough hits: those around `least` hits in a row.
+            # Windows with enough hits are those around `least` hits in a row.
             low = np.maximum(at[least - 1 :] - width + 1, 0)
             high = np.minimum(at[: len(at) - least + 1], len(own) - length)
-            spans = [np.arange(a, b + 1) for a, b in zip(low.tolist(), high.tolist(), strict=True) if a <= b]
-            if not spans:
-                continue
-            starts = np.unique(np.concatenate(spans))
+            some = low <= high
+            around = np.zeros(len(own) - length + 2, np.int64)
+            np.add.at(around, low[some], 1)
+            np.add.at(around, high[some] + 1, -1)
+            starts = np.flatnonzero(np.cumsum(around))
             shingles = runs(own, size)
-            for part in np.array_split(starts, -(-len(starts) // 4096)):
-                windows = shingles[part[:, None] + np.arange(width)]
-                for start, window, value in zip(part.tolist(), windows, fingerprint(windows).tolist(), strict=True):
-                    near = [i for i in self.near(value).tolist() if self.items[i][1] == length]
-                    weights = Counter(window.tolist())
-                    for i in near:
-                        score = similarity(weights, self.items[i][2])
-                        if score >= SIMILARITY and score > best.get(i, (0.0,))[0]:
-                            best[i] = (score, start, length)
+            near: dict[int, list[int]] = {}
+            while len(starts):
+                first = int(starts[0])
+                part, starts = np.split(starts, [np.searchsorted(starts, first + _WINDOWS)])
+                prints = fingerprints(shingles[first : int(part[-1]) + width], width)
+                for start, value in zip(part.tolist(), prints[part - first].tolist(), strict=True):
+                    for i in self.near(value).tolist():
+                        if self.items[i][1] == length:
+                            near.setdefault(i, []).append(start)
+            for i, found in near.items():
+                for start, shared in zip(found, shared_weights(shingles, found, width, self.items[i][2]), strict=True):
+                    # Weighted Jaccard similarity; window and item weigh the same.
+                    score = shared / (2 * width - shared)
+                    if score >= SIMILARITY and score > best.get(i, (0.0,))[0]:
+                        best[i] = (score, start, length)
         for i, (score, start, length) in sorted(best.items()):
             yield self.items[i][0], score, start, length
 
@@ -172,11 +203,20 @@ def matches(texts: pa.Array, items: ItemIndex) -> list[tuple]:
     return out
 
 
-def item_indexes(benchmark: DataFrame, items_per_pass: int = ITEMS_PER_PASS) -> Iterator[ItemIndex]:
-    """Indexes of so many items each, which together hold the whole benchmark."""
+def item_indexes(
+    benchmark: DataFrame, items_per_pass: int = ITEMS_PER_PASS, bytes_per_pass: int = BYTES_PER_PASS
+) -> Iterator[ItemIndex]:
+    """Indexes of bounded size, which together hold the whole benchmark."""
     rows = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text <> ''")
-    items = rows.toLocalIterator()
-    while part := list(islice(items, items_per_pass)):
+    part: list = []
+    size = 0
+    for row in rows.toLocalIterator():
+        if part and (len(part) == items_per_pass or size + len(row.text) > bytes_per_pass):
+            yield ItemIndex([r.item_id for r in part], pa.array([r.text for r in part], pa.string()))
+            part, size = [], 0
+        part.append(row)
+        size += len(row.text)
+    if part:
         yield ItemIndex([r.item_id for r in part], pa.array([r.text for r in part], pa.string()))
 
 

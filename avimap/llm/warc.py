@@ -21,7 +21,9 @@ from avimap.session import work_path
 from avimap.sources.tables import read_table
 
 LEAST_REVISIT_BYTES = 100
-RECORDS_PER_FILE = 10_000
+# Archives are written in rows of records that hold about so many bytes, and files of so many rows.
+ROW_BYTES = 1 << 20
+ROWS_PER_FILE = 64
 READ_BYTES = 1 << 16
 CRAWL_DATE = "2020-01-01T00:00:00Z"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -97,27 +99,42 @@ def with_revisits(pages: DataFrame) -> DataFrame:
     return joined.select("page_id", "url", "html", other.alias("refers_to"))
 
 
-def write_archives(pages: DataFrame, path: str) -> None:
+def write_archives(
+    pages: DataFrame, path: str, row_bytes: int = ROW_BYTES, rows_per_file: int = ROWS_PER_FILE
+) -> None:
     """Write a WARC record per page to the new folder ``path``.
 
     A null html is an empty payload, a null url becomes about:blank; further
-    columns are ignored.
+    columns are ignored.  Files are bounded by their bytes, so that a reader can
+    hold one: a record larger than a row counts for as many rows as it fills.
     """
 
+    def row(members: list[bytes]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array([LAST_BYTE.encode().join(members)], pa.binary())], ["value"])
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[bytes] = []
+        size = 0
         for batch in batches:
             for start in range(0, len(batch), 256):
-                rows = batch.slice(start, 256).to_pylist()
-                yield pa.record_batch(
-                    [pa.array([_member(_record(r)) for r in rows], pa.binary())], ["value"]
-                )
+                for page in batch.slice(start, 256).to_pylist():
+                    held.append(_member(_record(page)))
+                    size += len(held[-1])
+                    if size >= row_bytes:
+                        yield row(held)
+                        # Empty members, which readers pass over, fill the further rows.
+                        for _ in range(size // row_bytes - 1):
+                            yield row([_member(b"")])
+                        held, size = [], 0
+        if held:
+            yield row(held)
 
     (
         with_revisits(pages)
         .mapInArrow(pack, "value binary")
         .select(F.col("value").cast("string").alias("value"))
         .write.option("lineSep", LAST_BYTE)
-        .option("maxRecordsPerFile", RECORDS_PER_FILE)
+        .option("maxRecordsPerFile", rows_per_file)
         .text(path)
     )
 

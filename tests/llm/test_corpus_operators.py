@@ -5,10 +5,14 @@ All texts, pages and vectors are made up for the tests.
 
 from __future__ import annotations
 
+import glob
 import hashlib
+import os
 import random
 import re
+import tracemalloc
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -172,6 +176,40 @@ def test_multi_index_finds_all_fingerprints_within_the_radius():
         assert sorted(index.near(value).tolist()) == near.tolist()
 
 
+def test_windows_have_their_own_fingerprints_and_shared_weights():
+    shingles = np.array([random.Random(i % 37).getrandbits(64) for i in range(300)], np.uint64)
+    item = Counter(shingles[20:60].tolist())
+    starts = [0, 1, 5, 44, 45, 200, 260]
+    shared = decontamination.shared_weights(shingles, starts, 40, item)
+    assert list(shared) == [sum((Counter(shingles[s : s + 40].tolist()) & item).values()) for s in starts]
+    prints = decontamination.fingerprints(shingles, 40)
+    assert len(prints) == 261
+    assert all(prints[s] == decontamination.fingerprints(shingles[s : s + 40], 40)[0] for s in starts)
+
+
+def test_a_very_long_item_is_found_in_memory_that_grows_with_its_length():
+    import pyarrow as pa
+
+    item = words(1, 10_000)
+    copy = [*words(2, 500), *item[:5000], *words(3, 500), *item[5500:], *words(4, 500)]
+    index = decontamination.ItemIndex([7], pa.array([" ".join(item)]))
+    tracemalloc.start()
+    [(row, item_id, score, first, n)] = decontamination.matches(pa.array([" ".join(copy), "a b c"]), index)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (row, item_id, first, n) == (0, 7, 500, 10_000) and 0.9 < score < 0.91
+    assert peak < 40 << 20
+
+
+def test_passes_over_the_benchmark_are_bounded_by_items_and_bytes(spark):
+    benchmark = spark.createDataFrame([(i, " ".join(words(i, 50))) for i in range(10)], "item_id long, text string")
+
+    def sizes(*limits):
+        return [len(x.items) for x in decontamination.item_indexes(benchmark, *limits)]
+
+    assert sizes(4, 1 << 20) == [4, 4, 2] and sizes(100, 100) == [1] * 10 and sizes() == [10]
+
+
 def test_quality_on_held_out_documents(spark, documents):
     good = [(i, ". ".join(" ".join(words(10 * i + k, 9)) for k in range(8)), "s") for i in range(300)]
     bad = [(i, " ".join(f"{w.upper()}!!" for w in words(i, 70)), "s") for i in range(300, 400)]
@@ -264,6 +302,16 @@ def test_archives_round_trip(spark, scratch):
     assert sorted(got, key=key) == sorted(expected, key=key)
 
 
+def test_archive_files_are_bounded_by_bytes(spark, scratch):
+    pages = [(i, "u", "".join(random.Random(i).choices("0123456789abcdef", k=40_000 if i == 5 else 2_000))) for i in range(40)]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
+    warc.write_archives(frame, f"{scratch}/warc", row_bytes=4_000, rows_per_file=3)
+    sizes = [os.path.getsize(f) for f in glob.glob(f"{scratch}/warc/part-*")]
+    assert len(sizes) > 5 and sorted(sizes)[-2] < 20_000
+    found = warc.read_archives(spark, f"{scratch}/warc").collect()
+    assert sorted((r.page_id, bytes(r.payload).decode()) for r in found) == [(i, html) for i, _, html in pages]
+
+
 def test_a_damaged_record_raises():
     record = warc._record({"page_id": 1, "url": "u", "html": "hello", "refers_to": None})
     assert warc.read_record(record)["payload"] == b"hello"
