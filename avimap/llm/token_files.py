@@ -26,17 +26,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from avimap.llm.storage import stored
 from avimap.llm.token_counts import read_vocabulary
 from avimap.llm.tokens import balanced, encoder
 from avimap.session import work_path
 from avimap.sources.tables import read_table
 
 END_ID = 2
+NO_ID = -(1 << 63)
 SAMPLE_DOCUMENTS = 1000
 SAMPLE_BYTES = 16_384
 DICTIONARY_BYTES = 112_640
 BLOCK_BYTES = 4 << 20
+# Texts of so many bytes are worth a file of their own.
+FILE_TEXT_BYTES = 16 << 20
 BLOCKS = (
     "shard int, before long, n_tokens long, dictionary string, "
     "doc_ids binary, null_ids binary, offsets binary, payload binary"
@@ -74,6 +76,32 @@ def _dictionary(content: bytes) -> zstandard.ZstdCompressionDict | None:
     return zstandard.ZstdCompressionDict(content) if content else None
 
 
+def file_bounds(docs: DataFrame) -> np.ndarray:
+    """The ids at which to cut ``docs`` into files of about equally many documents.
+
+    There are as many files as the session has shuffle partitions, or fewer for
+    small tables.  Null ids count as the smallest.
+    """
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    files = min(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_bytes // FILE_TEXT_BYTES + 1)
+    if files == 1:
+        return np.zeros(0, np.int64)
+    cuts = [i / files for i in range(1, files)]
+    ids = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
+    return np.array(docs.agg(F.percentile_approx(ids, cuts, max(10_000, 20 * files))).first()[0], np.int64)
+
+
+def file_numbers(doc_ids: pa.Array, draws: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The file of each document, so that files in their order hold ascending ids.
+
+    An id that several bounds share has many rows; ``draws`` spreads them over
+    the files between.
+    """
+    ids = doc_ids.fill_null(NO_ID).to_numpy()
+    first, last = (np.searchsorted(bounds, ids, side) for side in ("left", "right"))
+    return first + np.where(last > first + 1, draws % (last - first + 1), 0)
+
+
 def write_token_files(
     docs: DataFrame, vocabulary: str, path: str, end_id: int = END_ID
 ) -> None:
@@ -85,6 +113,7 @@ def write_token_files(
     spark = docs.sparkSession
     content = train_dictionary(docs, vocabulary)
     digest = hashlib.sha256(content).hexdigest()
+    bounds = file_bounds(docs)
     spark.createDataFrame([(digest, bytearray(content))], "hash string, content binary").coalesce(
         1
     ).write.parquet(f"{path}/dictionary")
@@ -94,13 +123,15 @@ def write_token_files(
         for batch in batches:
             for part in balanced(batch):
                 arrays = _id_arrays(part.column("text"), vocabulary, end_id)
+                file = file_numbers(part.column("doc_id"), part.column("draw").to_numpy(), bounds)
                 yield pa.record_batch(
                     [
+                        pa.array(file, pa.int32()),
                         part.column("doc_id"),
                         pa.array([len(a) for a in arrays], pa.int64()),
                         pa.array([packer.compress(a.tobytes()) for a in arrays], pa.binary()),
                     ],
-                    ["doc_id", "n_tokens", "frame"],
+                    ["file", "doc_id", "n_tokens", "frame"],
                 )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,14 +167,13 @@ def write_token_files(
         if held:
             yield block()
 
-    frames = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        compress, "doc_id long, n_tokens long, frame binary"
+    draw = F.coalesce(F.xxhash64("text"), F.lit(0)).alias("draw")
+    frames = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", draw).mapInArrow(
+        compress, "file int, doc_id long, n_tokens long, frame binary"
     )
-    frames = stored(frames, "token-frames")  # Spark reads its input twice to range-partition it
-    order = ["doc_id", "n_tokens", "frame"]
-    frames.repartitionByRange("doc_id").sortWithinPartitions(*order).mapInArrow(
-        pack, BLOCKS
-    ).write.parquet(f"{path}/blocks")
+    # Every text is encoded once: the bounds are known, so Spark need not draw a sample of the frames.
+    placed = frames.repartitionById(len(bounds) + 1, "file").drop("file")
+    placed.sortWithinPartitions("doc_id", "n_tokens", "frame").mapInArrow(pack, BLOCKS).write.parquet(f"{path}/blocks")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

@@ -74,6 +74,20 @@ def test_token_files_round_trip(spark, documents, scratch):
         start += len(ids)
 
 
+def test_several_token_files_hold_ascending_ids(spark, documents, scratch, monkeypatch):
+    monkeypatch.setattr(token_files, "FILE_TEXT_BYTES", 2000)
+    # Half the rows have no id, and a sixth share one.
+    ids = [None if i % 2 else 50 if i % 3 == 0 else i for i in range(300)]
+    rows = [(i, " ".join(words(k, 20)), "s") for k, i in enumerate(ids)]
+    token_files.write_token_files(documents(rows), token_files.read_vocabulary("word_bpe_49k.json"), f"{scratch}/tokens")
+    files = spark.read.parquet(f"{scratch}/tokens/blocks")
+    assert files.select("shard").distinct().count() > 5
+    assert files.where("doc_ids IS NOT NULL").agg({"n_tokens": "max"}).first()[0] < files.agg({"n_tokens": "sum"}).first()[0] / 3
+    found = sorted(token_files.read_token_files(spark, f"{scratch}/tokens").collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in found] == sorted(ids, key=lambda i: (i is not None, i or 0))
+    assert [r.start for r in found] == np.cumsum([0, *(r.n_tokens for r in found)])[:-1].tolist()
+
+
 def test_the_dictionary_sample_is_spread_and_bounded(documents, monkeypatch):
     seen = []
     monkeypatch.setattr(token_files, "_id_arrays", lambda texts, *_: seen.extend(texts.to_pylist()) or [])
@@ -349,6 +363,13 @@ def test_mixture_meets_its_targets(documents):
     assert sum(len(r.text.split()) for r in texts) == sum(r.taken for r in found)
 
 
+def test_equal_rows_are_mixed_like_different_ones(documents):
+    rows = [(i // 3, " ".join(words(i // 3, 100)), f"s{i % 3 // 2}") for i in range(90)]
+    found = mixing.words_taken(documents(rows)).collect()
+    texts = mixing.mixed_documents(documents(rows)).collect()
+    assert sum(len(r.text.split()) for r in texts) == sum(r.taken for r in found) > 0
+
+
 def test_slots_of_the_mixture_are_shuffled_not_broadcast(documents):
     _, pieces = mixing.mix_documents(documents([(i, "a few words", "s") for i in range(9)]))
     assert "Broadcast" not in pieces._jdf.queryExecution().executedPlan().toString()
