@@ -219,16 +219,19 @@ def mixed_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFram
     chosen = pieces.groupBy("number", "start", "epoch").agg(
         F.sort_array(F.collect_list("block")).alias("_blocks")
     )
+    key = F.xxhash64("source", "doc_id", "text_hash").alias("_key")
     chosen = placed.where("size > 0").join(chosen, ["number", "start"]).select(
-        F.xxhash64("source", "doc_id", "text_hash").alias("_key"), F.col("start").alias("_start"), "_blocks"
+        key, F.col("start").alias("_start"), "_blocks"
     )
-    # Equal rows of the input are told apart by their number among themselves.
-    equal = Window.partitionBy("_key")
-    chosen = chosen.withColumn("_copy", F.dense_rank().over(equal.orderBy("_start")))
     source, doc_id = F.col("source").cast("string"), F.col("doc_id").cast("long")
-    keyed = docs.withColumn("_key", F.xxhash64(source, doc_id, F.xxhash64("text")))
-    keyed = keyed.withColumn("_copy", F.row_number().over(equal.orderBy(F.lit(1))))
-    joined = keyed.join(chosen, ["_key", "_copy"]).select(*docs.columns, "_start", "_blocks")
+    keyed, by = docs.withColumn("_key", F.xxhash64(source, doc_id, F.xxhash64("text"))), ["_key"]
+    if not placed.where("size > 0").groupBy(key).count().where("count > 1").isEmpty():
+        # Equal rows of the input are told apart by their number among themselves.
+        # Where there are none, the texts need not be shuffled for that.
+        equal, by = Window.partitionBy("_key"), ["_key", "_copy"]
+        chosen = chosen.withColumn("_copy", F.dense_rank().over(equal.orderBy("_start")))
+        keyed = keyed.withColumn("_copy", F.row_number().over(equal.orderBy(F.lit(1))))
+    joined = keyed.join(chosen, by).select(*docs.columns, "_start", "_blocks")
     columns = docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
