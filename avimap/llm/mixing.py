@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from avimap.llm.storage import stored
+from avimap.llm.tokens import balanced
 from avimap.llm.words import mix, text_bytes, word_counts, word_spans
 from avimap.sources.tables import read_table
 
@@ -81,7 +82,7 @@ def positions(docs: DataFrame) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in balanced(whole)):
             size = pa.array(word_counts(batch.column("text")), pa.int64())
             rest = [batch.column(k) for k in ("source", "doc_id", "text_hash")]
             yield pa.record_batch([*rest, size], ["source", "doc_id", "text_hash", "size"])
@@ -235,7 +236,7 @@ def mixed_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFram
     columns = docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in balanced(whole)):
             at = batch.schema.get_field_index("text")
             texts = batch.column("text")
             data, offsets = text_bytes(texts)
