@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from avimap.functions.counts import normalise_count
 from avimap.functions.dates import parse_observation_date
+from avimap.operators.thin_borders import thin_borders
 from avimap.plans import checklists as ck
 from avimap.plans import quality, range_report, species, species_records, zone_share, zones
 from avimap.plans.daily_totals import store_daily_totals
@@ -118,6 +119,11 @@ def region_share_layer(
     return zone_share.region_share_layer(prepared(spark, tables_dir), tables.zones(spark, tables_dir), species_name)
 
 
+def simplified_zone_layer(spark: SparkSession, tables_dir: str, tolerance: float = 0.01) -> DataFrame:
+    """Zone borders with fewer vertices, for maps that draw fast; neighbours still share their borders."""
+    return thin_borders(tables.zones(spark, tables_dir), tolerance)
+
+
 def zone_share_clusters(
     spark: SparkSession, tables_dir: str, species_name: str = zone_share.DEFAULT_SPECIES
 ) -> DataFrame:
