@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from avimap.functions.counts import normalise_count
@@ -289,35 +289,42 @@ def observer_target_species(latest: DataFrame, tagged_checklists: DataFrame, k:
 
     For each observer and zone visited, the k species that most complete
     checklists there report and the observer never has, anywhere.  Names that
-    differ only in case, spacing or Unicode form are the same.  Observers meet
-    a zone's names one at a time, so the work grows with visited zones times the
-    species of a zone, and no group holds more than one zone's names.
+    differ only in case, spacing or Unicode form are the same.  Each zone has one
+    list of its names by rank.  An observer with n names finds k new ones among
+    the first n + k of it, if it has that many, so only the rows returned are
+    ever made.  These lists are bounded by zones times species.
     """
     named = latest.where("common_name IS NOT NULL")
     spellings = named.select("common_name").distinct().select("common_name", normalised_name("common_name").alias("name"))
-    named = named.join(spellings, "common_name")
-    own = named.select("observer_id", "name").distinct()
+    named = named.join(F.broadcast(spellings), "common_name")
+    own = named.groupBy("observer_id").agg(F.collect_set("name").alias("own"))
     reported = named.where("category = 'species'").select("checklist_id", "name").distinct()
     complete = tagged_checklists.where("all_species_reported").select("checklist_id", "zone_id")
     per_zone = complete.groupBy("zone_id").agg(F.count(F.lit(1)).alias("n_checklists"))
-    rates = (
+    ranked = (
         complete.join(reported, "checklist_id")
         .groupBy("zone_id", "name")
         .agg(F.count(F.lit(1)).alias("n_reporting"))
+        .groupBy("zone_id")
+        .agg(F.array_sort(F.collect_list(F.struct((-F.col("n_reporting")).alias("order"), "name"))).alias("ranked"))
         .join(per_zone, "zone_id")
+        .select("zone_id", "n_checklists", F.col("ranked.name").alias("names"), F.col("ranked.order").alias("orders"))
     )
     visited = tagged_checklists.select("observer_id", "zone_id").distinct()
-    order = Window.partitionBy("observer_id", "zone_id").orderBy(F.desc("n_reporting"), "name")
+    none = F.array().cast("array<string>")
+    enough = F.slice("names", F.lit(1), F.size("own") + k)
     return (
-        visited.join(rates, "zone_id")
-        .join(own, ["observer_id", "name"], "left_anti")
-        .withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= k)
+        visited.join(own, "observer_id", "left")
+        .withColumn("own", F.coalesce("own", none))
+        .join(F.broadcast(ranked), "zone_id")
+        .withColumn("new", F.slice(F.array_except(enough, "own"), 1, k))
+        .select("*", F.posexplode("new").alias("place", "common_name"))
+        .withColumn("n_reporting", -F.get("orders", F.array_position("names", F.col("common_name")).cast("int") - 1))
         .select(
             "observer_id",
             "zone_id",
-            "rank",
-            F.col("name").alias("common_name"),
+            (F.col("place") + 1).alias("rank"),
+            "common_name",
             "n_reporting",
             (F.col("n_reporting") / F.col("n_checklists")).alias("rate"),
         )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fixture_data import sightings_df, zones_df
 
-from avimap.plans import quality, range_report, species, zone_share
+from avimap.plans import checklists, quality, range_report, species, zone_share
 from avimap.plans.prepare import tag_observations
 
 
@@ -41,3 +41,19 @@ def test_latest_revisions_sort_and_shuffle_once(spark, scratch):
     plan = _plan(quality.latest_sighting_revisions(spark.read.parquet(f"{scratch}/s")))
     assert plan.count("Exchange") == 1
     assert plan.count("Sort [") == 1
+
+
+def test_target_species_make_no_rows_for_known_names(spark):
+    names = [("c1", "a", "species", f"Bird {i:02d}") for i in range(30)]
+    names += [("c2", "b", "species", f"Bird {i:02d}") for i in range(0, 30, 2)]
+    records = spark.createDataFrame(names, "checklist_id string, observer_id string, category string, common_name string")
+    visits = [("c1", "a", "z", True), ("c2", "b", "z", True), ("c3", "new", "z", False)]
+    tagged = spark.createDataFrame(
+        visits, "checklist_id string, observer_id string, zone_id string, all_species_reported boolean"
+    )
+    found = checklists.observer_target_species(records, tagged, k=3)
+    got = sorted((r.observer_id, r["rank"], r.common_name, r.n_reporting, r.rate) for r in found.collect())
+    assert [r[:2] + r[3:] for r in got] == [("b", i, 1, 0.5) for i in (1, 2, 3)] + [("new", i, 2, 1.0) for i in (1, 2, 3)]
+    assert [r[2].lower() for r in got] == ["bird 01", "bird 03", "bird 05", "bird 00", "bird 02", "bird 04"]
+    plan = _plan(found)
+    assert "Window" not in plan and "LeftAnti" not in plan
