@@ -118,6 +118,10 @@ def holdout_split(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     return rows.select("obs_id", "zone_id", "category", hash_split(F.col("obs_id"), seed).alias("in_test"))
 
 
+# Distinct names that a task of a fit goes through at each step.
+NAMES_PER_TASK = 20_000
+
+
 def classification_metrics(
     predictions: DataFrame, label_col: str = "label", prediction_col: str = "prediction"
 ) -> DataFrame:
@@ -212,7 +216,9 @@ def tune_category_model(
     names = names.persist(StorageLevel.MEMORY_AND_DISK)
     labels = _label_model(names)
     feats = PipelineModel(stages=[*stages, labels]).transform(names)
-    feats = feats.select("features", "label", "weight", "_val").persist(StorageLevel.MEMORY_AND_DISK)
+    # Each step of a fit sends one set of coefficients per partition, so few rows stay in few of them.
+    feats = feats.select("features", "label", "weight", "_val").coalesce(-(-names.count() // NAMES_PER_TASK) or 1)
+    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         inner_train = feats.where(~F.col("_val"))
         inner_val = feats.where(F.col("_val"))
