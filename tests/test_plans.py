@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from fixture_data import sightings_df, zones_df
+from pyspark.sql import functions as F
 
-from avimap.plans import checklists, quality, range_report, species, zone_share
+from avimap.plans import catalog, checklists, quality, range_report, species, zone_share
 from avimap.plans.prepare import tag_observations
 
 
@@ -57,3 +58,8 @@ def test_target_species_make_no_rows_for_known_names(spark):
     assert [r[2].lower() for r in got] == ["bird 01", "bird 03", "bird 05", "bird 00", "bird 02", "bird 04"]
     plan = _plan(found)
     assert "Window" not in plan and "LeftAnti" not in plan
+
+
+def test_reports_on_latest_records_move_only_their_columns(spark, small_dir):
+    for report in (catalog.shared_checklist_dedup, catalog.observer_life_lists):
+        assert "species_comments" not in _plan(report(spark, small_dir))
