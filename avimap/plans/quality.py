@@ -126,11 +126,14 @@ def latest_sighting_revisions(sightings: DataFrame) -> DataFrame:
 def exact_duplicate_sightings(sightings: DataFrame) -> DataFrame:
     """obs_id, last_edited, copies for full rows occurring twice or more.
 
-    Grouping compares null with null and NaN with NaN as equal.
+    Null counts as equal to null and NaN to NaN.  Rows of one record version are
+    told apart by a 64-bit hash of all columns and of which are null, so that
+    grouping holds and moves three short columns, not whole rows.
     """
     cols = [c for c in SIGHTING_COLUMNS if c in sightings.columns]
+    whole = F.xxhash64(*cols, *(F.isnull(c) for c in cols))
     return (
-        sightings.groupBy(*cols)
+        sightings.groupBy("obs_id", "last_edited", whole.alias("_row"))
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
         .select("obs_id", "last_edited", "copies")

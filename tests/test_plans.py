@@ -63,3 +63,11 @@ def test_target_species_make_no_rows_for_known_names(spark):
 def test_reports_on_latest_records_move_only_their_columns(spark, small_dir):
     for report in (catalog.shared_checklist_dedup, catalog.observer_life_lists):
         assert "species_comments" not in _plan(report(spark, small_dir))
+
+
+def test_duplicates_are_grouped_without_whole_rows(spark):
+    rows = [("r1", "x", None), ("r1", None, "x"), ("r2", "x", None), ("r2", "x", None)]
+    table = spark.createDataFrame(rows, "obs_id string, category string, locality string")
+    found = quality.exact_duplicate_sightings(table.withColumn("last_edited", F.lit("2020-01-01").cast("timestamp")))
+    assert [(r.obs_id, r.copies) for r in found.collect()] == [("r2", 2)]
+    assert "locality" not in _plan(found).split("Exchange")[0]
