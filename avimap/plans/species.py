@@ -197,19 +197,19 @@ def species_yearly_zone_change(
 def species_first_arrival(tagged: DataFrame) -> DataFrame:
     """common_name, year, first_date, first_zones, n_days.
 
-    Rows collapse to (name, day) with that day's zone set (at most the number
-    of zones); the first day and its zones come from ``min_by`` over days.
+    The days on which a name was reported come first, as plain counts; zones are
+    gathered only from the rows of each first day.
     """
-    daily = (
-        tagged.where(F.col("observation_date").isNotNull() & F.col("common_name").isNotNull())
-        .groupBy("common_name", F.year("observation_date").alias("year"), "observation_date")
-        .agg(F.collect_set("zone_id").alias("_zones"))
-    )
-    return daily.groupBy("common_name", F.col("year").cast("int").alias("year")).agg(
-        F.min("observation_date").alias("first_date"),
-        F.array_sort(F.min_by("_zones", "observation_date")).alias("first_zones"),
-        F.count(F.lit(1)).alias("n_days"),
-    )
+    dated = tagged.where(F.col("observation_date").isNotNull() & F.col("common_name").isNotNull())
+    year = F.year("observation_date").cast("int").alias("year")
+    days = dated.select("common_name", "observation_date").distinct()
+    first = days.groupBy("common_name", year).agg(
+        F.min("observation_date").alias("observation_date"), F.count(F.lit(1)).alias("n_days")
+    )
+    on_first_day = dated.select("common_name", "observation_date", "zone_id").join(first, ["common_name", "observation_date"])
+    return on_first_day.groupBy("common_name", "year", F.col("observation_date").alias("first_date"), "n_days").agg(
+        F.array_sort(F.collect_set("zone_id")).alias("first_zones")
+    ).select("common_name", "year", "first_date", "first_zones", "n_days")
 
 
 def species_totals_by_family(tagged: DataFrame, taxonomy: DataFrame) -> DataFrame:

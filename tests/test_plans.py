@@ -71,3 +71,12 @@ def test_duplicates_are_grouped_without_whole_rows(spark):
     found = quality.exact_duplicate_sightings(table.withColumn("last_edited", F.lit("2020-01-01").cast("timestamp")))
     assert [(r.obs_id, r.copies) for r in found.collect()] == [("r2", 2)]
     assert "locality" not in _plan(found).split("Exchange")[0]
+
+
+def test_first_arrival_gathers_zones_of_first_days_only(spark):
+    days = [("a", "2015-02-01", "z2"), ("a", "2015-02-01", "z1"), ("a", "2015-03-01", "z3"), ("a", "2016-01-05", "z3")]
+    tagged = spark.createDataFrame(days, "common_name string, observation_date string, zone_id string")
+    found = species.species_first_arrival(tagged.withColumn("observation_date", F.to_date("observation_date")))
+    got = {(r.year, str(r.first_date), tuple(r.first_zones), r.n_days) for r in found.collect()}
+    assert got == {(2015, "2015-02-01", ("z1", "z2"), 2), (2016, "2016-01-05", ("z3",), 1)}
+    assert "Join" in _plan(found).split("collect_set")[-1]
