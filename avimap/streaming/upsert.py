@@ -36,10 +36,11 @@ UPSERT_COLUMNS = (
 
 def _tag_latest(batch: DataFrame, zones: DataFrame) -> DataFrame:
     """A marker row without a zone per record, and its newest version's row in each zone."""
-    latest = select_observations(latest_sighting_revisions(batch), keep=("last_edited",))
-    markers = latest.withColumn("zone_id", F.lit(None).cast("string"))
-    tagged = tag_points(latest, zones.select("zone_id", "geometry"))
-    return tagged.select(*UPSERT_COLUMNS).union(markers.select(*UPSERT_COLUMNS))
+    needed = batch.select(*(c for c in UPSERT_COLUMNS if c != "zone_id"))
+    latest = select_observations(latest_sighting_revisions(needed), keep=("last_edited",))
+    tagged = tag_points(latest, zones.select("zone_id", "geometry")).select(*UPSERT_COLUMNS)
+    markers = batch.groupBy(F.col("obs_id").cast("string").alias("obs_id")).agg(F.max("last_edited").alias("last_edited"))
+    return tagged.unionByName(markers, allowMissingColumns=True)
 
 
 def apply_export_batch(
