@@ -65,3 +65,10 @@ def test_incomplete_batches_are_not_read_and_are_written_anew(spark, scratch):
     assert [tuple(r) for r in batches.newest_rows(spark, root, ["k"]).collect()] == [(1, "whole")]
     assert batches.write_batch(spark.createDataFrame([(1, "new")], "k long, text string"), root, 1)
     assert [tuple(r) for r in batches.newest_rows(spark, root, ["k"]).collect()] == [(1, "new")]
+
+
+def test_markers_hold_only_record_and_version(spark, scratch):
+    _final(spark, scratch, ["b1", "b3"])
+    stored = spark.read.parquet(*batches.complete_batches(spark, scratch)).where("zone_id IS NULL")
+    got = sorted((r.obs_id, r.last_edited.day, r.x, r.common_name) for r in stored.collect())
+    assert got == [("r1", 1, None, None), ("r2", 1, None, None), ("r2", 4, None, None), ("r3", 5, None, None), ("r4", 1, None, None)]
