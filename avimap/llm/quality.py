@@ -2,9 +2,13 @@
 
 A Bradley-Terry model gives each document a strength, a linear function of
 features of its text, and takes the chance that one is preferred over another
-as the logistic function of the difference.  Pairs of a good and a bad labelled
-document fit it.  Documents are then kept or rejected by a quantile of the
-scores.
+as the logistic function of the difference.  All pairs of a good and a bad
+labelled document fit it.  Documents are then kept or rejected by a quantile of
+the scores.
+
+How much a document adds to a step of the fit depends on its strength and on how
+the strengths of the other side are spread.  So Spark adds up the labelled
+documents by strength, and the sums stand for all pairs without forming any.
 """
 
 from __future__ import annotations
@@ -22,11 +26,10 @@ from avimap.llm.words import split_words, text_bytes
 from avimap.sources.tables import read_table
 
 KEEP_SCORE = 0.3
-SAMPLE_LABELS = 20_000
-SAMPLE_PAIRS = 100_000
 HELD_OUT_FOLDS = 5
 RIDGE = 1e-3
-SEED = 4
+# Sums of documents are kept for so many strengths from one to the next whole number.
+LEVELS = 8
 
 _KINDS = ("upper", "lower", "digit", "mark", "symbol", "space", "line")
 _KIND = np.full(256, len(_KINDS), np.uint8)
@@ -69,6 +72,15 @@ def text_features(texts: pa.Array) -> np.ndarray:
     return np.concatenate([basic, np.sqrt(basic), np.stack(shape, 1)], 1)
 
 
+def _values(features: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(features.to_pylist()), "<f4").reshape(len(features), -1).astype(np.float64)
+
+
+def strength(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Weighted sum of each row; equal rows get equal ones, whatever rows are beside them."""
+    return (features * weights).sum(axis=1)
+
+
 @dataclass(frozen=True)
 class PairwiseModel:
     """Weights of the features, and the line from strengths to scores."""
@@ -80,41 +92,125 @@ class PairwiseModel:
     def scores(self, features: np.ndarray) -> np.ndarray:
         """Scores from 0 to 1; KEEP_SCORE lies at the threshold."""
         shift = np.log(KEEP_SCORE / (1 - KEEP_SCORE))
-        odds = (features @ self.weights - self.threshold) / self.scale + shift
+        odds = (strength(features, self.weights) - self.threshold) / self.scale + shift
         return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
-def fit_pairs(good: np.ndarray, bad: np.ndarray, pairs: int = SAMPLE_PAIRS) -> PairwiseModel:
-    """Fit a model that prefers rows of ``good`` to rows of ``bad``.
+@dataclass(frozen=True)
+class Sums:
+    """Documents of one side added up by strength: for each level their number, sum and products."""
+
+    level: np.ndarray
+    number: np.ndarray
+    total: np.ndarray
+    products: np.ndarray
+
+
+def sums_by_strength(rows: DataFrame, middle: np.ndarray, spread: np.ndarray, weights: np.ndarray) -> tuple[Sums, Sums]:
+    """The Sums of the good and of the bad documents among ``rows`` (features, good).
 
-    Newton steps on the logistic loss of feature differences.  The threshold is
-    the quantile of the strengths that rejects as many rows as are bad.  With
-    no row on one side all texts score alike and are kept.
+    Features count from ``middle`` in units of ``spread``.  A document between two
+    levels is shared out between them, the nearer one getting more.
     """
-    every = np.concatenate([good, bad])
-    width = every.shape[1]
-    if not len(good) or not len(bad):
-        return PairwiseModel(np.zeros(width), -1.0, 1.0)
-    spread = every.std(axis=0)
-    spread = np.where(spread > 1e-9, spread, np.inf)
-    random = np.random.default_rng(SEED)
-    better, worse = (random.integers(0, len(x), pairs) for x in (good, bad))
-    difference = (good[better] - bad[worse]) / spread
-    weights = np.zeros(width)
+    width = len(weights) + 1
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[tuple[int, bool], np.ndarray] = {}
+        for batch in batches:
+            for start in range(0, len(batch), 1024):
+                part = batch.slice(start, 1024)
+                values = (_values(part.column("features")) - middle) / spread
+                good = part.column("good").to_numpy(zero_copy_only=False)
+                strength = values @ weights * LEVELS
+                level = np.floor(strength).astype(np.int64)
+                values = np.concatenate([np.ones((len(values), 1)), values], 1)
+                products = (values[:, :, None] * values[:, None, :]).reshape(len(values), -1)
+                for at, share in ((level, level + 1 - strength), (level + 1, strength - level)):
+                    order = np.lexsort((good, at))
+                    keys = np.stack([at[order], good[order]], 1)
+                    first = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(axis=1)]))
+                    found = np.add.reduceat((products * share[:, None])[order], first)
+                    for (k, side), value in zip(keys[first].tolist(), found, strict=True):
+                        sums[k, bool(side)] = sums.get((k, bool(side)), 0.0) + value
+        columns = [pa.array([k for k, _ in sums], pa.int64()), pa.array([side for _, side in sums], pa.bool_())]
+        yield pa.record_batch([*columns, pa.array([x.tobytes() for x in sums.values()], pa.binary())], ["level", "good", "sums"])
+
+    def merge(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        parts = np.frombuffer(b"".join(table["sums"].to_pylist())).reshape(-1, width * width)
+        return pa.table({"level": [key[0].as_py()], "good": [key[1].as_py()], "sums": [parts.sum(axis=0).tobytes()]})
+
+    schema = "level long, good boolean, sums binary"
+    merged = rows.mapInArrow(add, schema).groupBy("level", "good").applyInArrow(merge, schema).collect()
+    sides = []
+    for side in (True, False):
+        own = sorted((r.level, bytes(r.sums)) for r in merged if r.good == side)
+        sums = np.frombuffer(b"".join(x for _, x in own)).reshape(-1, width, width)
+        level = np.array([k for k, _ in own], float) / LEVELS
+        sides.append(Sums(level, sums[:, 0, 0], sums[:, 0, 1:], sums[:, 1:, 1:]))
+    return sides[0], sides[1]
+
+
+def newton_step(good: Sums, bad: Sums, weights: np.ndarray) -> np.ndarray:
+    """Change of ``weights`` by a Newton step on the mean logistic loss of all pairs of good and bad."""
+    missed = 1 / (1 + np.exp(np.clip(good.level[:, None] - bad.level, -30, 30)))
+    unsure = missed * (1 - missed)
+    pairs = good.number.sum() * bad.number.sum()
+    slope = (missed @ bad.number) @ good.total - (good.number @ missed) @ bad.total
+    crossed = good.total.T @ unsure @ bad.total
+    bend = np.tensordot(unsure @ bad.number, good.products, 1) + np.tensordot(good.number @ unsure, bad.products, 1)
+    bend = (bend - crossed - crossed.T) / pairs + RIDGE * np.eye(len(weights))
+    return np.linalg.solve(bend, slope / pairs - RIDGE * weights)
+
+
+def between(strengths: DataFrame, below: int, number: int) -> float:
+    """Halfway between the last of the ``below`` smallest of ``number`` strengths and the next one.
+
+    An approximate quantile narrows down where they are, and the strengths there
+    are counted exactly.
+    """
+    near = [min(max(below / number + d, 0.0), 1.0) for d in (-0.001, 0.001)]
+    low, high = strengths.agg(F.percentile_approx("strength", near, 10_000)).first()[0]
+    skipped = strengths.where(F.col("strength") < low).count()
+    counts = strengths.where(F.col("strength").between(low, high)).groupBy("strength").count().collect()
+    values = sorted((r["strength"], r["count"]) for r in counts)
+    ends = skipped + np.cumsum([n for _, n in values])
+    last, following = (values[int(np.searchsorted(ends, rank))][0] for rank in (below, below + 1))
+    return (last + following) / 2
+
+
+def fit_pairs(rows: DataFrame) -> PairwiseModel:
+    """Fit a model that prefers the good rows of (features, good) to the others.
+
+    Newton steps on the logistic loss of the feature differences of all pairs.
+    The threshold is the quantile of the strengths that rejects as many rows as
+    are bad.  With no row on one side all texts score alike and are kept.
+    """
+    width = text_features(pa.array([""])).shape[1]
+    weights, middle, spread = np.zeros(width), np.zeros(width), np.ones(width)
+    good, bad = sums_by_strength(rows, middle, spread, weights)
+    if not len(good.level) or not len(bad.level):
+        return PairwiseModel(weights, -1.0, 1.0)
+    n_good, n_bad = (round(side.number.sum()) for side in (good, bad))
+    middle = (good.total.sum(axis=0) + bad.total.sum(axis=0)) / (n_good + n_bad)
+    products = (good.products.sum(axis=0) + bad.products.sum(axis=0)) / (n_good + n_bad)
+    covariance = products - np.outer(middle, middle)
+    spread = np.sqrt(np.maximum(np.diag(covariance), 0))
+    spread = np.where(spread > 1e-6, spread, np.inf)
     for _ in range(25):
-        missed = 1 / (1 + np.exp(np.clip(difference @ weights, -30, 30)))
-        slope = difference.T @ missed / pairs - RIDGE * weights
-        bend = (difference * (missed * (1 - missed))[:, None]).T @ difference / pairs
-        step = np.linalg.solve(bend + RIDGE * np.eye(width), slope)
-        weights += step
-        if np.abs(step).max() < 1e-6:
+        step = newton_step(*sums_by_strength(rows, middle, spread, weights), weights)
+        weights = weights + step
+        if np.abs(step).max() < 1e-4:
             break
-    weights = weights / spread
-    strengths = every @ weights
-    # Halfway between the last strength to reject and the first to keep.
-    rejected = (len(bad) - 0.5) / (len(every) - 1)
-    threshold = float(np.quantile(strengths, rejected, method="midpoint"))
-    return PairwiseModel(weights, threshold, float(max(strengths.std() / 4, 1e-9)))
+    # Sums differ in their last digits by the order in which tasks end; the model does not.
+    weights = np.array([float(f"{w:.6g}") for w in weights / spread])
+
+    def strengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([pa.array(strength(_values(batch.column("features")), weights))], ["strength"])
+
+    threshold = between(rows.mapInArrow(strengths, "strength double"), n_bad, n_good + n_bad)
+    deviation = float(np.sqrt(max(weights @ covariance @ weights, 0)))
+    return PairwiseModel(weights, threshold, float(f"{max(deviation / 4, 1e-9):.6g}"))
 
 
 def featured(docs: DataFrame) -> DataFrame:
@@ -136,8 +232,8 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % HELD_OUT_FOLDS == 0, F.lit(False))
 
 
-def train(features: DataFrame, labels: DataFrame, sample: int = SAMPLE_LABELS) -> PairwiseModel:
-    """Fit on at most ``sample`` labelled documents outside the held-out fold.
+def train(features: DataFrame, labels: DataFrame) -> PairwiseModel:
+    """Fit on all labelled documents outside the held-out fold.
 
     Null labels are left out, as are ids whose repeated labels disagree.  Of
     documents that share an id, one counts.
@@ -147,17 +243,10 @@ def train(features: DataFrame, labels: DataFrame, sample: int = SAMPLE_LABELS) -
         .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
         .agg(F.min("quality").alias("quality"), F.max("quality").alias("_most"))
         .where("quality = _most AND doc_id IS NOT NULL")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(sample)
     )
-    rows = features.join(F.broadcast(known), "doc_id").groupBy("doc_id")
-    rows = rows.agg(F.max("quality").alias("quality"), F.max("features").alias("features")).toArrow()
-    values = np.frombuffer(b"".join(rows["features"].to_pylist()), "<f4").astype(np.float64)
-    values = values.reshape(len(rows), -1) if len(rows) else np.zeros((0, text_features(pa.array([""])).shape[1]))
-    good = rows["quality"].to_numpy() == 1
-    order = np.lexsort(values.T) if len(values) else np.zeros(0, int)  # not as Spark happens to return them
-    values, good = values[order], good[order]
-    return fit_pairs(values[good], values[~good])
+    rows = features.join(known, "doc_id").groupBy("doc_id")
+    rows = rows.agg((F.max("quality") == 1).alias("good"), F.max("features").alias("features"))
+    return fit_pairs(stored(rows.select("good", "features"), "labelled-features"))
 
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -171,8 +260,7 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = np.frombuffer(b"".join(batch.column("features").to_pylist()), "<f4")
-            scores = model.scores(rows.reshape(len(batch), -1).astype(np.float64)) if len(batch) else []
+            scores = model.scores(_values(batch.column("features"))) if len(batch) else []
             yield pa.record_batch([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
     scored = features.mapInArrow(run, "doc_id long, score double")

@@ -236,6 +236,37 @@ def test_quality_on_held_out_documents(spark, documents):
     assert right >= 0.95 * sum(r.doc_id > 2 for r in held)
 
 
+def test_quality_learns_from_every_label(spark):
+    import pandas as pd
+    import pyarrow as pa
+
+    r = np.random.default_rng(5)
+    n, width = 25_500, quality.text_features(pa.array([""])).shape[1]
+    good = np.arange(n) % 60 > 0
+    values = r.normal(size=(n, width)).astype("<f4")  # made up for the test, not taken from texts
+    values[good, :3] += (0.5, 1, 0.2)
+    rows = pd.DataFrame({"doc_id": range(n), "features": [x.tobytes() for x in values]})
+    labels = pd.DataFrame({"doc_id": range(n), "quality": good.astype(int)})
+    model = quality.train(spark.createDataFrame(rows, "doc_id long, features binary"), spark.createDataFrame(labels))
+
+    learned = np.array([zlib.crc32(str(i).encode()) % 5 > 0 for i in range(n)])
+    x, good = values[learned].astype(float), good[learned]
+    strengths, bad = np.sort(x @ model.weights), int((~good).sum())
+    assert learned.sum() > 20_000 and model.threshold == pytest.approx(strengths[bad - 1 : bad + 1].mean(), abs=1e-9)
+    # At the best weights the loss of all pairs, with its penalty, has no slope.
+    spread = x.std(axis=0)
+    missed = 1 / (1 + np.exp((x[good] @ model.weights)[:, None] - x[~good] @ model.weights))
+    slope = (missed.sum(axis=1) @ x[good] - missed.sum(axis=0) @ x[~good]) / missed.size / spread
+    assert np.abs(slope - quality.RIDGE * model.weights * spread).max() < 2e-4
+
+
+@pytest.mark.parametrize("values", [[1.0, 2.0], [3.0] * 9 + [4.0], [float(i % 700) for i in range(5000)]])
+def test_strengths_are_cut_between_two_neighbours(spark, values):
+    strengths = spark.createDataFrame([(v,) for v in values], "strength double")
+    for below in {1, len(values) // 2, len(values) - 1}:
+        assert quality.between(strengths, below, len(values)) == sum(sorted(values)[below - 1 : below + 1]) / 2
+
+
 PAGE = (
     '<html><head><title>t</title><script>var a="</p>";</script></head><body><nav><a href="/x">Menu {0}</a></nav>'
     '<div class="ad">Buy {0}</div><{1}><h1>Title&nbsp;{0}</h1><p>Some <b>bold</b>\n text &amp; more<br>line<p>Next {0}'
