@@ -117,15 +117,15 @@ def sums_by_strength(rows: DataFrame, middle: np.ndarray, spread: np.ndarray, we
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[tuple[int, bool], np.ndarray] = {}
         for batch in batches:
-            for start in range(0, len(batch), 1024):
-                part = batch.slice(start, 1024)
+            for start in range(0, len(batch), 256):
+                part = batch.slice(start, 256)
                 values = (_values(part.column("features")) - middle) / spread
                 good = part.column("good").to_numpy(zero_copy_only=False)
-                strength = values @ weights * LEVELS
-                level = np.floor(strength).astype(np.int64)
+                place = strength(values, weights) * LEVELS
+                level = np.floor(place).astype(np.int64)
                 values = np.concatenate([np.ones((len(values), 1)), values], 1)
                 products = (values[:, :, None] * values[:, None, :]).reshape(len(values), -1)
-                for at, share in ((level, level + 1 - strength), (level + 1, strength - level)):
+                for at, share in ((level, level + 1 - place), (level + 1, place - level)):
                     order = np.lexsort((good, at))
                     keys = np.stack([at[order], good[order]], 1)
                     first = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(axis=1)]))
