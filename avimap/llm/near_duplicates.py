@@ -43,7 +43,9 @@ SIGNATURES_PER_TASK = 2_000_000
 SETS_PER_CHECK = 64
 # A set's bitmap has 2 to 4 bits for each shingle, and so many at least.
 LEAST_BITS = 256
+# Sets and shingles of a block of a large group; two blocks meet in a task.
 GROUP_BLOCK = 2048
+BLOCK_SHINGLES = 500_000
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -310,25 +312,27 @@ def plausible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.mapInArrow(compare, "a long, b long")
 
 
-def pairs_within(members: DataFrame) -> DataFrame:
-    """Plausible pairs of sets in one group but not yet in one component.
+def members_to_check(members: DataFrame) -> DataFrame:
+    """The sets that may link to another one of their group but not yet of their component.
 
     ``members`` has (group, node, component, n, bits).  A group is dealt into
     blocks of about GROUP_BLOCK sets, and each two blocks meet in a task of
-    their own, so no task holds a whole large group.
+    their own, so no task holds a whole large group.  Rows are (group, low,
+    high, set_id, component), where low and high number the two blocks.
     """
-    blocks = members.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / GROUP_BLOCK).alias("blocks"))
+    size = F.greatest(F.count(F.lit(1)) / GROUP_BLOCK, F.sum("n") / BLOCK_SHINGLES)
+    blocks = members.groupBy("group").agg(F.ceil(size).alias("blocks"))
     spread = members.join(blocks, "group").withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
     spread = spread.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     spread = spread.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
 
     def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         batch = table.combine_chunks()
-        own, node, component, n = (batch.column(k).to_numpy() for k in ("own", "node", "component", "n"))
+        own, component, n = (batch.column(k).to_numpy() for k in ("own", "component", "n"))
         bits = batch.column("bits").to_pylist()
         sizes = np.array([len(x) for x in bits])
         low, high = own == key[1].as_py(), own == key[2].as_py()
-        pairs = [np.zeros((0, 2), np.int64)]
+        open_sets = np.zeros(len(batch), bool)
         for size in np.unique(sizes).tolist():
             near = np.flatnonzero((sizes == size) | (sizes == 2 * size))
             rows, larger = stacked([bits[i] for i in near], size), sizes[near] > size
@@ -338,12 +342,63 @@ def pairs_within(members: DataFrame) -> DataFrame:
                 other &= larger | (np.arange(len(near)) > k)
                 other = np.flatnonzero(other & _similar_size(n[near], n[i]))
                 other = near[other[may_link(rows[k], n[i], rows[other], n[near[other]])]]
-                pairs.append(np.stack([np.minimum(node[i], node[other]), np.maximum(node[i], node[other])], 1))
-        found = np.unique(np.concatenate(pairs), axis=0)
-        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+                open_sets[other] = True
+                open_sets[i] |= len(other) > 0
+        return batch.select(["group", "low", "high", "set_id", "component"]).filter(pa.array(open_sets))
 
-    columns = ["group", "low", "high", "own", "node", "component", "n", "bits"]
-    return spread.select(*columns).groupBy("group", "low", "high").applyInArrow(compare, "a long, b long").distinct()
+    columns = ["group", "low", "high", "own", F.col("node").alias("set_id"), "component", "n", "bits"]
+    schema = "group long, low long, high long, set_id long, component long"
+    return spread.select(*columns).groupBy("group", "low", "high").applyInArrow(compare, schema)
+
+
+def joining_links(ids: np.ndarray, component: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links between ``sets`` that join their components as far as any links do.
+
+    One link is enough to join two components, so there are fewer than sets.
+    """
+    if not sets:
+        return []
+    component, links = component.copy(), []
+    sizes = np.array([len(x) for x in sets])
+    first = np.cumsum(sizes) - sizes
+    known, place = np.unique(np.concatenate(sets), return_inverse=True)
+    own = np.zeros(len(known), bool)
+    for i in range(len(sets)):
+        if (component == component[i]).all():
+            continue
+        mine = place[first[i] : first[i] + sizes[i]]
+        own[mine] = True
+        shared = np.add.reduceat(own[place], first, dtype=np.int64)
+        own[mine] = False
+        linked = 100 * shared >= SIMILARITY_PERCENT * (sizes + sizes[i] - shared)
+        for c, j in zip(*np.unique(component[linked], return_index=True), strict=True):
+            if c != component[i]:
+                links.append((int(ids[i]), int(ids[np.flatnonzero(linked)[j]])))
+        component[np.isin(component, component[linked])] = component[i]
+    return links
+
+
+def links_within(docs: DataFrame, sets: DataFrame, members: DataFrame) -> DataFrame:
+    """Links (a, b) that join the components in each group of ``members``, by their whole texts.
+
+    A set that links to several of another component gets one link to it.
+    """
+
+    def compare(table: pa.Table) -> pa.Table:
+        batch = table.combine_chunks()
+        set_ids, components = (batch.column(k).to_numpy() for k in ("set_id", "component"))
+        found: dict[int, tuple[int, np.ndarray]] = {}
+        for i, shingles in _sets(batch):
+            # Rows that share an id may hold other texts; only the set asked for counts.
+            if len(shingles) and set_id(shingles) == set_ids[i]:
+                found[int(set_ids[i])] = int(components[i]), shingles
+        component = np.array([c for c, _ in found.values()], np.int64)
+        links = joining_links(np.array(list(found), np.int64), component, [x for _, x in found.values()])
+        ends = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
+
+    texts = with_texts(docs, sets, members_to_check(members))
+    return texts.groupBy("group", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def having_ids(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -374,6 +429,17 @@ def having_ids(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return texts.mapInArrow(keep, "_id long, _hash long, text string")
 
 
+def with_texts(docs: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``wanted`` with the text of each row's set_id."""
+    # A set's first row has its smallest id; the hash tells its text from others under that id, or under none.
+    sets = sets.select("set_id", "doc_id", F.col("first.text").alias("text_hash"))
+    columns = wanted.columns
+    wanted = stored(wanted.join(sets, "set_id"), "sets-to-check")
+    texts = having_ids(docs, wanted)
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
+    return wanted.join(texts, same).select(*columns, "text")
+
+
 def verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of the distinct ``pairs`` (a, b) of sets that link, by their whole texts.
 
@@ -386,12 +452,7 @@ def verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
     ends = pairs.select("a", "check", F.col("b").alias("set_id")).union(
         pairs.select("a", "check", F.col("a").alias("set_id")).distinct()
     )
-    # A set's first row has its smallest id; the hash tells its text from others under that id, or under none.
-    sets = sets.select("set_id", "doc_id", F.col("first.text").alias("text_hash"))
-    wanted = stored(ends.join(sets, "set_id"), "sets-to-check")
-    texts = having_ids(docs, wanted)
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
-    wanted = wanted.join(texts, same).select("a", "check", "set_id", "text")
+    wanted = with_texts(docs, sets, ends)
 
     def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         a, found = key[0].as_py(), {}
@@ -452,7 +513,7 @@ def groups_with_first(docs: DataFrame) -> DataFrame:
     apart = members.groupBy("group").agg(F.min("component").alias("x"), F.max("component").alias("y"))
     members = members.join(apart.where("x <> y").select("group"), "group")
     members = stored(members.join(sets.withColumnRenamed("set_id", "node"), "node"), "open-groups")
-    more = stored(verified(docs, sets, pairs_within(members)), "verified-links")
+    more = stored(links_within(docs, sets, members), "verified-links")
     if not more.isEmpty():
         # The components found so far stand for their links.
         labels = connected_components(labels.select("node", "component").union(more))

@@ -138,6 +138,30 @@ def test_near_copies_without_their_original(documents):
     assert sorted((str(x.doc_id), x.n_shingles, str(x.component_id)) for x in found) == brute_force_groups(rows)
 
 
+def test_a_large_group_is_checked_without_listing_its_pairs(spark):
+    r = np.random.default_rng(6)
+    base = r.integers(0, 1 << 62, 200).astype(np.uint64)
+    sets = [np.unique(np.concatenate([r.permutation(base)[:k], r.integers(0, 1 << 62, 200 - k).astype(np.uint64)]))
+            for k in r.integers(170, 200, 120)]
+    rows = [(1, i, i, len(x), bytearray(near_duplicates.bitmap(x))) for i, x in enumerate(sets)]
+    members = spark.createDataFrame(rows, "group long, node long, component long, n long, bits binary")
+    found = near_duplicates.members_to_check(members).collect()
+    links = near_duplicates.joining_links(np.arange(120), np.arange(120), sets)
+    assert all(100 * len(np.intersect1d(sets[a], sets[b])) >= 80 * len(np.union1d(sets[a], sets[b])) for a, b in links)
+
+    def groups(pairs):
+        group = list(range(120))
+        for a, b in pairs:
+            group = [group[a] if g == group[b] else g for g in group]
+        return len(set(group)), {(i, group.index(g)) for i, g in enumerate(group)}
+
+    every = [(i, j) for i in range(120) for j in range(i)
+             if 100 * len(np.intersect1d(sets[i], sets[j])) >= 80 * len(np.union1d(sets[i], sets[j]))]
+    assert len(every) > 500 and groups(links) == groups(every)
+    assert len(links) == 120 - groups(every)[0] and {x for pair in every for x in pair} <= {x.set_id for x in found}
+    assert len(found) <= 120
+
+
 def test_bitmaps_rule_out_no_linked_sets():
     r = np.random.default_rng(3)
     for n in (1, 9, 100, 127, 128, 129, 1000, 30_000):
