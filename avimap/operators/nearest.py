@@ -114,7 +114,7 @@ def nearest_zone(
         F.greatest(F.abs(F.col("x") - F.col("bx0")), F.abs(F.col("x") - F.col("bx1"))),
         F.greatest(F.abs(F.col("y") - F.col("by0")), F.abs(F.col("y") - F.col("by1"))),
     )
-    distance = F.expr(f"array_min(transform(edges, e -> {_SEG_DIST.replace('px', 'x').replace('py', 'y')}))")
+    distance = F.expr(_SEG_DIST.replace("px", "x").replace("py", "y"))
     settled = None
     while level_counts := pending.groupBy("_level").count().collect():
         n_pending = sum(r[1] for r in level_counts)
@@ -147,8 +147,12 @@ def nearest_zone(
             found.select("x", "y", F.explode(may_win).alias("p"))
             .select("x", "y", "p.zone_id", "p.part")
             .join(parts.select("zone_id", "part", "edges"), ["zone_id", "part"])
+            # A row per edge: Spark compiles the distance then, but not inside a function of an array.
+            .select("x", "y", "zone_id", F.explode("edges").alias("e"))
+            .groupBy("x", "y", "zone_id")
+            .agg(F.min(distance).alias("d"))
             .groupBy("x", "y")
-            .agg(F.min(F.struct(distance.alias("d"), "zone_id")).alias("b"))
+            .agg(F.min(F.struct("d", "zone_id")).alias("b"))
             .select("x", "y", F.col("b.zone_id").alias("zone_id"), F.col("b.d").alias("distance"))
         )
         done = (F.col("distance") <= size) | (size >= F.col("_reach"))

@@ -48,3 +48,19 @@ def test_many_far_points_match_brute_force(spark, small_dir):
     edges = zone_edges(zones).select("x1", "y1", "x2", "y2").collect()
     for px, py in pts[:-1]:
         assert math.isclose(got[(px, py)], min(_seg(px, py, *e) for e in edges), rel_tol=1e-9)
+
+
+def test_distances_to_edges_are_compiled(spark, small_dir, monkeypatch):
+    written = []
+    point = spark.createDataFrame([(-121.4, 33.0)], "x double, y double")  # made up
+    plain = type(point).checkpoint
+
+    def checkpoint(df, *args):
+        written.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return plain(df, *args)
+
+    monkeypatch.setattr(type(point), "checkpoint", checkpoint)
+    nearest_zone(point, spark.read.parquet(f"{small_dir}/zones.parquet"))
+    # The square root of a distance within a function of an array would be interpreted for each edge.
+    assert any("SQRT" in plan for plan in written)
+    assert not any("transform(edges" in line and "SQRT" in line for plan in written for line in plan.splitlines())
