@@ -28,6 +28,8 @@ SUPPORT_DAYS = 15
 # A leap year, in which every day of the year has its place.
 _YEAR, _YEAR_DAYS, _BIN_DAYS = 2000, 366, 16
 RANGE_CELLS_PER_DEGREE = 16
+# Places that a task gathers before it reduces them to outlines.
+PLACES_AT_ONCE = 200_000
 # Places closer to a line than this lie on it.
 _FLAT = 1e-9
 
@@ -161,7 +163,11 @@ def unsupported_records(records: DataFrame) -> DataFrame:
 
 def outline(points: np.ndarray) -> np.ndarray:
     """Corners of the smallest convex polygon around ``points``, clockwise (monotone chain)."""
-    points = np.unique(points, axis=0)
+    points = points[np.lexsort(points.T[::-1])]
+    # Of places with one x, only the lowest and the highest can be corners.
+    turns = points[1:, 0] != points[:-1, 0]
+    points = points[np.append(True, turns) | np.append(turns, True)]
+    points = points[np.append(True, (points[1:] != points[:-1]).any(axis=1))]
     if len(points) < 3:
         return points
 
@@ -189,15 +195,32 @@ def _area(corners: np.ndarray) -> float:
     return area if area > _FLAT * np.hypot(x, y).max() else 0.0
 
 
+def _corners(parts: list[pd.DataFrame]) -> pd.DataFrame:
+    """The corners of each species' places."""
+    places = pd.concat(parts).dropna(subset="species_code")
+    if places.empty:
+        return places
+    code, names = pd.factorize(places["species_code"])
+    points = places[["x", "y"]].to_numpy()[np.argsort(code, kind="stable")]
+    corners = [outline(own) for own in np.split(points, np.cumsum(np.bincount(code))[:-1])]
+    x, y = np.concatenate(corners).T
+    return pd.DataFrame({"species_code": np.repeat(names.to_numpy(), [len(c) for c in corners]), "x": x, "y": y})
+
+
 def _outlines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The corners of each species' places in a partition, held in memory one outline each."""
-    held: dict[str, np.ndarray] = {}
+    """The corners of each species' places in a partition.
+
+    Many batches are reduced at once, as a species has few places in one batch.
+    """
+    held: list[pd.DataFrame] = []
+    waiting = 0
     for batch in batches:
-        for code, rows in batch.groupby("species_code"):
-            points = rows[["x", "y"]].to_numpy()
-            held[code] = outline(np.concatenate([held[code], points]) if code in held else points)
-    for code, corners in held.items():
-        yield pd.DataFrame({"species_code": code, "x": corners[:, 0], "y": corners[:, 1]})
+        held.append(batch)
+        waiting += len(batch)
+        if waiting >= PLACES_AT_ONCE:
+            held, waiting = [_corners(held)], 0
+    if held:
+        yield _corners(held)
 
 
 def _range(rows: pd.DataFrame) -> pd.DataFrame:

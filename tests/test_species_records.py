@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 
 from avimap.operators.spatial_join import tag_points
 from avimap.plans import catalog, species_records
@@ -60,3 +61,18 @@ def test_kinds_count_for_their_species(spark):
     frame = spark.createDataFrame(taxa, "species_code string, taxon_order long, category string, common_name string")
     got = sorted(map(tuple, species_records.species_of_taxa(frame).collect()))
     assert got == [(1, "a1", "Red Tit"), (2, "a1", "Red Tit")]
+
+
+def test_outlines_reduce_many_batches_at_once(monkeypatch):
+    calls = []
+    plain = species_records.outline
+    monkeypatch.setattr(species_records, "outline", lambda points: calls.append(1) or plain(points))
+    places = np.random.default_rng(1).random((900, 2)).round(2)
+    codes = np.array(["a", "b", None], object)[np.arange(900) % 3]
+    frame = pd.DataFrame({"species_code": codes, "x": places[:, 0], "y": places[:, 1]})
+    [found] = species_records._outlines(frame[k : k + 9] for k in range(0, 900, 9))
+    assert len(calls) == 2
+    for code in ("a", "b"):
+        corners = found.loc[found["species_code"] == code, ["x", "y"]].to_numpy()
+        assert np.array_equal(corners, plain(places[codes == code]))
+    assert set(found["species_code"]) == {"a", "b"}
