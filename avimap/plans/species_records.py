@@ -20,6 +20,7 @@ from avimap.functions.counts import normalise_count
 from avimap.functions.geometry import GEOMETRY_DDL
 from avimap.operators.spatial_join import finite, tag_points
 from avimap.plans.quality import latest_sighting_revisions
+from avimap.session import work_path
 
 # Categories whose taxa are kinds of a species, named "<species> (<kind>)".
 KINDS_OF_SPECIES = ("issf", "form", "domestic", "intergrade")
@@ -27,6 +28,8 @@ SUPPORT_DEGREES = 0.25
 SUPPORT_DAYS = 15
 # A leap year, in which every day of the year has its place.
 _YEAR, _YEAR_DAYS, _BIN_DAYS = 2000, 366, 16
+# Cells and seasons in which a row looks for support: larger than its reach, so that few copies of it do.
+_SEARCH_DEGREES, _SEARCH_DAYS = 2 * SUPPORT_DEGREES, 2 * _BIN_DAYS
 RANGE_CELLS_PER_DEGREE = 16
 # Places that a task gathers before it reduces them to outlines.
 PLACES_AT_ONCE = 200_000
@@ -91,13 +94,33 @@ def _disjoint(a: str, b: str) -> Column:
     return F.coalesce(~F.arrays_overlap(a, b), F.lit(False))
 
 
+def _search_cells(rows: DataFrame) -> DataFrame:
+    """``rows`` once for each search cell and season (season, cx, cy) that their reach touches."""
+    # Steps of half the days, so that no season within reach is passed over.
+    steps = [s * SUPPORT_DAYS // 2 for s in (-2, -1, 0, 1, 2)]
+    seasons = F.array_distinct(
+        F.array(*(F.floor(F.pmod(F.col("day") + s, F.lit(_YEAR_DAYS)) / _SEARCH_DAYS) for s in steps))
+    )
+    reach = SUPPORT_DEGREES * (1 + 1e-9)  # the margin covers rounding
+
+    def touched(c: str) -> Column:
+        return F.explode(F.sequence(*(F.floor((F.col(c) + r) / _SEARCH_DEGREES) for r in (-reach, reach))))
+
+    return (
+        rows.select("*", F.explode(seasons).alias("season"))
+        .select("*", touched("x").alias("cx"))
+        .select("*", touched("y").alias("cy"))
+    )
+
+
 def unsupported_records(records: DataFrame) -> DataFrame:
     """The rows of ``records`` that no other observer's report nearby in place and season backs up.
 
     Rows in one small cell and season are all near each other.  The first and
     last list of observers there already back up every row that shares no one
     with either, however many rows the cell has.  Only the rest look for support
-    row by row, in a semi join that stops at the first one found.
+    row by row, in joins that stop at the first one found: first in the search
+    cell that they lie in, and those still open in all that their reach touches.
     """
     day = F.dayofyear(F.make_date(F.lit(_YEAR), F.month("observation_date"), F.dayofmonth("observation_date"))) - 1
     placed = finite(F.col("x")) & finite(F.col("y")) & F.col("observation_date").isNotNull()
@@ -122,32 +145,13 @@ def unsupported_records(records: DataFrame) -> DataFrame:
         .where(~(_disjoint("observers", "first") | _disjoint("observers", "last")))
         .select(*rows.columns)
     )
-    # Steps of half the days, so that no season within reach is passed over.
-    steps = [s * SUPPORT_DAYS // 2 for s in (-2, -1, 0, 1, 2)]
-    seasons = F.array_distinct(
-        F.array(*(F.floor(F.pmod(F.col("day") + s, F.lit(_YEAR_DAYS)) / _BIN_DAYS) for s in steps))
-    )
-
-    def around(c: str) -> Column:
-        return F.explode(F.array(*(cell(c, SUPPORT_DEGREES) + i for i in (-1, 0, 1))))
-
-    asking = (
-        open_rows.where("day IS NOT NULL")
-        .select("outing_id", "species_code", "observers", "x", "y", "day", F.explode(seasons).alias("season"))
-        .select("*", around("x").alias("cx"))
-        .select("*", around("y").alias("cy"))
-        .alias("a")
-    )
-    others = (
-        rows.where("day IS NOT NULL")
-        .select(
-            "outing_id", "species_code", "observers", "x", "y", "day",
-            F.floor(F.col("day") / _BIN_DAYS).alias("season"),
-            cell("x", SUPPORT_DEGREES).alias("cx"),
-            cell("y", SUPPORT_DEGREES).alias("cy"),
-        )
-        .alias("b")
+    searched = (
+        F.floor(F.col("day") / _SEARCH_DAYS).alias("season"),
+        cell("x", _SEARCH_DEGREES).alias("cx"),
+        cell("y", _SEARCH_DEGREES).alias("cy"),
     )
+    asked = ["outing_id", "species_code", "observers", "x", "y", "day"]
+    others = rows.where("day IS NOT NULL").select(*asked, *searched).alias("b")
     apart = F.abs(F.col("a.day") - F.col("b.day"))
     dx, dy = F.col("a.x") - F.col("b.x"), F.col("a.y") - F.col("b.y")
     backs = (
@@ -157,8 +161,13 @@ def unsupported_records(records: DataFrame) -> DataFrame:
         & (F.least(apart, _YEAR_DAYS - apart) <= SUPPORT_DAYS)
     )
     same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in near]
+    alone = open_rows.select("*", *searched).alias("a").join(others, [*same, backs], "left_anti")
+    path = work_path(records.sparkSession, "open-records", unique=True)
+    alone.select(*rows.columns).write.parquet(path)  # read twice below
+    alone = records.sparkSession.read.parquet(path)
+    asking = _search_cells(alone.where("day IS NOT NULL").select(*asked)).alias("a")
     backed = asking.join(others, [*same, backs], "left_semi").select("outing_id", "species_code").distinct()
-    return open_rows.join(backed, ["outing_id", "species_code"], "left_anti").select(*records.columns)
+    return alone.join(backed, ["outing_id", "species_code"], "left_anti").select(*records.columns)
 
 
 def outline(points: np.ndarray) -> np.ndarray:

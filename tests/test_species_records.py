@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 import numpy as np
 import pandas as pd
 
@@ -76,3 +78,39 @@ def test_outlines_reduce_many_batches_at_once(monkeypatch):
         corners = found.loc[found["species_code"] == code, ["x", "y"]].to_numpy()
         assert np.array_equal(corners, plain(places[codes == code]))
     assert set(found["species_code"]) == {"a", "b"}
+
+
+def _made_up_records(spark):
+    """Made-up reports by few observers in a few places, some of them exactly in reach of others."""
+    rng = np.random.default_rng(7)
+    rows = []
+    for k in range(400):
+        x, y = (rng.integers(-16, 16, 2) / 8).tolist()
+        day = date(2015 + k % 3, 1, 1) + timedelta(days=int(rng.integers(0, 365)))
+        observers = sorted({f"o{i}" for i in rng.integers(0, 4, rng.integers(1, 3))})
+        place = (float("nan"), y) if k % 50 == 0 else (x, y)
+        rows.append((f"g{k}", f"s{k % 2}", "Tit", observers, k, None if k % 70 == 0 else day, *place))
+    columns = "outing_id string, species_code string, common_name string, observers array<string>, birds long"
+    return rows, spark.createDataFrame(rows, f"{columns}, observation_date date, x double, y double")
+
+
+def test_unsupported_records_match_brute_force(spark):
+    rows, frame = _made_up_records(spark)
+
+    def day(d):
+        return date(2000, d.month, d.day).timetuple().tm_yday
+
+    def backs(a, b):
+        if a[0] == b[0] or a[1] != b[1] or set(a[3]) & set(b[3]) or a[5] is None or b[5] is None:
+            return False
+        apart = abs(day(a[5]) - day(b[5]))
+        return (a[6] - b[6]) ** 2 + (a[7] - b[7]) ** 2 <= 0.25**2 and min(apart, 366 - apart) <= 15
+
+    want = {a[0] for a in rows if not any(backs(a, b) for b in rows)}
+    found = [r.outing_id for r in species_records.unsupported_records(frame).collect()]
+    assert 0 < len(want) < len(rows) and sorted(found) == sorted(want)
+
+
+def test_few_copies_of_a_record_look_for_support(spark):
+    days = spark.range(366).selectExpr("id AS day", "id * 0.37D AS x", "id * -0.11D AS y")
+    assert species_records._search_cells(days).count() < 10 * 366
