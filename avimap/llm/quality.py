@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from avimap.llm.storage import stored
+from avimap.llm.tokens import balanced
 from avimap.llm.words import split_words, text_bytes
 from avimap.sources.tables import read_table
 
@@ -30,6 +31,8 @@ HELD_OUT_FOLDS = 5
 RIDGE = 1e-3
 # Sums of documents are kept for so many strengths from one to the next whole number.
 LEVELS = 8
+# Text whose features are taken at once; they need about thirty times as much memory.
+SLICE_BYTES = 1 << 18
 
 _KINDS = ("upper", "lower", "digit", "mark", "symbol", "space", "line")
 _KIND = np.full(256, len(_KINDS), np.uint8)
@@ -218,8 +221,7 @@ def featured(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 1024):
-                part = batch.slice(start, 1024)
+            for part in balanced(batch, limit=SLICE_BYTES):
                 rows = [x.tobytes() for x in text_features(part.column("text")).astype("<f4")]
                 yield pa.record_batch([part.column("doc_id"), pa.array(rows, pa.binary())], ["doc_id", "features"])
 
@@ -275,8 +277,7 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 1024):
-                part = batch.slice(start, 1024)
+            for part in balanced(batch, limit=SLICE_BYTES):
                 rows = text_features(part.column("text")).astype("<f4").astype(np.float64)
                 yield part.filter(pa.array(model.scores(rows) >= KEEP_SCORE)).select(columns)
 

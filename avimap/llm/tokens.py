@@ -127,10 +127,10 @@ def encoder(spec: str) -> PieceEncoder:
     return PieceEncoder(spec)
 
 
-def balanced(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Slices of ``batch`` with about BATCH_BYTES of text each; a longer text comes alone."""
+def balanced(batch: pa.RecordBatch, column: str = "text", limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of ``batch`` with about ``limit`` bytes of text each; a longer text comes alone."""
     sizes = np.diff(text_bytes(batch.column(column))[1])
-    group = np.cumsum(sizes) // BATCH_BYTES
+    group = np.cumsum(sizes) // limit
     edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(sizes)]
     for a, b in zip(edges[:-1], edges[1:], strict=True):
         if b > a:

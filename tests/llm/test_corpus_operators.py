@@ -15,6 +15,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -30,6 +31,7 @@ from avimap.llm import (
     token_files,
     warc,
 )
+from avimap.llm.tokens import balanced
 
 ODD_TEXTS = ["", None, "   ", "one", "a  b\n\n c", "<|endoftext|> x", "é́ ü 字 　 y", "word " * 30_000, "x" * 20_000]
 
@@ -486,3 +488,11 @@ def test_groups_without_ids_or_with_a_shared_id_keep_one_document(spark, documen
     rows = [(None, first, "s"), (None, first, "s"), (None, first + " more", "s"), (4, second, "s"), (4, second + " more", "s")]
     kept = corpus_pipeline.keep_one_of_each_group(spark, documents(rows), "").collect()
     assert sorted((str(r.doc_id), r.text.split()[0]) for r in kept) == [("4", second.split()[0]), ("None", first.split()[0])]
+
+
+def test_texts_are_sliced_by_their_bytes():
+    texts = ["é" * n for n in (3, 40, 2, 200, 1, 1, 30, 0)]
+    parts = list(balanced(pa.record_batch([pa.array(texts)], ["text"]), limit=100))
+    assert [t for part in parts for t in part["text"].to_pylist()] == texts
+    after_first = [part["text"].to_pylist()[1:] for part in parts]
+    assert len(parts) == 3 and all(len("".join(rest).encode()) < 100 for rest in after_first)
