@@ -89,6 +89,23 @@ def test_cells_keep_only_their_own_edges(spark):
     assert all(len(r.edges) <= 5 for rings in cells.values() for r in rings)
 
 
+def test_cells_that_a_zone_fills_need_no_test_of_edges(spark):
+    # A made-up square with a square hole that is three cells wide.
+    def square(a, b):
+        return [{"x": x, "y": y} for x, y in ((a, a), (a, b), (b, b), (b, a), (a, a))]
+
+    zdf = spark.createDataFrame(
+        [("Z", [[square(0.5, 8.5), square(2.5, 6.5)]])],
+        "zone_id string, geometry array<array<array<struct<x:double,y:double>>>>",
+    )
+    filled = {(r._cx, r._cy): r._filled for r in build_cell_index(zone_rings(zdf), 1.0).collect()}
+    hole = {(x, y) for x in range(3, 6) for y in range(3, 6)}
+    assert set(filled) == {(x, y) for x in range(9) for y in range(9)} - hole
+    assert {cell for cell, whole in filled.items() if whole} == {
+        (x, y) for x in range(1, 8) for y in range(1, 8) if x in (1, 7) or y in (1, 7)
+    }
+
+
 def test_winding_rings_match_exact_brute_force(spark):
     # Made-up rings with many turns within a cell's row, corners on cell sides included.
     rnd = random.Random(3)
