@@ -40,7 +40,8 @@ def newest_rows(spark: SparkSession, root: str, key: list[str], version: str | N
     folders = complete_batches(spark, root)
     if not folders:
         return None
-    rows = spark.read.option("basePath", root).parquet(*folders)
+    # Few keys have several rows, so ranking them before the shuffle too would only sort all rows once more.
+    rows = spark.read.option("basePath", root).parquet(*folders).repartition(*key)
     order = [F.desc_nulls_last(c) for c in (version, BATCH) if c]
     best = F.rank().over(Window.partitionBy(*key).orderBy(*order))
     return rows.withColumn("_rank", best).where("_rank = 1").drop("_rank", BATCH)

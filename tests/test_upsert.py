@@ -55,6 +55,12 @@ def test_newest_versions_win_in_every_batch(spark, scratch):
     assert {r.k: (r.v, r.made) for r in batches.newest_rows(spark, root, ["k"], "v").collect()} == want
 
 
+def test_newest_rows_are_sorted_once(spark, scratch):
+    batches.write_batch(spark.createDataFrame([(1, 1)], "k long, v long"), scratch, 0)
+    plan = batches.newest_rows(spark, scratch, ["k"], "v")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
+
+
 def test_incomplete_batches_are_not_read_and_are_written_anew(spark, scratch):
     root = f"{scratch}/s"
     assert batches.newest_rows(spark, root, ["k"]) is None
